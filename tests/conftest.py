@@ -15,12 +15,17 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with daylight saving, so that any use of the session's zone shows up.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.log.level": "FATAL",
+            # Thousands of tiny jobs run fastest with small memory pages and a quick compiler.
+            "spark.driver.memory": "2g",
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
         }
     )
     yield session
@@ -49,4 +54,6 @@ def messy_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+    """No rows at all, but for the stored models."""
+    weights = messy_tables(seed=0)["model_weights"]
+    return write_tables(tmp_path_factory.mktemp("empty"), model_weights=weights)

@@ -56,19 +56,22 @@ def write_tables(folder: Path, **rows: Iterable[Mapping | tuple]) -> str:
     return str(folder)
 
 
-def sql_result(data_dir: str, name: str) -> pa.Table:
-    """What the plain SQL statement of a name gives on a data folder."""
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """What a DuckDB statement gives on a data folder."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return pa.table(connection.sql(plain_sql(name)))
+        return pa.table(connection.sql(statement))
+
+
+def sql_result(data_dir: str, name: str) -> pa.Table:
+    """What the plain SQL statement of a name gives on a data folder."""
+    return run_sql(data_dir, plain_sql(name))
 
 
 def _sort_key(value):
     if isinstance(value, list | tuple):
         return 1, [_sort_key(item) for item in value]
-    if isinstance(value, float):
-        return 1, value
     return (0,) if value is None else (1, value)
 
 
@@ -76,7 +79,8 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first. Floating-point columns sort last."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     table = table.select(columns) if columns else table
-    order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type))
+    inexact = [pa.types.is_floating(kind) for kind in table.schema.types]
+    order = sorted(range(table.num_columns), key=inexact.__getitem__)
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [_sort_key(row[i]) for i in order])
 

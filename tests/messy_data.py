@@ -64,26 +64,46 @@ def messy_tables(seed: int) -> dict[str, list]:
     births = [None, sixteen, sixteen + timedelta(seconds=1), START.replace(year=1903)]
     births += [START.replace(year=year) for year in range(2120, 2180, 5)]
     patients = [
-        dict(subject_id=s, gender=pick([None, "F", " m"]), dob=pick(births), dod=time(), expire_flag=n % 2)
-        for n, s in enumerate(_SUBJECTS)
+        {
+            "subject_id": subject,
+            "gender": pick([None, "F", " m"]),
+            "dob": pick(births),
+            "dod": time(),
+            "expire_flag": number % 2,
+        }
+        for number, subject in enumerate(_SUBJECTS)
     ]
     kinds = [None, "ELECTIVE", "ELECTIVE", "ELECTIVE ", "URGENT"]
-    admissions = [(h, pick(ids[:12]), at(pick([0, 0, 5, 900, -900])), pick(kinds)) for h in range(40)]
+    admissions = [
+        (number, pick(ids[:12]), at(pick([0, 0, 5, 900, -900])), pick(kinds))
+        for number in range(40)
+    ]
     stays = [
-        dict(icustay_id=number, subject_id=subject, hadm_id=pick([None, *range(45)]))
-        | dict(intime=pick([None, at(1), at(900), *[at(0)] * 20]))
-        | dict(outtime=pick([None, at(-5), at(48, seconds=-1), *[at(48), at(2000)] * 6]))
+        {
+            "icustay_id": number,
+            "subject_id": subject,
+            "hadm_id": pick([None, *range(45)]),
+            "intime": pick([None, at(1), at(900), *[at(0)] * 20]),
+            "outtime": pick([None, at(-5), at(48, seconds=-1), *[at(48), at(2000)] * 6]),
+        }
         for number, subject in enumerate([*ids, *rng.choices(ids, k=14)])
     ]
 
     def events(count: int, items: list, first_id: int = 0) -> list[dict]:
         return [
-            dict(row_id=first_id + number, subject_id=pick([stay["subject_id"]] * 9 + [pick(ids)]))
-            | dict(hadm_id=stay["hadm_id"], icustay_id=pick([stay["icustay_id"]] * 9 + [None]))
-            | dict(itemid=pick(items), charttime=time(), storetime=time())
-            | dict(value=pick([pick(_TEXTS), str(rng.randrange(1, 120))]), valueuom=pick([None, "°C"]))
-            | dict(valuenum=pick([None, nan, inf, 0.0, 1.0, 2.0, 3.0, 4.0, 5.0]))
-            | dict(error=pick([None, None, 0, 0, 1, 2]))
+            {
+                "row_id": first_id + number,
+                "subject_id": pick([stay["subject_id"]] * 9 + [pick(ids)]),
+                "hadm_id": stay["hadm_id"],
+                "icustay_id": pick([stay["icustay_id"]] * 9 + [None]),
+                "itemid": pick(items),
+                "charttime": time(),
+                "storetime": time(),
+                "value": pick([pick(_TEXTS), str(rng.randrange(1, 120))]),
+                "valueuom": pick([None, "°C"]),
+                "valuenum": pick([None, nan, inf, 0.0, 1.0, 2.0, 3.0, 4.0, 5.0]),
+                "error": pick([None, None, 0, 0, 1, 2]),
+            }
             for number, stay in enumerate(rng.choices([stays[3]] * 15 + stays[3:], k=count))
         ]
 

@@ -70,8 +70,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardflow", description="Run one of the study's jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in jobs().items():
-        description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        text = inspect.getdoc(function)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="folder of the input tables")
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
             _add_option(command, parameter)

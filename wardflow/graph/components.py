@@ -8,6 +8,7 @@ many passes, each on fewer edges than the last. No component is ever gathered in
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.joins import lookup
 from wardflow.sources.workspace import materialize
 
 
@@ -59,4 +60,4 @@ def connected_groups(members: DataFrame, edges: DataFrame) -> DataFrame:
     groups = placed.groupBy("leader").agg(
         F.min("subject_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return placed.join(groups, "leader").drop("leader")
+    return lookup(placed, groups, "leader").drop("leader")

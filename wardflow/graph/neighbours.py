@@ -12,7 +12,8 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.graph.code_sets import spread, with_similarity
+from wardflow.graph.code_sets import with_similarity
+from wardflow.session import spread
 from wardflow.sources.workspace import materialize
 
 _SKETCH_LENGTH = 2
@@ -36,35 +37,44 @@ def _cut_into_lines(entries: DataFrame, n_patients: int, line_length: int) -> Da
     )
 
 
-def nearest_neighbours(
-    sets: DataFrame, k: int = 10, reach: int = 3, line_length: int = 500_000
-) -> DataFrame:
-    """Up to k similar patients each: `subject_id`, `position`, `neighbour_id`, `similarity`.
-
-    Similarities are exact, but a list may miss a true neighbour. A larger `reach`, the number of
-    followers in line to compare with, misses fewer.
-    """
-    rarer_half = "slice(tokens, 1, int(size(tokens) / 2) + 1)"
-    hashes = f"transform(array_remove({rarer_half}, token), other -> hash(token, other))"
-    entries = (
-        spread(sets)
+def _sketched_links(sets: DataFrame) -> DataFrame:
+    """A row per patient and code, with min-hashes of the rarer half of their other codes."""
+    others = "array_remove(slice(tokens, 1, int(size(tokens) / 2) + 1), token)"
+    hashes = f"sort_array(transform({others}, other -> hash(token, other)))"
+    return (
+        spread(sets, "subject_id")
         .selectExpr("*", "explode(tokens) AS token")
-        .selectExpr(
-            "subject_id", "token", f"slice(sort_array({hashes}), 1, {_SKETCH_LENGTH}) AS sketch"
-        )
+        .selectExpr("subject_id", "token", f"slice({hashes}, 1, {_SKETCH_LENGTH}) AS sketch")
     )
+
+
+def _adjacent_pairs(lines: DataFrame, reach: int) -> DataFrame:
+    """The patients who stand at most `reach` places apart in any line, each pair once."""
     in_line = Window.partitionBy("token", "line").orderBy(
         "sketch", F.hash("token", "subject_id"), "subject_id"
     )
     followers = F.array(*(F.lead("subject_id", gap + 1).over(in_line) for gap in range(reach)))
-    candidates = (
-        _cut_into_lines(entries, sets.count(), line_length)
-        .withColumn("followers", followers)
-        .selectExpr("subject_id", "explode(followers) AS other")
+    return (
+        lines.withColumn("followers", followers)
+        .selectExpr("subject_id AS one", "explode(followers) AS other")
         .where("other IS NOT NULL")
-        .selectExpr("least(subject_id, other) AS subject_a", "greatest(subject_id, other) AS subject_b")
+        .selectExpr("least(one, other) AS subject_a", "greatest(one, other) AS subject_b")
         .distinct()
     )
+
+
+def nearest_neighbours(
+    sets: DataFrame, k: int = 10, effort: int = 5, line_length: int = 500_000
+) -> DataFrame:
+    """Up to k similar patients each: `subject_id`, `position`, `neighbour_id`, `similarity`.
+
+    Similarities are exact, but a list may miss a true neighbour. A patient is compared with
+    about `effort` times k others, spread over all their codes; more effort misses fewer.
+    """
+    n_patients, mean_size = sets.selectExpr("count(*)", "coalesce(avg(size(tokens)), 1)").first()
+    lines = _cut_into_lines(_sketched_links(sets), n_patients, line_length)
+    candidates = _adjacent_pairs(lines, reach=ceil(effort * k / mean_size))
+
     both_ways = "stack(2, subject_a, subject_b, subject_b, subject_a) AS (subject_id, neighbour_id)"
     best_first = Window.partitionBy("subject_id").orderBy(F.desc("similarity"), "neighbour_id")
     return (

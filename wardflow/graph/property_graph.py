@@ -39,7 +39,7 @@ def latest_labs(labevents: DataFrame) -> DataFrame:
 def latest_events(
     diagnoses: DataFrame, admissions: DataFrame, medications: DataFrame, labevents: DataFrame
 ) -> DataFrame:
-    """One row per subject, kind and code, with the `event_time` and `detail` of the latest event."""
+    """Per subject, kind and code, the `event_time` and `detail` of the latest event."""
     of_diagnoses = latest_diagnoses(diagnoses, admissions).selectExpr(
         "subject_id",
         "'diagnosis' AS kind",

@@ -13,11 +13,13 @@ common code are summed map-side.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.graph.code_sets import CodeSets, spread
+from wardflow.graph.code_sets import CodeSets
+from wardflow.session import spread
 from wardflow.sources.workspace import materialize
 
 RESTART = 0.15
@@ -72,7 +74,8 @@ def _walk_from(codes: CodeSets, sources: DataFrame, restart: float) -> Iterator[
     )
     masses = linked.withColumn("mass", F.lit(restart / max(1, linked.count())))
     links = (
-        spread(codes.sets.join(masses, "subject_id", "left"))
+        spread(codes.sets, "subject_id")
+        .join(masses, "subject_id", "left")
         .sortWithinPartitions("subject_id")
         .selectExpr(
             "subject_id", "coalesce(mass, 0) / size(tokens) AS restart", "explode(tokens) AS token"
@@ -88,7 +91,7 @@ def _walk_from(codes: CodeSets, sources: DataFrame, restart: float) -> Iterator[
 def walk_scores(
     codes: CodeSets, sources: DataFrame, steps: int = 10, restart: float = RESTART
 ) -> DataFrame:
-    """The `score` of each linked patient after so many steps, starting with mass 1 on the sources."""
+    """The `score` of each linked patient after so many steps, from mass 1 on the sources."""
     if steps < 2:
         raise ValueError("A walk needs two steps to reach another patient")
     with _walk_from(codes, sources, restart) as walk:
@@ -100,7 +103,25 @@ def walk_scores(
 
 
 def _all_later_waves(decay: float) -> float:
-    return decay / (1 - decay)
+    """The sum of the waves still to come, in units of the last, if each shrinks by `decay`."""
+    return decay / (1 - decay) if decay < 1 else inf
+
+
+def _error_bound(state: DataFrame, extra_waves: float) -> float:
+    """The largest relative error of any score if the walk ended here with `extra_waves`.
+
+    If the last wave shrank by a factor between low and high at every code, so will all later
+    ones, because steps only average. That encloses the rest between two geometric series.
+    """
+    low, high, weight = (
+        state.where("wave > 0")
+        .selectExpr("*", "coalesce(try_divide(wave, earlier_wave), 1) AS decay")
+        .selectExpr("min(decay)", "max(decay)", "max(wave / total)")
+        .first()
+    )
+    if weight is None:
+        return 0.0
+    return weight * max(_all_later_waves(high) - extra_waves, extra_waves - _all_later_waves(low))
 
 
 def stationary_scores(
@@ -108,24 +129,12 @@ def stationary_scores(
 ) -> DataFrame:
     """The `score` of each linked patient in the limit, each within a relative `tolerance`.
 
-    If the last wave shrank by factors between low and high at every code, so will all later
-    ones, because steps only average. That encloses the rest of the sum between two geometric
-    series. The walk stops once they agree and adds the rest at once, which takes about a quarter
-    of the steps needed for the waves to die down.
+    Long before the waves die down, they shrink at the same rate everywhere. The walk stops there
+    and adds all later waves at once, as a geometric series.
     """
     with _walk_from(codes, sources, restart) as walk:
-        state, rest = walk.first_wave(), _all_later_waves(walk.damping**2)
-        while True:
+        extra_waves = _all_later_waves(walk.damping**2)
+        state = walk.advance(walk.first_wave(), _DOUBLE_STEPS_PER_STORE)
+        while _error_bound(state, extra_waves) > tolerance:
             state = walk.advance(state, _DOUBLE_STEPS_PER_STORE)
-            low, high, weight = (
-                state.where("wave > 0")
-                .selectExpr("coalesce(try_divide(wave, earlier_wave), 1) AS decay", "wave / total AS weight")
-                .selectExpr("min(decay)", "max(decay)", "max(weight)")
-                .first()
-            )
-            if high is None or (
-                high < 1
-                and weight * max(_all_later_waves(high) - rest, rest - _all_later_waves(low))
-                <= tolerance
-            ):
-                return walk.scores(state, extra_waves=rest)
+        return walk.scores(state, extra_waves)

@@ -10,9 +10,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.datasets import trainable_size
 from wardflow.operators.metrics import cross_entropy
 from wardflow.sources.tensors import Tensors, load_tensors
 
+COEFFICIENT_SCHEMA = "term string, coefficient double, n_train bigint, objective double"
 _WEIGHT = "logistic.weight"
 _BIAS = "logistic.bias"
 
@@ -44,20 +46,14 @@ class LogisticModel:
         """One row per term, with the number of training rows and the objective reached on them."""
         terms = {**dict(zip(self.features, self.weights)), "intercept": self.intercept}
         coefficients = F.map_from_arrays(F.lit(list(terms)), F.lit(list(terms.values())))
-        penalty = sum(weight**2 for weight in self.weights) / 2
+        objective = F.sum(cross_entropy()) + sum(weight**2 for weight in self.weights) / 2
         return (
             train.withColumn("margin", self.margin())
-            .agg(F.count("*").alias("n_train"), (F.sum(cross_entropy()) + penalty).alias("objective"))
+            .agg(F.count("*").alias("n_train"), objective.alias("objective"))
             .select(F.explode(coefficients).alias("term", "coefficient"), "n_train", "objective")
         )
 
 
-def trainable_size(train: DataFrame) -> int:
-    """The number of labelled rows, or 0 if they lack either class and so can teach nothing."""
-    n_rows, n_positive = train.agg(F.count("*"), F.expr("count_if(label = 1)")).first()
-    return n_rows if 0 < n_positive < n_rows else 0
-
-
 def fit_logistic(train: DataFrame, features: Sequence[str]) -> LogisticModel | None:
     """Minimise the summed log loss plus half the sum of squared weights; None without both classes.
 
@@ -72,4 +68,5 @@ def fit_logistic(train: DataFrame, features: Sequence[str]) -> LogisticModel | N
         regParam=1 / n_rows, standardization=False, family="binomial", maxIter=1000, tol=1e-9
     )
     fitted = estimator.fit(train.select("label", array_to_vector(values).alias("features")))
-    return LogisticModel(tuple(features), tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+    weights = tuple(fitted.coefficients.toArray().tolist())
+    return LogisticModel(tuple(features), weights, fitted.intercept)

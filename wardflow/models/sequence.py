@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.models.logistic import trainable_size
 from wardflow.models.networks import Network
-from wardflow.operators.datasets import BATCH_SIZE
+from wardflow.operators.datasets import BATCH_SIZE, trainable_size
 from wardflow.sources.tensors import Tensors
 
 _SCORING_BATCH = 64
@@ -96,7 +95,7 @@ def _train_shard(
     batch_size: int,
     shard: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """One pass of Adam over a shard. Yields a row per weight, with the shard's size."""
+    """One pass of Adam over a shard. Yields a row per weight, all NaN if the loss became NaN."""
     vector, n_examples = start.copy(), 0
     weights = _unflatten(network, vector)
     moments = np.zeros((2, len(vector)), vector.dtype)
@@ -107,7 +106,8 @@ def _train_shard(
             weights, (steps - scaling.mean) / scaling.spread, lengths, batch["label"].to_numpy()
         )
         if isnan(loss):
-            raise DivergenceError("The training loss became NaN")
+            vector[:], n_examples = np.nan, batch.num_rows
+            break
         gradient = _flatten(network, gradients)
         moments = decays * moments + (1 - decays) * np.array([gradient, gradient**2])
         direction, magnitude = moments / (1 - decays**n_steps)
@@ -147,6 +147,8 @@ def train(network: Network, examples: DataFrame, schedule: Schedule = Schedule()
                 .agg(F.expr("float(sum(double(weight) * n) / sum(n)) AS weight"))
             )
             vector = averaged.toArrow().sort_by("place")["weight"].to_numpy()
+            if np.isnan(vector).any():
+                raise DivergenceError(f"The training loss became NaN in epoch {epoch}")
             history.append(scaling.folded_into(_unflatten(network, vector)))
         return history
     finally:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clinical import admission_class, surgical_flag
+from wardflow.operators.joins import lookup
 
 
 def with_first_service(admissions: DataFrame, services: DataFrame) -> DataFrame:
@@ -32,4 +33,5 @@ def classify_stays(icustays: DataFrame, admissions: DataFrame, services: DataFra
         "hadm_id",
         admission_class(F.col("admission_type"), F.col("surgical")).alias("admission_class"),
     )
-    return icustays.join(classes, "hadm_id").select("icustay_id", "subject_id", "admission_class")
+    classified = lookup(icustays, classes, "hadm_id")
+    return classified.select("icustay_id", "subject_id", "admission_class")

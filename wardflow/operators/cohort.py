@@ -36,21 +36,23 @@ def _with_age_and_length(stays: DataFrame) -> DataFrame:
     )
 
 
-def select_cohort(
-    icustays: DataFrame, patients: DataFrame, rules: CohortRules = CohortRules()
-) -> DataFrame:
-    """The first stays that pass the rules, one row each.
+def _first_stays(icustays: DataFrame, patients: DataFrame) -> DataFrame:
+    """The stays of known patients at their earliest entry time; null is the earliest of all.
 
-    Stays are ranked before they are judged, so a later stay never stands in for a first one that
-    fails. Spark prunes a filter on rank 1 before the shuffle, which makes a subject with very
-    many stays harmless.
+    Spark applies a filter on rank 1 before the shuffle too, which makes a subject with very many
+    stays harmless.
     """
     by_entry = Window.partitionBy("subject_id").orderBy("intime")
-    first_stays = icustays.withColumn("icustay_id_order", F.rank().over(by_entry)).where(
-        "icustay_id_order = 1"
-    )
+    ranked = icustays.withColumn("icustay_id_order", F.rank().over(by_entry))
+    return _with_age_and_length(ranked.where("icustay_id_order = 1").join(patients, "subject_id"))
+
+
+def select_cohort(
+    icustays: DataFrame, patients: DataFrame, rules: CohortRules = CohortRules()
+) -> DataFrame:
+    """The first stays that pass the rules. A later stay never stands in for one that fails."""
     return (
-        _with_age_and_length(first_stays.join(patients, "subject_id"))
+        _first_stays(icustays, patients)
         .where(rules.old_enough() & rules.long_enough())
         .select(
             "subject_id",
@@ -110,27 +112,22 @@ def attrition(
     icustays: DataFrame, patients: DataFrame, rules: CohortRules = CohortRules()
 ) -> DataFrame:
     """Stays and subjects left after each rule: one row per entry of `ATTRITION_STAGES`."""
-    # Inside a struct a null time takes part in the minimum, as the earliest of all.
-    entry = F.struct("intime")
-    first_entries = (
-        icustays.groupBy("subject_id")
-        .agg(F.min(entry).alias("first_entry"))
-        .join(patients, "subject_id")
-    )
-    is_first = entry == F.col("first_entry")
-    reached = (
-        F.when(is_first & rules.old_enough() & rules.long_enough(), 4)
-        .when(is_first & rules.old_enough(), 3)
-        .when(is_first, 2)
-        .when(F.isnotnull("first_entry"), 1)
-        .otherwise(0)
+    known = patients.selectExpr("subject_id", "true AS known")
+    judged = (
+        _first_stays(icustays, patients)
+        .groupBy("subject_id")
+        .agg(
+            F.count("*").alias("first_stay"),
+            F.count_if(rules.old_enough()).alias("adult"),
+            F.count_if(rules.old_enough() & rules.long_enough()).alias("two_days"),
+        )
     )
-    stages = list(enumerate(ATTRITION_STAGES))
     stays_per_subject = (
-        _with_age_and_length(icustays.join(first_entries, "subject_id", "left"))
-        .withColumn("reached", reached)
-        .groupBy("subject_id")
-        .agg(*(F.count_if(F.col("reached") >= number).alias(stage) for number, stage in stages))
+        icustays.groupBy("subject_id")
+        .agg(F.count("*").alias("all_stays"))
+        .join(known, "subject_id", "left")
+        .withColumn("known_patient", F.when(F.col("known"), F.col("all_stays")))
+        .join(judged, "subject_id", "left")
     )
     totals = [
         F.struct(
@@ -139,7 +136,7 @@ def attrition(
             F.coalesce(F.sum(stage), F.lit(0)).alias("n_stays"),
             F.count_if(F.col(stage) > 0).alias("n_subjects"),
         )
-        for number, stage in stages
+        for number, stage in enumerate(ATTRITION_STAGES)
     ]
     return stays_per_subject.agg(F.array(*totals).alias("stages")).select(F.inline("stages"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.clinical import code_in_ranges
 from wardflow.functions.numbers import flag
+from wardflow.operators.joins import lookup
 from wardflow.presets import COMORBIDITIES, CodeRanges
 
 
@@ -39,5 +40,5 @@ def with_comorbidity_flags(
     subjects: DataFrame, diagnoses: DataFrame, conditions: Mapping[str, CodeRanges] = COMORBIDITIES
 ) -> DataFrame:
     """Add a 0/1 column per condition to rows that have a `subject_id`."""
-    flagged = subjects.join(_affected_subjects(diagnoses, conditions), "subject_id", "left")
+    flagged = lookup(subjects, _affected_subjects(diagnoses, conditions), "subject_id", "left")
     return flagged.fillna(0, list(conditions))

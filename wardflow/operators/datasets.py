@@ -20,13 +20,21 @@ def with_label(rows: DataFrame, patients: DataFrame) -> DataFrame:
     """
     labels = patients.selectExpr("subject_id", "expire_flag AS label")
     complaint = F.raise_error(F.format_string("Subject %d has no label", "subject_id"))
-    return rows.join(labels, "subject_id", "left").withColumn("label", F.coalesce("label", complaint))
+    labelled = rows.join(labels, "subject_id", "left")
+    return labelled.withColumn("label", F.coalesce("label", complaint))
 
 
 def class_balance(labelled: DataFrame) -> DataFrame:
     """Subjects per label, and their share of all."""
     counts = labelled.groupBy("label").agg(F.count("*").alias("n_subjects"))
-    return counts.withColumn("share", F.col("n_subjects") / counts.agg(F.sum("n_subjects")).scalar())
+    total = counts.agg(F.sum("n_subjects")).scalar()
+    return counts.withColumn("share", F.col("n_subjects") / total)
+
+
+def trainable_size(train: DataFrame) -> int:
+    """The number of labelled rows, or 0 if they lack either class and so can teach nothing."""
+    n_rows, n_positive = train.agg(F.count("*"), F.expr("count_if(label = 1)")).first()
+    return n_rows if 0 < n_positive < n_rows else 0
 
 
 def in_id_order(subjects: DataFrame) -> DataFrame:

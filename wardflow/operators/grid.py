@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.numbers import quotient
-from wardflow.functions.times import HOUR, period_number, seconds_between
-from wardflow.operators.series import feature_names
+from wardflow.functions.times import HOUR, seconds_between
+from wardflow.operators.joins import one_row_each
 from wardflow.presets import FEATURES
 
 CELL_KEY = ("subject_id", "feature", "step")
@@ -54,21 +54,20 @@ class GridSpec:
 def near_anchor(rows: DataFrame, anchors: DataFrame, start: int, end: int) -> DataFrame:
     """Rows charted `start` to `end` seconds after their subject's anchor, with `offset_seconds`.
 
-    The join key holds a calendar period besides the subject. A window touches two periods, and
-    a subject with years of events is spread over hundreds of them instead of filling one task.
+    The join key holds the calendar day besides the subject. A window touches only a few days,
+    and a subject with years of events is spread over a thousand keys instead of filling one task.
     """
-    length = end - start
-    first_period = period_number(F.col("anchor_time"), length, shift=start)
-    windows = anchors.select(
+    windows = anchors.selectExpr(
         "subject_id",
         "anchor_time",
-        F.explode(F.array(first_period, first_period + 1)).alias("period"),
-    )
+        f"anchor_time + INTERVAL {start:d} SECONDS AS opens",
+        f"anchor_time + INTERVAL {end:d} SECONDS AS closes",
+    ).selectExpr("*", "explode(sequence(unix_date(date(opens)), unix_date(date(closes)))) AS day")
     return (
-        rows.withColumn("period", period_number(F.col("charttime"), length))
-        .join(windows, ["subject_id", "period"])
+        rows.selectExpr("*", "unix_date(date(charttime)) AS day")
+        .join(windows, ["subject_id", "day"])
+        .where("charttime BETWEEN opens AND closes")
         .withColumn("offset_seconds", seconds_between(F.col("anchor_time"), F.col("charttime")))
-        .where(F.col("offset_seconds").between(start, end))
         .select(*rows.columns, "offset_seconds")
     )
 
@@ -83,7 +82,7 @@ def last_per_cell(observations: DataFrame) -> DataFrame:
     """The latest observation per subject, feature and step, even if it holds no number."""
     latest = F.max(F.struct("charttime", "source_id", "value"))
     return (
-        observations.groupBy(*CELL_KEY)
+        observations.groupBy(*GRID_KEY, "feature")
         .agg(F.count("*").alias("n_observations"), latest.alias("latest"))
         .select(*CELL_KEY, "n_observations", "latest.charttime", "latest.value")
     )
@@ -96,8 +95,9 @@ def _measured(cells: DataFrame, spec: GridSpec) -> DataFrame:
 
 def _mean_cells(anchors: DataFrame, means: DataFrame, spec: GridSpec, step: int) -> DataFrame:
     """A cell with the feature's mean for every series, at a step just outside the grid."""
-    every_series = anchors.select("subject_id", F.explode(F.lit(list(spec.features))).alias("feature"))
-    one_row_per_feature = F.broadcast(means)
+    features = list(spec.features)
+    every_series = anchors.select("subject_id", F.explode(F.lit(features)).alias("feature"))
+    one_row_per_feature = F.broadcast(means.select("feature", "mean"))
     return every_series.join(one_row_per_feature, "feature", "left").selectExpr(
         "subject_id", "feature", f"{step:d} AS step", "mean AS value"
     )
@@ -146,7 +146,8 @@ def fill_grid(
     """
     seeded = _measured(cells, spec).unionByName(_mean_cells(anchors, means, spec, spec.steps))
     filled = (f"coalesce({_latest_so_far(f)}, {_earliest_of_all(f)}) AS {f}" for f in spec.features)
-    return _dense(seeded, anchors, spec).selectExpr(*GRID_KEY, *filled).where(f"step < {spec.steps}")
+    with_extra_step = _dense(seeded, anchors, spec).selectExpr(*GRID_KEY, *filled)
+    return with_extra_step.where(f"step < {spec.steps}")
 
 
 def final_step(
@@ -175,8 +176,7 @@ def coverage(cells: DataFrame, anchors: DataFrame, spec: GridSpec = GridSpec())
         )
     )
     return (
-        feature_names(cells.sparkSession, spec.features)
-        .join(totals, "feature", "left")
+        one_row_each(totals, "feature", spec.features)
         .fillna(0)
         .withColumn("n_subjects", anchors.agg(F.count("*")).scalar())
         .selectExpr(

@@ -55,19 +55,16 @@ def audit_events(tagged_events: Sequence[DataFrame], patients: DataFrame) -> Dat
     return per_subject.groupBy("feature").agg(*(F.sum(name).alias(name) for name in columns))
 
 
-def feature_quantiles(series: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+def feature_quantiles(
+    series: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
     """Quantiles of each feature from a mergeable sketch, within 0.02 percent in rank."""
     shares = [percent / 100 for percent in percents]
+    quantiles = F.percentile_approx("value", shares, _SKETCH_ACCURACY)
+    by_percent = F.map_from_arrays(F.lit(list(percents)), quantiles)
     return (
         series.groupBy("feature")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.percentile_approx("value", shares, _SKETCH_ACCURACY).alias("quantiles"),
-        )
-        .select(
-            "feature",
-            "n_values",
-            F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles")).alias("percent", "value"),
-        )
+        .agg(F.count("value").alias("n_values"), by_percent.alias("quantiles"))
+        .selectExpr("*", "explode(quantiles) AS (percent, value)")
         .select("feature", "percent", "n_values", "value")
     )

@@ -69,11 +69,14 @@ def touched_subjects(
     )
 
 
-def with_revised_flag(grid: DataFrame, earlier: DataFrame, spec: GridSpec = GridSpec()) -> DataFrame:
+def with_revised_flag(
+    grid: DataFrame, earlier: DataFrame, spec: GridSpec = GridSpec()
+) -> DataFrame:
     """Add `revised`: whether any value of the row differs from an earlier version of the grid."""
     before = earlier.select(*GRID_KEY, F.struct(*spec.features).alias("before"))
     differs = " OR ".join(
         f"coalesce(abs({f} - before.{f}) > {_TOLERANCE}, {f} IS DISTINCT FROM before.{f})"
         for f in spec.features
     )
-    return grid.join(before, list(GRID_KEY), "left").selectExpr(*grid.columns, f"{differs} AS revised")
+    side_by_side = grid.join(before, list(GRID_KEY), "left")
+    return side_by_side.selectExpr(*grid.columns, f"{differs} AS revised")

@@ -6,11 +6,12 @@ A numeric series has the columns `feature`, `source_id`, `subject_id`, `charttim
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clinical import is_celsius, to_fahrenheit
 from wardflow.functions.numbers import first_number
+from wardflow.operators.joins import lookup, one_row_each
 from wardflow.presets import CHART_ITEMS, FEATURES, LAB_ITEMS, OUTPUT_ITEMS, ItemMap
 
 _TEMPERATURE = "body_temperature"
@@ -70,10 +71,8 @@ def coma_series(scores: DataFrame, cohort: DataFrame | None = None) -> DataFrame
     )
     if cohort is None:
         return series.withColumn("subject_id", F.lit(None).cast("long"))
-    # A null-safe test pushes no filter into the scores, so a plan that uses them with and
-    # without subjects computes them once.
-    stays = cohort.where(F.isnotnull("icustay_id")).select("icustay_id", "subject_id")
-    return series.join(stays, F.expr("source_id <=> icustay_id"), "left").drop("icustay_id")
+    owners = cohort.selectExpr("icustay_id AS source_id", "subject_id")
+    return lookup(series, owners, "source_id", "left")
 
 
 def temperatures(chartevents: DataFrame) -> DataFrame:
@@ -91,11 +90,6 @@ def of_subjects(series: DataFrame, subjects: DataFrame | None) -> DataFrame:
     return series if subjects is None else series.join(subjects, "subject_id", "left_semi")
 
 
-def feature_names(spark: SparkSession, features: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per feature, for reports that also list the features without data."""
-    return spark.tvf.explode(F.lit(list(features))).toDF("feature")
-
-
 def observed_means(series: DataFrame) -> DataFrame:
     """Row count, value count and mean of each feature that occurs."""
     return series.groupBy("feature").agg(
@@ -107,8 +101,8 @@ def observed_means(series: DataFrame) -> DataFrame:
 
 def feature_means(series: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """`observed_means` with exactly one row per listed feature."""
-    names = feature_names(series.sparkSession, features)
-    return names.join(observed_means(series), "feature", "left").fillna(0, ["n_rows", "n_values"])
+    means = one_row_each(observed_means(series), "feature", features)
+    return means.fillna(0, ["n_rows", "n_values"])
 
 
 def series_inventory(series: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.clinical import capped_age
 from wardflow.functions.numbers import flag
 from wardflow.operators.comorbidity import with_comorbidity_flags
+from wardflow.operators.joins import lookup
 from wardflow.presets import ADMISSION_FLAGS, COMORBIDITIES
 
 STATIC_INPUTS = ("age", *COMORBIDITIES, *ADMISSION_FLAGS)
@@ -29,9 +30,10 @@ def stay_features(stay_classes: DataFrame, cohort: DataFrame, diagnoses: DataFra
     """Static features of every classified stay. Subjects outside the cohort get the mean age."""
     ages = cohort.groupBy("subject_id").agg(F.min(capped_age(F.col("age"))).alias("age"))
     cohort_stays = cohort.select("icustay_id", F.lit(True).alias("in_cohort"))
-    stays = impute_mean(stay_classes.join(ages, "subject_id", "left"), "age")
+    stays = impute_mean(lookup(stay_classes, ages, "subject_id", "left"), "age")
+    blood_cancer = {"hem": COMORBIDITIES["hem"]}
     return (
-        with_comorbidity_flags(with_admission_flags(stays), diagnoses, {"hem": COMORBIDITIES["hem"]})
+        with_comorbidity_flags(with_admission_flags(stays), diagnoses, blood_cancer)
         .join(cohort_stays, "icustay_id", "left")
         .select(
             "icustay_id",

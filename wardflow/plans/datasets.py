@@ -26,7 +26,8 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the cohort, in id order, into 60 percent train, 20 validation and 20 test subjects."""
-    return datasets.ordered_split(open_study(spark, data_dir).cohort.select("subject_id").distinct())
+    cohort = open_study(spark, data_dir).cohort
+    return datasets.ordered_split(cohort.select("subject_id").distinct())
 
 
 def holdout_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -39,7 +40,7 @@ def holdout_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
 def padded_batches(
     spark: SparkSession, data_dir: str, batch_size: int = datasets.BATCH_SIZE
 ) -> DataFrame:
-    """Batch the observed part of each sequence for an outside trainer: longest first, zero-padded."""
+    """Batch the observed part of each sequence for a trainer: longest first, zero-padded."""
     data = open_study(spark, data_dir)
     cells = materialize(data.cells, "cells")
     sequences = datasets.network_inputs(grid.fill_grid(cells, data.anchors, data.means))

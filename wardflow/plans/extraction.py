@@ -1,19 +1,20 @@
 """The extraction: clinical tables in, folders of header CSV out. A rerun replaces the output."""
 
 from collections.abc import Iterable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators import admissions, coma, comorbidity, series
 from wardflow.operators.cohort import patients_as_text, select_cohort
+from wardflow.operators.joins import one_row_each
 from wardflow.presets import CHART_ITEMS, COMORBIDITIES, LAB_ITEMS
 from wardflow.session import run_together
 from wardflow.sources.deliveries import open_delivery
-from wardflow.sources.extracts import count_extracts, read_extract, write_extracts
+from wardflow.sources.extracts import EXTRACT_SCHEMAS, read_extract, write_extracts
 from wardflow.sources.tables import Tables, parquet_tables
-from wardflow.sources.workspace import output_folder
+from wardflow.sources.workspace import materialize, output_folder
 
 SOURCE_TABLES = (
     "patients",
@@ -27,6 +28,22 @@ SOURCE_TABLES = (
 )
 
 
+def _count_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct subjects in the files of every extract. Coma scores count stays."""
+    owners = [
+        read_extract(spark, folder, name).selectExpr(
+            f"'{name}' AS extract_name", f"{'icustay_id' if name == 'gcs' else 'subject_id'} AS id"
+        )
+        for name in EXTRACT_SCHEMAS
+    ]
+    counts = (
+        reduce(DataFrame.union, owners)
+        .groupBy("extract_name")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_subjects"))
+    )
+    return one_row_each(counts, "extract_name", EXTRACT_SCHEMAS).fillna(0)
+
+
 class Extraction:
     """Writes extracts of some source tables to one folder. Each step returns the rows it wrote."""
 
@@ -46,14 +63,14 @@ class Extraction:
         return read_extract(self._spark, self._folder, name)
 
     def _write_apart(self, rows: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
-        """One extract per value of a column. The source is scanned once for all of them."""
-        rows.persist()
-        try:
-            extracts = {name: rows.where(F.col(column) == name) for name in names}
-            write_extracts(extracts, self._folder, self._single_file)
-        finally:
-            rows.unpersist()
-        return rows
+        """One extract per value of a column.
+
+        The source is scanned once, into a scratch table from which each extract reads its own part.
+        """
+        parts = materialize(rows, column, partition_by=column).select(rows.columns)
+        extracts = {name: parts.where(F.col(column) == name) for name in names}
+        write_extracts(extracts, self._folder, self._single_file)
+        return parts
 
     def patients(self) -> DataFrame:
         return self._write("patients", patients_as_text(self._table("patients")))
@@ -106,7 +123,7 @@ class Extraction:
     def write_and_count_all(self) -> DataFrame:
         """`write_all`, then count what the written files hold."""
         self.write_all()
-        return count_extracts(self._spark, self._folder)
+        return _count_extracts(self._spark, self._folder)
 
 
 def _extraction(
@@ -128,10 +145,7 @@ def extract_all(
 
 
 def extract_all_from_csv(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    single_file: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Write all 19 extracts from delivered CSV files, dropping their malformed lines.
 

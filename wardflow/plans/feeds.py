@@ -19,10 +19,13 @@ def stream_chart_extract(
 ) -> DataFrame:
     """Extend the four bedside extracts as chart rows arrive, each row exactly once."""
     folder = output_folder(spark, output_dir, "chart-feed")
-    return measurements.chart_extract_feed(arrivals(spark, data_dir, "chartevents"), folder).catch_up()
+    chartevents = arrivals(spark, data_dir, "chartevents")
+    return measurements.chart_extract_feed(chartevents, folder).catch_up()
 
 
-def stream_gcs_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_gcs_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the coma scores current, revising them when components come late or out of order."""
     folder = output_folder(spark, output_dir, "coma-feed")
     return coma_score_feed(arrivals(spark, data_dir, "chartevents"), folder).catch_up()
@@ -33,20 +36,26 @@ def stream_hourly_cells(
 ) -> DataFrame:
     """Keep the last bedside value per cohort subject, feature and step current."""
     folder = output_folder(spark, output_dir, "cell-feed")
-    chartevents, anchors = arrivals(spark, data_dir, "chartevents"), open_study(spark, data_dir).anchors
+    chartevents = arrivals(spark, data_dir, "chartevents")
+    anchors = open_study(spark, data_dir).anchors
     return measurements.hourly_cell_feed(chartevents, anchors, folder).catch_up()
 
 
-def stream_lab_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_lab_means(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the means of the seven laboratory features current."""
     folder = output_folder(spark, output_dir, "lab-mean-feed")
     return measurements.lab_mean_feed(arrivals(spark, data_dir, "labevents"), folder).catch_up()
 
 
-def stream_latest_lab(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_lab(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the graph's lab links current: each patient's latest result per item."""
     folder = output_folder(spark, output_dir, "latest-lab-feed")
-    labevents, patients = arrivals(spark, data_dir, "labevents"), read_table(spark, data_dir, "patients")
+    labevents = arrivals(spark, data_dir, "labevents")
+    patients = read_table(spark, data_dir, "patients")
     return measurements.latest_lab_feed(labevents, patients, folder).catch_up()
 
 
@@ -55,4 +64,5 @@ def stream_learning_curve(
 ) -> DataFrame:
     """Follow loss and accuracy while a trainer is still appending to its log."""
     folder = output_folder(spark, output_dir, "learning-curve-feed")
-    return measurements.learning_curve_feed(arrivals(spark, data_dir, "model_outputs"), folder).catch_up()
+    trainer_log = arrivals(spark, data_dir, "model_outputs")
+    return measurements.learning_curve_feed(trainer_log, folder).catch_up()

@@ -42,6 +42,6 @@ class GridStore:
         part = data.restricted_to(stays)
         means = self._spark.read.parquet(self._means_path)
 
-        version = self._table.next_version()
-        self._table.upsert(grid.fill_grid(part.cells, part.anchors, means, self._spec), version)
-        return revisions.with_revised_flag(self.read(), self._table.read(before=version), self._spec)
+        before = self.read()
+        self._table.upsert(grid.fill_grid(part.cells, part.anchors, means, self._spec))
+        return revisions.with_revised_flag(self.read(), before, self._spec)

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import grid, series
 from wardflow.operators.grid import GRID_KEY, GridSpec
+from wardflow.plans.grid_store import GridStore
 from wardflow.plans.study_data import open_study
+from wardflow.sources.matrix_folders import read_matrix_folders, write_matrix_folders
+from wardflow.sources.tables import SCHEMAS, read_checked
 from wardflow.sources.workspace import materialize, output_folder, store
 
 
@@ -23,6 +26,31 @@ def hourly_grid(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return store(open_study(spark, data_dir).grid, output_folder(spark, output_dir, "grid"))
 
 
+def grid_upkeep(
+    spark: SparkSession, data_dir: str, output_dir: str, late_dir: str | None = None
+) -> DataFrame:
+    """Build a grid store, or with `late_dir` revise only the subjects that late chart rows touch.
+
+    `late_dir` is a Parquet table of those chart rows which were added since the last run.
+    """
+    data, grid_store = open_study(spark, data_dir), GridStore(spark, output_dir)
+    if late_dir:
+        return grid_store.refresh(data, read_checked(spark, late_dir, SCHEMAS["chartevents"]))
+    grid_store.rebuild(data, series.feature_means(data.values))
+    return grid_store.read()
+
+
+def grid_export(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the grid as a matrix file per subject, for single-machine tools, and read it back."""
+    write_matrix_folders(open_study(spark, data_dir).grid, output_dir)
+    return read_matrix_folders(spark, output_dir)
+
+
+def grid_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn a folder with a matrix file per subject into a stored grid that the models can read."""
+    return store(read_matrix_folders(spark, data_dir), output_folder(spark, output_dir, "grid"))
+
+
 def grid_forward_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a grid that only carries values forward, so that no step looks into the future."""
     data = open_study(spark, data_dir)
@@ -34,7 +62,9 @@ def grid_plain_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_study(spark, data_dir, GridSpec(shift=0, zero_is_missing=False)).grid
 
 
-def grid_train_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def grid_train_means(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the grid without leakage: unmeasured series get the training subjects' means.
 
     The means are stored, so that later subjects can be prepared in the same way.
@@ -42,7 +72,8 @@ def grid_train_means(spark: SparkSession, data_dir: str, output_dir: str | None
     data = open_study(spark, data_dir)
     splits = materialize(data.splits, "splits")
     train_series = series.of_subjects(data.series, splits.where("split = 'train'"))
-    means = store(series.feature_means(train_series), output_folder(spark, output_dir, "train-means"))
+    folder = output_folder(spark, output_dir, "train-means")
+    means = store(series.feature_means(train_series), folder)
     filled = grid.fill_grid(data.cells, data.anchors, means)
     return filled.join(splits, "subject_id").select(*GRID_KEY, "split", *data.spec.features)
 

@@ -1,30 +1,25 @@
-"""Jobs that fit, store, apply and report on the mortality models.
+"""Jobs that fit and apply the mortality models.
 
-A fitting job leaves `model`, `predictions` and `reports` in its output folder. A model is a
-table of tensors, which the scoring jobs take as `model_dir`.
+A fitting job saves its model as the table `model` in its output folder. The scoring jobs take
+that table as `model_dir`, and otherwise use the source table `model_weights`.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from wardflow.models import sequence
-from wardflow.models.logistic import LogisticModel, fit_logistic
+from wardflow.models import experiments
+from wardflow.models.logistic import COEFFICIENT_SCHEMA, LogisticModel, fit_logistic
 from wardflow.models.networks import FEED_FORWARD, RECURRENT, Network
-from wardflow.operators import datasets, metrics, roc, trainer_log
+from wardflow.models.sequence import network_outputs
+from wardflow.operators import datasets, roc
 from wardflow.operators.static import STATIC_INPUTS
+from wardflow.operators.trainer_log import with_predictions
 from wardflow.plans.study_data import open_study
 from wardflow.presets import FEATURES
-from wardflow.session import run_together
-from wardflow.sources.extracts import write_csv
 from wardflow.sources.tables import SCHEMAS, read_checked, table_path
-from wardflow.sources.tensors import load_tensors, save_tensors
-from wardflow.sources.workspace import materialize, output_folder, store
+from wardflow.sources.tensors import load_tensors
+from wardflow.sources.workspace import materialize, output_folder
 
-_SUBJECT_COLUMNS = ("subject_id", "split", "label")
-_IS_TRAIN = "split = 'train'"
+_SCORE_COLUMNS = ("subject_id", "label", "score", "prediction")
 
 
 def _stored_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
@@ -32,101 +27,6 @@ def _stored_model(spark: SparkSession, data_dir: str, model_dir: str | None) ->
     return read_checked(spark, path, SCHEMAS["model_weights"])
 
 
-def _no_margin() -> Column:
-    return F.lit(None).cast("double")
-
-
-def _apply_logistic(rows: DataFrame, model: LogisticModel | None) -> DataFrame:
-    return trainer_log.with_decision(rows.withColumn("margin", model.margin() if model else _no_margin()))
-
-
-def _fit_and_store_logistic(
-    examples: DataFrame, features: Sequence[str], folder: str
-) -> LogisticModel | None:
-    """Fit on the train rows, save the model, and return it as read back from storage."""
-    model = fit_logistic(examples.where(_IS_TRAIN), features)
-    stored = save_tensors(examples.sparkSession, model.tensors() if model else {}, f"{folder}/model")
-    return LogisticModel.load(stored, features) if model else None
-
-
-def _write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
-    spark = next(iter(reports.values())).sparkSession
-    writes = [partial(write_csv, rows, f"{folder}/reports/{name}") for name, rows in reports.items()]
-    run_together(spark, writes)
-
-
-def scored_test_rows(predictions: DataFrame) -> DataFrame:
-    """The test subjects of stored predictions; none if no model could be fitted."""
-    return predictions.where("split = 'test' AND score IS NOT NULL")
-
-
-def run_logistic_baseline(snapshot: DataFrame, folder: str) -> DataFrame:
-    """Split labelled last-step rows 70 to 30 at random, fit, predict, and report on the test part."""
-    snapshot = materialize(snapshot, "snapshot")
-    examples = materialize(snapshot.join(datasets.holdout_split(snapshot), "subject_id"), "examples")
-    scored = _apply_logistic(examples, _fit_and_store_logistic(examples, FEATURES, folder))
-    predictions = store(
-        scored.select(*_SUBJECT_COLUMNS, "score", "prediction"), f"{folder}/predictions"
-    )
-    counts = metrics.confusion_counts(scored_test_rows(predictions), [])
-    _write_reports(
-        {
-            "class_balance": datasets.class_balance(predictions),
-            "test_metrics": metrics.with_binary_metrics(counts),
-            "test_classes": metrics.classification_report(counts, []),
-        },
-        folder,
-    )
-    return predictions
-
-
-def _train_and_choose(examples: DataFrame, network: Network, folder: str) -> tuple[int | None, DataFrame]:
-    """Train, store the learning curve, and save the best epoch. Returns it and the stored model."""
-    spark = examples.sparkSession
-    versions = sequence.train(network, examples.where(_IS_TRAIN))
-    outputs = sequence.network_outputs(examples.where("split != 'test'"), network, *versions)
-    curve = store(
-        metrics.loss_and_accuracy(trainer_log.with_predictions(outputs), ["epoch", "split"]),
-        f"{folder}/learning_curve",
-    )
-    if not versions:
-        return None, save_tensors(spark, {}, f"{folder}/model")
-    best = metrics.best_epochs(curve, []).first()
-    epoch = best.epoch if best else 0
-    return epoch, save_tensors(spark, versions[epoch], f"{folder}/model")
-
-
-def run_sequence_model(grid: DataFrame, patients: DataFrame, network: Network, folder: str) -> DataFrame:
-    """Train on the first 60 percent of a grid's subjects, keep the best epoch, predict and report."""
-    labelled = materialize(datasets.with_label(datasets.network_inputs(grid), patients), "sequences")
-    splits = materialize(datasets.ordered_split(labelled).drop("position"), "splits")
-    examples = labelled.join(splits, "subject_id")
-
-    epoch, model = _train_and_choose(examples, network, folder)
-    if epoch is None:
-        scored = trainer_log.with_decision(examples.withColumn("margin", _no_margin()))
-    else:
-        outputs = sequence.network_outputs(examples, network, load_tensors(model, network.shapes))
-        scored = trainer_log.with_predictions(outputs)
-    best_epoch = F.lit(epoch).cast("int").alias("best_epoch")
-    predictions = store(
-        scored.select(*_SUBJECT_COLUMNS, best_epoch, "score", "prediction"), f"{folder}/predictions"
-    )
-
-    test = scored_test_rows(predictions)
-    counts, thresholds = metrics.confusion_counts(test, []), roc.threshold_counts(test, [], "score")
-    _write_reports(
-        {
-            "test_metrics": metrics.with_binary_metrics(counts),
-            "test_confusion": metrics.confusion_shares(counts, []),
-            "test_roc_curve": roc.curve(thresholds, []),
-            "test_roc_auc": roc.area(thresholds, []),
-        },
-        folder,
-    )
-    return predictions
-
-
 def logistic_baseline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid_dir: str | None = None
 ) -> DataFrame:
@@ -136,45 +36,46 @@ def logistic_baseline(
     """
     data = open_study(spark, data_dir)
     if grid_dir:
-        snapshot = data.labelled(datasets.last_rows(read_checked(spark, grid_dir, data.spec.schema)))
+        grid = read_checked(spark, grid_dir, data.spec.schema)
+        snapshot = data.labelled(datasets.last_rows(grid))
     else:
         snapshot = data.snapshot
-    return run_logistic_baseline(snapshot, output_folder(spark, output_dir, "logistic"))
+    folder = output_folder(spark, output_dir, "logistic")
+    return experiments.logistic_experiment(snapshot, FEATURES, folder)
 
 
 def logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the logistic model on the training subjects, save it, and show its coefficients."""
     data = open_study(spark, data_dir)
-    train = materialize(data.snapshot.join(data.splits.where(_IS_TRAIN), "subject_id"), "examples")
-    model = _fit_and_store_logistic(train, FEATURES, output_folder(spark, output_dir, "logistic"))
-    if model is None:
-        return spark.createDataFrame([], "term string, coefficient double, n_train bigint, objective double")
-    return model.describe(train)
+    examples = data.snapshot.join(data.splits, "subject_id")
+    train = materialize(examples.where("split = 'train'"), "examples")
+    folder = output_folder(spark, output_dir, "logistic")
+    model = experiments.fit_and_save_logistic(train, FEATURES, folder)
+    return model.describe(train) if model else spark.createDataFrame([], COEFFICIENT_SCHEMA)
 
 
 def logistic_with_static(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and apply a logistic model that also knows age, admission class and conditions."""
     data = open_study(spark, data_dir)
-    examples = materialize(
-        data.snapshot.join(data.subject_features, "subject_id").join(data.splits, "subject_id"),
-        "examples",
-    )
-    model = fit_logistic(examples.where(_IS_TRAIN), (*FEATURES, *STATIC_INPUTS))
-    return _apply_logistic(examples, model).select(*_SUBJECT_COLUMNS, "score", "prediction")
+    inputs = data.snapshot.join(data.subject_features, "subject_id")
+    examples = materialize(inputs.join(data.splits, "subject_id"), "examples")
+    model = fit_logistic(examples.where("split = 'train'"), (*FEATURES, *STATIC_INPUTS))
+    scored = experiments.apply_logistic(examples, model)
+    return scored.select(*experiments.SUBJECT_COLUMNS, "score", "prediction")
 
 
 def logistic_predict(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score every cohort subject with a stored logistic model, by default from `model_weights`."""
+    """Score every cohort subject with a stored logistic model."""
     model = LogisticModel.load(_stored_model(spark, data_dir, model_dir), FEATURES)
-    scored = _apply_logistic(open_study(spark, data_dir).snapshot, model)
-    return scored.select("subject_id", "label", "score", "prediction")
+    snapshot = open_study(spark, data_dir).snapshot
+    return experiments.apply_logistic(snapshot, model).select(*_SCORE_COLUMNS)
 
 
 def hourly_risk_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Apply a stored logistic model at every step, to see how early it tells who will die."""
     model = LogisticModel.load(_stored_model(spark, data_dir, model_dir), FEATURES)
     data = open_study(spark, data_dir)
-    scored = _apply_logistic(data.labelled(data.grid), model)
+    scored = experiments.apply_logistic(data.labelled(data.grid), model)
     thresholds = roc.threshold_counts(scored, ["step"], "margin")
     return (
         roc.area(thresholds, ["step"])
@@ -184,19 +85,24 @@ def hourly_risk_auc(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 
 def sequence_score(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score every cohort subject with a stored recurrent network, by default from `model_weights`."""
+    """Score every cohort subject with a stored three-layer recurrent network."""
     weights = load_tensors(_stored_model(spark, data_dir, model_dir), RECURRENT.shapes)
     data = open_study(spark, data_dir)
-    outputs = sequence.network_outputs(data.labelled(datasets.sequences(data.grid)), RECURRENT, weights)
-    return trainer_log.with_predictions(outputs).select("subject_id", "label", "score", "prediction")
+    sequences = data.labelled(datasets.sequences(data.grid))
+    return with_predictions(network_outputs(sequences, RECURRENT, weights)).select(*_SCORE_COLUMNS)
 
 
-def _sequence_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None, grid_dir: str | None, network: Network
+def _train_network(
+    network: Network,
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    grid_dir: str | None,
 ) -> DataFrame:
     data = open_study(spark, data_dir)
     grid = read_checked(spark, grid_dir, data.spec.schema) if grid_dir else data.grid
-    return run_sequence_model(grid, data.patients, network, output_folder(spark, output_dir, "network"))
+    folder = output_folder(spark, output_dir, "network")
+    return experiments.sequence_experiment(grid, data.patients, network, folder)
 
 
 def sequence_model_job(
@@ -206,11 +112,15 @@ def sequence_model_job(
 
     With `grid_dir` the job reads that stored grid, and only the labels from `data_dir`.
     """
-    return _sequence_job(spark, data_dir, output_dir, grid_dir, FEED_FORWARD)
+    return _train_network(FEED_FORWARD, spark, data_dir, output_dir, grid_dir)
 
 
 def gru_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid_dir: str | None = None
 ) -> DataFrame:
-    """Do `sequence_model_job` with three GRU layers of 64; `sequence_score` can apply the result."""
-    return _sequence_job(spark, data_dir, output_dir, grid_dir, RECURRENT)
+    """Train the network of three GRU layers, keep its best epoch, and score everybody.
+
+    Splits, reports and `grid_dir` are as in `sequence_model_job`. The saved weights have the
+    form that `sequence_score` applies.
+    """
+    return _train_network(RECURRENT, spark, data_dir, output_dir, grid_dir)

@@ -88,13 +88,14 @@ def jaccard_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_similar_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Find exactly all pairs of patients whose similarity reaches the threshold."""
-    return similarity_join.similar_pairs(_code_sets(parquet_tables(spark, data_dir)).sets, threshold)
+    sets = _code_sets(parquet_tables(spark, data_dir)).sets
+    return similarity_join.similar_pairs(sets, threshold)
 
 
 def jaccard_pairs_approx(
     spark: SparkSession, data_dir: str, threshold: float = 0.5, miss_rate: float = 0.05
 ) -> DataFrame:
-    """Find the similar pairs with less work, missing any one with a chance of at most `miss_rate`."""
+    """Find the similar pairs with less work, missing each with a chance of up to `miss_rate`."""
     sets = _code_sets(parquet_tables(spark, data_dir)).sets
     return similarity_join.similar_pairs(sets, threshold, miss_rate).drop("n_shared")
 
@@ -141,7 +142,7 @@ def random_walk_from_list(spark: SparkSession, data_dir: str, condition: str = "
         table("patients").select("subject_id"),
         table("diagnoses_icd"),
         {"listed": COMORBIDITIES[condition]},
-    )
-    patients = materialize(flagged.selectExpr("subject_id", "listed = 1 AS is_source"), "walk-patients")
+    ).selectExpr("subject_id", "listed = 1 AS is_source")
+    patients = materialize(flagged, "walk-patients")
     scored = random_walk.stationary_scores(_code_sets(table), patients.where("is_source"))
     return patients.join(scored, "subject_id", "left").fillna(0.0, "score")

@@ -20,7 +20,9 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.attrition(table("icustays"), table("patients"))
 
 
-def stays_by_subject(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stays_by_subject(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store all stays of the cohort's subjects, each subject's together and in time order."""
     data = open_study(spark, data_dir)
     histories = cohort.stay_histories(data.table("icustays"), data.anchors)

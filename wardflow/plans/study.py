@@ -3,13 +3,13 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wardflow.models import experiments
 from wardflow.models.networks import FEED_FORWARD, RECURRENT, Network
-from wardflow.operators import datasets, grid, metrics, roc, series
-from wardflow.plans import modelling
+from wardflow.operators import datasets, grid, series
 from wardflow.plans.extraction import Extraction
 from wardflow.plans.study_data import ExtractedStudyData
+from wardflow.presets import FEATURES
 from wardflow.sources import files
 from wardflow.sources.extracts import read_extract
 from wardflow.sources.tables import parquet_tables
@@ -35,30 +35,12 @@ def _with_dependents(stage: str) -> Iterator[str]:
     yield stage
 
 
-def compare_models(predictions: DataFrame) -> DataFrame:
-    """One row per `model`: the sizes of its splits and its results on the test subjects."""
-    sizes = predictions.groupBy("model").agg(
-        F.count("*").alias("n_subjects"),
-        F.expr("count_if(label = 1) AS n_positive"),
-        F.expr("count_if(split = 'train') AS n_train"),
-        F.expr("count_if(split = 'test') AS n_test"),
-    )
-    test = modelling.scored_test_rows(predictions)
-    results = metrics.with_binary_metrics(metrics.confusion_counts(test, ["model"]))
-    areas = roc.area(roc.threshold_counts(test, ["model"], "score"), ["model"])
-    models = predictions.sparkSession.tvf.explode(F.lit(list(STAGES["report"]))).toDF("model")
-    return (
-        models.join(sizes, "model", "left")
-        .fillna(0)
-        .join(results.select("model", "tp", "tn", "fp", "fn", "accuracy"), "model", "left")
-        .join(areas.selectExpr("model", "auc AS roc_auc"), "model", "left")
-    )
-
-
 class Study:
     """A study folder, with a subfolder per stage and a note of which stages are finished."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str, network: Network = FEED_FORWARD):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, folder: str, network: Network = FEED_FORWARD
+    ):
         self._spark = spark
         self._data_dir = data_dir
         self._folder = folder
@@ -118,21 +100,18 @@ class Study:
         store(grid.fill_grid(data.cells, data.anchors, means), self._path("grid"))
 
     def _fit_logistic(self) -> None:
-        snapshot = datasets.with_label(datasets.last_rows(self._read("grid")), self._extract("patients"))
-        modelling.run_logistic_baseline(snapshot, self._path("logistic"))
+        last_rows = datasets.last_rows(self._read("grid"))
+        snapshot = datasets.with_label(last_rows, self._extract("patients"))
+        experiments.logistic_experiment(snapshot, FEATURES, self._path("logistic"))
 
     def _fit_sequence(self) -> None:
-        modelling.run_sequence_model(
+        experiments.sequence_experiment(
             self._read("grid"), self._extract("patients"), self._network, self._path("sequence")
         )
 
     def _write_report(self) -> None:
-        logistic, sequence = (
-            self._read(f"{model}/predictions").withColumn("model", F.lit(model))
-            for model in STAGES["report"]
-        )
-        predictions = logistic.unionByName(sequence.drop("best_epoch"))
-        store(compare_models(predictions), self._path("report"))
+        predictions = {model: self._read(f"{model}/predictions") for model in STAGES["report"]}
+        store(experiments.compare_models(predictions), self._path("report"))
 
 
 def mortality_study(

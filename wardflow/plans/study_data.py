@@ -10,6 +10,7 @@ from wardflow.operators import admissions, cohort, coma, datasets, grid, series,
 from wardflow.operators.cohort import CohortRules
 from wardflow.operators.grid import GridSpec
 from wardflow.presets import CHART_ITEMS, LAB_ITEMS, OUTPUT_ITEMS
+from wardflow.session import run_together
 from wardflow.sources.tables import Tables, parquet_tables
 from wardflow.sources.workspace import materialize
 
@@ -87,7 +88,11 @@ class StudyData:
     @cached_property
     def series(self) -> DataFrame:
         """All 13 numeric series, with the coma scores of cohort stays under their subject."""
-        return self._readings.unionByName(series.coma_series(self.coma_scores, self.cohort_stays))
+        stays, readings, scores = run_together(
+            self.patients.sparkSession,
+            [lambda: self.cohort_stays, lambda: self._readings, lambda: self.coma_scores],
+        )
+        return readings.unionByName(series.coma_series(scores, stays))
 
     @cached_property
     def means(self) -> DataFrame:
@@ -126,7 +131,7 @@ class StudyData:
     def restricted_to(self, stays: DataFrame) -> Self:
         """The study on those rows of `cohort_stays` that belong to some of its subjects."""
         part = replace(self)
-        part.cohort_stays = stays
+        part.cohort_stays, part.entries = stays, self.entries
         part.coma_scores = coma.coma_scores(
             self.table("chartevents").join(stays, "icustay_id", "left_semi")
         )

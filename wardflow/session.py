@@ -1,11 +1,12 @@
-"""Session defaults, and a way to keep the cluster busy with several small jobs at once."""
+"""Session defaults, and ways to keep all cores of a session busy."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -15,11 +16,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even if the next operator must shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default of 100 is too few for one grid, whose stages would be compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _CONCURRENT_JOBS = 8
+_SPREAD_FACTOR = 8
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,6 +32,31 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("wardflow").config(map=merged).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def spread(stored: DataFrame, key: str) -> DataFrame:
+    """Partition a stored table by a key, for work that is heavy compared with the table's bytes.
+
+    Spark sizes partitions by bytes and would leave cores idle. This takes one partition per
+    core, and more as the table grows.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    n_scan_tasks = stored.rdd.getNumPartitions()
+    n_partitions = cores if n_scan_tasks <= cores else n_scan_tasks * _SPREAD_FACTOR
+    return stored.repartition(n_partitions, key)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 

@@ -10,7 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from wardflow.functions.csv_text import parse_as, split_fields, table_name, unquote
 from wardflow.sources import files
@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     block at which number it starts.
     """
     lines = spark.read.text(folder, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
+        F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
@@ -41,17 +41,32 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _field(name: str) -> Column:
+def _field(name: Column) -> Column:
     """The raw field under a header name; null if the file has no such column."""
     return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
 
+def _read_fields(names: Sequence[str], data_type: DataType) -> Column:
+    texts = F.transform(F.transform(F.lit(list(names)), _field), unquote)
+    return F.transform(texts, lambda text: parse_as(text, data_type))
+
+
 def _typed(records: DataFrame, columns: Sequence[StructField], keep: Sequence[str]) -> DataFrame:
-    return (
-        records.select(*keep, *(_field(c.name).alias(c.name) for c in columns))
-        .withColumns({c.name: unquote(F.col(c.name)) for c in columns})
-        .withColumns({c.name: parse_as(F.col(c.name), c.dataType) for c in columns})
+    """The given columns of each record, found by header name.
+
+    Columns of one type are read in one loop. An expression per column would compile to a method
+    too long for the JVM to optimise, which runs four times slower.
+    """
+    names = defaultdict(list)
+    for column in columns:
+        names[column.dataType].append(column.name)
+    arrays = (_read_fields(names[kind], kind).alias(kind.typeName()) for kind in names)
+    values = (
+        f"{kind.typeName()}[{place}] AS {name}"
+        for kind in names
+        for place, name in enumerate(names[kind])
     )
+    return records.select(*keep, *arrays).selectExpr(*keep, *values)
 
 
 def _quoted(identifier: str) -> str:
@@ -75,10 +90,16 @@ class Delivery:
         )
         return materialize(headers, "headers")
 
+    @cached_property
     def _split_lines(self) -> DataFrame:
+        # Lines compress so well that a table of few partitions can still be much work to parse.
+        cores = self._lines.sparkSession.sparkContext.defaultParallelism
+        lines = self._lines
+        if lines.rdd.getNumPartitions() < cores:
+            lines = lines.repartition(cores, "path", "line_no")
         # Generating `fields` keeps Spark from copying the split into every filter that uses it.
         return (
-            self._lines.join(self._headers, "path", "left")
+            lines.join(self._headers, "path", "left")
             .withColumn("table_name", F.coalesce("table_name", table_name(F.col("path"))))
             .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
             .selectExpr(
@@ -89,12 +110,12 @@ class Delivery:
         )
 
     def _records(self, *tables: str) -> DataFrame:
-        return self._split_lines().where(F.col("is_record") & F.col("table_name").isin(*tables))
+        return self._split_lines.where(F.col("is_record") & F.col("table_name").isin(*tables))
 
     def summary(self) -> DataFrame:
         """Files, well-formed lines and malformed lines per table."""
         return (
-            self._split_lines()
+            self._split_lines
             .groupBy("table_name")
             .agg(
                 F.count_distinct("path").alias("n_files"),
@@ -115,8 +136,9 @@ class Delivery:
         for entry in sorted(catalogue.collect(), key=lambda row: (row.place, row.column)):
             columns[entry.table_name].append(entry.column)
 
-        records = self._split_lines().where("is_record AND well_formed")
-        texts = {name: unquote(_field(name)).alias(name) for name in set().union(*columns.values())}
+        records = self._split_lines.where("is_record AND well_formed")
+        every_name = set().union(*columns.values())
+        texts = {name: unquote(_field(F.lit(name))).alias(name) for name in every_name}
         for table, names in columns.items():
             view = records.where(F.col("table_name") == table).select(*map(texts.get, names))
             view.createOrReplaceTempView(_quoted(table))
@@ -148,9 +170,10 @@ class Delivery:
         )
         keep = ["path", "line_no", "line", "header", "well_formed"]
         judged = _typed(self._records(table), schema.fields, keep).withColumn("reason", reason)
+        loaded, set_aside = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
         return (
-            judged.where("reason IS NULL").select("path", "line_no", *schema.names),
-            judged.where("reason IS NOT NULL").selectExpr("path", "line_no", "line AS text", "reason"),
+            loaded.select("path", "line_no", *schema.names),
+            set_aside.selectExpr("path", "line_no", "line AS text", "reason"),
         )
 
 

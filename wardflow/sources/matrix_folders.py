@@ -6,6 +6,8 @@ Parquet is the better home for a grid: this layout costs a file per subject.
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from pathlib import PurePosixPath
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pyarrow as pa
@@ -14,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.presets import FEATURES
+from wardflow.session import temporary_settings
 from wardflow.sources import files
 
 MATRIX_FILE = "time_series_feature.csv"
 _LINE_END = "\r\n"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +44,8 @@ def write_matrix_folders(grid: DataFrame, folder: str, features: Sequence[str] =
     Spark's own writers cannot choose file names, so the tasks write through Arrow's file systems.
     """
     spark = grid.sparkSession
-    line = F.concat(F.array_join(F.array(*features).cast("array<string>"), ",", ""), F.lit(_LINE_END))
+    fields = F.array(*features).cast("array<string>")
+    line = F.concat(F.array_join(fields, ",", null_replacement=""), F.lit(_LINE_END))
     lines = F.sort_array(F.collect_list(F.struct("step", line.alias("line"))))["line"]
     matrices = grid.groupBy("subject_id").agg(F.array_join(lines, "").alias("text"))
 
@@ -56,10 +61,18 @@ def read_matrix_folders(
     spark: SparkSession, folder: str, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Load the layout as a grid. Folders whose name is not an integer are skipped."""
-    matrices = spark.read.text(
-        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=MATRIX_FILE
+    # Left alone, Spark would start a task for every single folder to list it.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with temporary_settings(spark, {_LISTING_TASKS: cores}):
+        matrices = spark.read.text(
+            folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=MATRIX_FILE
+        )
+    depth = len(PurePosixPath(urlparse(files.qualified(spark, folder)).path).parts) - 1
+    folder_name = F.regexp_extract(
+        F.parse_url("_metadata.file_path", F.lit("PATH")),
+        rf"\A(?:/[^/]+){{{depth}}}/([-+]?[0-9]+)/[^/]+\z",
+        1,
     )
-    folder_name = F.regexp_substr("_metadata.file_path", F.lit(r"(?<=/)[-+]?[0-9]+(?=/[^/]+\z)"))
     lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
     numbers = (f"CAST(nullif(fields[{i}], '') AS double) AS {f}" for i, f in enumerate(features))
     return (

@@ -14,7 +14,7 @@ from wardflow.sources.tables import SCHEMAS
 def arrivals(
     spark: SparkSession, data_dir: str, table: str, max_batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
-    """A source table as a stream of its Parquet files. A backlog is worked off in bounded batches."""
+    """A source table as a stream of its Parquet files. A backlog is read in bounded batches."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
     # As a glob the path may also name a single file, which the file source otherwise refuses.
     return reader.parquet(f"{literal_glob(data_dir)}/{table}[.]parquet")

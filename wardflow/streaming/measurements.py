@@ -14,7 +14,8 @@ def chart_extract_feed(chartevents: DataFrame, folder: str) -> Feed:
     entries, path = series.chart_entries(chartevents), table_folder(folder)
 
     def read() -> DataFrame:
-        return entries.sparkSession.read.schema(entries.schema).parquet(path).select(entries.columns)
+        table = entries.sparkSession.read.schema(entries.schema).parquet(path)
+        return table.select(entries.columns)
 
     writer = entries.writeStream.format("parquet").partitionBy("feature").option("path", path)
     return Feed(writer, folder, read)
@@ -23,7 +24,8 @@ def chart_extract_feed(chartevents: DataFrame, folder: str) -> Feed:
 def hourly_cell_feed(chartevents: DataFrame, anchors: DataFrame, folder: str) -> Feed:
     """Keep the last bedside value per cohort subject, feature and step."""
     readings = series.to_numeric(series.chart_entries(chartevents))
-    return upserting_feed(grid.last_per_cell(grid.in_window(readings, anchors)), grid.CELL_KEY, folder)
+    cells = grid.last_per_cell(grid.in_window(readings, anchors))
+    return upserting_feed(cells, grid.CELL_KEY, folder)
 
 
 def lab_mean_feed(labevents: DataFrame, folder: str) -> Feed:
@@ -34,7 +36,7 @@ def lab_mean_feed(labevents: DataFrame, folder: str) -> Feed:
 
 def latest_lab_feed(labevents: DataFrame, patients: DataFrame, folder: str) -> Feed:
     """Keep each known patient's latest result per lab item."""
-    latest = latest_labs(series.of_subjects(labevents, patients))
+    latest = series.of_subjects(latest_labs(labevents), patients)
     return upserting_feed(latest, ["subject_id", "itemid"], folder)
 
 
