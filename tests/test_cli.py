@@ -21,6 +21,6 @@ def test_help_lists_every_job():
 
 
 def test_a_job_prints_and_saves_its_result(spark, small_dir, tmp_path, capsys):
-    cli.main(["jaccard_top_k", small_dir, "--k", "3", "--save", str(tmp_path)])
+    cli.main(["jaccard_top_k", small_dir, "--k", "3", "--save", str(tmp_path / "top")])
     assert "similarity" in capsys.readouterr().out
-    assert sorted(pq.read_table(tmp_path)["position"].to_pylist()) == [1, 2, 3]
+    assert sorted(pq.read_table(tmp_path / "top")["position"].to_pylist()) == [1, 2, 3]

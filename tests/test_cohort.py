@@ -98,7 +98,7 @@ def test_imputed_age_is_the_mean_over_stays(spark):
 def test_stored_stays_lie_together_in_time_order(spark, messy_dir, tmp_path):
     for _ in range(2):
         stored = stays_by_subject(spark, messy_dir, str(tmp_path))
-    rows = pq.read_table(sorted(tmp_path.glob("*.parquet"))).to_pylist()
+    rows = pq.read_table(sorted(tmp_path.glob("stays/*.parquet"))).to_pylist()
     order = [(row["subject_id"], row["intime"], row["icustay_id"]) for row in rows]
     assert order == sorted(set(order))
     assert len(order) == stored.count() > 0

@@ -90,7 +90,7 @@ def test_forward_grid_never_looks_ahead(spark):
 def test_a_rerun_replaces_the_stored_grid(spark, small_dir, messy_dir, tmp_path):
     grids.hourly_grid(spark, small_dir, str(tmp_path))
     grids.hourly_grid(spark, messy_dir, str(tmp_path))
-    assert_same_rows(spark.read.parquet(str(tmp_path)), sql_result(messy_dir, "hourly_grid"))
+    assert_same_rows(pq.read_table(tmp_path / "grid"), sql_result(messy_dir, "hourly_grid"))
 
 
 @pytest.mark.parametrize("data", ["messy_dir", "empty_dir"])

@@ -105,8 +105,8 @@ def test_static_inputs_enter_the_model(spark, request, data):
 
 
 def test_baseline_from_a_stored_grid(spark, messy_dir, empty_dir, tmp_path):
-    grid_dir = str(tmp_path)
-    hourly_grid(spark, messy_dir, grid_dir)
+    hourly_grid(spark, messy_dir, str(tmp_path))
+    grid_dir = str(tmp_path / "grid")
     assert_same_rows(
         modelling.logistic_baseline(spark, messy_dir, grid_dir=grid_dir),
         modelling.logistic_baseline(spark, messy_dir),

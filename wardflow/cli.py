@@ -24,7 +24,6 @@ from wardflow.plans import (
     study,
 )
 from wardflow.session import build_session
-from wardflow.sources.workspace import store
 
 _JOB_MODULES = (
     extraction,
@@ -75,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of the input tables")
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
             _add_option(command, parameter)
-        command.add_argument("--save", metavar="DIR", help="also write the result as Parquet")
+        command.add_argument("--save", metavar="DIR", help="new folder for the result, as Parquet")
     return parser
 
 
@@ -83,5 +82,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job and print the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save = jobs()[options.pop("job")], options.pop("save")
-    result = job(build_session(), **options)
-    (store(result, save) if save else result).show(truncate=40)
+    spark = build_session()
+    result = job(spark, **options)
+    if save:
+        result.write.parquet(save)
+        result = spark.read.parquet(save)
+    result.show(truncate=40)

@@ -64,7 +64,7 @@ def _adjacent_pairs(lines: DataFrame, reach: int) -> DataFrame:
 
 
 def nearest_neighbours(
-    sets: DataFrame, k: int = 10, effort: int = 5, line_length: int = 500_000
+    sets: DataFrame, k: int = 10, effort: int = 3, line_length: int = 500_000
 ) -> DataFrame:
     """Up to k similar patients each: `subject_id`, `position`, `neighbour_id`, `similarity`.
 

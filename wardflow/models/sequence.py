@@ -21,7 +21,7 @@ from wardflow.models.networks import Network
 from wardflow.operators.datasets import BATCH_SIZE, trainable_size
 from wardflow.sources.tensors import Tensors
 
-_SCORING_BATCH = 64
+_SCORING_BATCH = 32  # larger batches fall out of the processor cache and are slower
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-8
 

@@ -22,8 +22,9 @@ def bucket_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a gap-free grid of 48 hourly steps by 13 features for every cohort subject."""
-    return store(open_study(spark, data_dir).grid, output_folder(spark, output_dir, "grid"))
+    """Store the table `grid`: 48 hourly steps by 13 features, gap-free, per cohort subject."""
+    folder = output_folder(spark, output_dir, "hourly-grid")
+    return store(open_study(spark, data_dir).grid, f"{folder}/grid")
 
 
 def grid_upkeep(
@@ -47,8 +48,9 @@ def grid_export(spark: SparkSession, data_dir: str, output_dir: str) -> DataFram
 
 
 def grid_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn a folder with a matrix file per subject into a stored grid that the models can read."""
-    return store(read_matrix_folders(spark, data_dir), output_folder(spark, output_dir, "grid"))
+    """Turn a folder with a matrix file per subject into the table `grid`, for the models."""
+    folder = output_folder(spark, output_dir, "imported-grid")
+    return store(read_matrix_folders(spark, data_dir), f"{folder}/grid")
 
 
 def grid_forward_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +69,13 @@ def grid_train_means(
 ) -> DataFrame:
     """Build the grid without leakage: unmeasured series get the training subjects' means.
 
-    The means are stored, so that later subjects can be prepared in the same way.
+    They are stored as `train_means`, so that later subjects can be prepared in the same way.
     """
     data = open_study(spark, data_dir)
     splits = materialize(data.splits, "splits")
     train_series = series.of_subjects(data.series, splits.where("split = 'train'"))
     folder = output_folder(spark, output_dir, "train-means")
-    means = store(series.feature_means(train_series), folder)
+    means = store(series.feature_means(train_series), f"{folder}/train_means")
     filled = grid.fill_grid(data.cells, data.anchors, means)
     return filled.join(splits, "subject_id").select(*GRID_KEY, "split", *data.spec.features)
 

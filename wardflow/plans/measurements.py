@@ -75,11 +75,11 @@ def events_by_subject(
 ) -> DataFrame:
     """Store the cohort's series by feature and subject, and list what the store holds.
 
-    There is a folder per feature, sorted by subject and time. Sorting by range lets a subject
-    with very many rows run on over several files, where hashing would put them all in one task.
+    The table `events` has a folder per feature, sorted by subject and time. Sorting by range lets
+    a subject with very many rows run on over several files, where hashing would fill one task.
     """
     data = open_study(spark, data_dir)
     rows = series.of_subjects(data.series, None if all_subjects else data.anchors)
     folder = output_folder(spark, output_dir, "events-by-subject")
     in_order = rows.orderBy("feature", "subject_id", "charttime", "source_id")
-    return series.series_inventory(store(in_order, folder, partition_by="feature"))
+    return series.series_inventory(store(in_order, f"{folder}/events", partition_by="feature"))

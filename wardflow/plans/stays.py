@@ -23,11 +23,11 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 def stays_by_subject(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store all stays of the cohort's subjects, each subject's together and in time order."""
+    """Store the table `stays`: all stays of each cohort subject, together and in time order."""
     data = open_study(spark, data_dir)
     histories = cohort.stay_histories(data.table("icustays"), data.anchors)
     folder = output_folder(spark, output_dir, "stays-by-subject")
-    return store(histories.orderBy("subject_id", "position"), folder)
+    return store(histories.orderBy("subject_id", "position"), f"{folder}/stays")
 
 
 def first_service(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,10 @@ def arrivals(
     spark: SparkSession, data_dir: str, table: str, max_batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
     """A source table as a stream of its Parquet files. A backlog is read in bounded batches."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
+    # By default a file that turns up with a date more than a week old would be passed over.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(
+        maxBytesPerTrigger=max_batch_bytes, maxFileAge="100000d"
+    )
     # As a glob the path may also name a single file, which the file source otherwise refuses.
     return reader.parquet(f"{literal_glob(data_dir)}/{table}[.]parquet")
 
