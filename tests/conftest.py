@@ -1,8 +1,13 @@
 """Fixtures shared by all tests."""
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from tests.helpers import write_tables
@@ -23,6 +28,7 @@ def spark(tmp_path_factory):
             # Thousands of tiny jobs run fastest with small memory pages and a quick compiler.
             "spark.driver.memory": "2g",
             "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
@@ -57,3 +63,42 @@ def empty_dir(tmp_path_factory) -> str:
     """No rows at all, but for the stored models."""
     weights = messy_tables(seed=0)["model_weights"]
     return write_tables(tmp_path_factory.mktemp("empty"), model_weights=weights)
+
+
+class JobRun(NamedTuple):
+    rows: pa.Table
+    output_dir: Path
+
+
+@pytest.fixture(scope="session")
+def run_job(spark, tmp_path_factory, small_dir, medium_dir, messy_dir, empty_dir):
+    """Gives the run of a job on one of the four standard data folders.
+
+    On so few rows a job mostly waits for itself, so its first use runs it on all four at once.
+    """
+
+    def run(job, data_dir) -> JobRun:
+        folder = tmp_path_factory.mktemp(job.__name__)
+        writes = "output_dir" in inspect.signature(job).parameters
+        options = {"output_dir": str(folder)} if writes else {}
+        return JobRun(job(spark, data_dir, **options).toArrow(), folder)
+
+    @cache
+    def runs(job):
+        data_dirs = (small_dir, medium_dir, messy_dir, empty_dir)
+        with ThreadPoolExecutor() as pool:
+            return {data_dir: pool.submit(run, job, data_dir) for data_dir in data_dirs}
+
+    return lambda job, data_dir: runs(job)[data_dir].result()
+
+
+@pytest.fixture(params=["small", "medium", "messy"])
+def filled_dir(request) -> str:
+    """Each standard data folder that has rows."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=["small", "medium", "messy", "empty"])
+def any_dir(request) -> str:
+    """Each standard data folder."""
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -91,7 +91,8 @@ def _close(actual, expected, tolerance: float) -> bool:
             _close(one, other, tolerance) for one, other in zip(actual, expected)
         )
     if isinstance(actual, float) and expected is not None:
-        return math.isclose(actual, expected, rel_tol=tolerance, abs_tol=1e-12)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=1e-12)
     return actual == expected
 
 

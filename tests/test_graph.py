@@ -16,7 +16,6 @@ from wardflow.graph.similarity_join import similar_pairs
 from wardflow.plans import similarity
 
 NESTED = {1: "abc", 2: "ab", 3: "a"}
-ALL_DATA = pytest.mark.parametrize("data", ["small_dir", "medium_dir", "messy_dir", "empty_dir"])
 
 
 def graph_dir(folder, codes) -> str:
@@ -128,11 +127,9 @@ def test_approximate_pairs_keep_their_miss_rate_in_the_worst_case(spark):
     assert 600 * 0.93 <= similar_pairs(sets_frame(spark, sets), miss_rate=0.05).count() <= 600
 
 
-@ALL_DATA
-def test_approximate_pairs_are_true_and_nearly_complete(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    exact = set(rows_of(sql_result(data_dir, "jaccard_similar_pairs").drop_columns("n_shared")))
-    found = rows_of(similarity.jaccard_pairs_approx(spark, data_dir))
+def test_approximate_pairs_are_true_and_nearly_complete(run_job, any_dir):
+    exact = set(rows_of(sql_result(any_dir, "jaccard_similar_pairs").drop_columns("n_shared")))
+    found = rows_of(run_job(similarity.jaccard_pairs_approx, any_dir).rows)
     assert len(set(found) & exact) == len(found) >= 0.95 * len(exact)
     assert all(value < 1 for _, _, value in exact.difference(found))
 
@@ -152,10 +149,9 @@ def assert_good_neighbours(found, sets):
     assert -sum(value for entries in lists.values() for value, _ in entries) >= 0.9 * best
 
 
-@ALL_DATA
-def test_neighbours_are_nearly_the_best(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    assert_good_neighbours(similarity.patient_neighbours_approx(spark, data_dir), sets_in(data_dir))
+def test_neighbours_are_nearly_the_best(run_job, any_dir):
+    found = run_job(similarity.patient_neighbours_approx, any_dir).rows
+    assert_good_neighbours(found, sets_in(any_dir))
 
 
 def test_neighbours_when_common_codes_must_be_split(spark, families):
@@ -179,16 +175,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert rows_of(groups) == groups_by_hand(range(800), edges)
 
 
-@ALL_DATA
-def test_patient_groups(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    subjects = sql_result(data_dir, "patients_clean")["subject_id"].to_pylist()
-    edges = rows_of(sql_result(data_dir, "jaccard_similar_pairs"), "subject_a", "subject_b")
-    groups = similarity.similar_patient_groups(spark, data_dir)
+def test_patient_groups(run_job, any_dir):
+    subjects = sql_result(any_dir, "patients_clean")["subject_id"].to_pylist()
+    edges = rows_of(sql_result(any_dir, "jaccard_similar_pairs"), "subject_a", "subject_b")
+    groups = run_job(similarity.similar_patient_groups, any_dir).rows
     assert rows_of(groups) == groups_by_hand(subjects, edges)
 
 
-def assert_stationary(spark, data_dir):
+def assert_stationary(found, data_dir):
     sets = sets_in(data_dir)
     flags = rows_of(sql_result(data_dir, "comorbidity_flags"), "subject_id", "mets")
     codes = sorted(set().union(*sets.values()))
@@ -198,21 +192,21 @@ def assert_stationary(spark, data_dir):
     sources = np.array([flag for _, flag in flags], float)
     restart = 0.15 * sources / max(1, sources.sum())
     limit = np.linalg.solve(np.eye(len(flags)) - 0.85**2 * two_steps, restart)
-    assert rows_of(similarity.random_walk_from_list(spark, data_dir)) == [
+    assert rows_of(found) == [
         (subject, bool(flag), pytest.approx(score, rel=5e-4, abs=0))
         for (subject, flag), score in zip(flags, limit)
     ]
 
 
-@ALL_DATA
-def test_walk_from_a_list_reaches_its_limit(spark, request, data):
-    assert_stationary(spark, request.getfixturevalue(data))
+def test_walk_from_a_list_reaches_its_limit(run_job, any_dir):
+    assert_stationary(run_job(similarity.random_walk_from_list, any_dir).rows, any_dir)
 
 
 def test_walk_is_right_far_from_the_source_and_without_broadcasts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(random_walk, "MAX_BROADCAST_CODES", 0)
     chain = {n: [f"c{n}", f"c{n + 1}"] for n in range(1, 6)}
-    assert_stationary(spark, graph_dir(tmp_path, {0: ["199", "c1"], **chain, 8: ["apart"], 9: []}))
+    data_dir = graph_dir(tmp_path, {0: ["199", "c1"], **chain, 8: ["apart"], 9: []})
+    assert_stationary(similarity.random_walk_from_list(spark, data_dir), data_dir)
 
 
 def test_clusters_keep_twins_together(spark, tmp_path):
@@ -232,11 +226,9 @@ def test_planted_clusters_are_recovered(spark, max_patients_for_pairs):
     assert rows_of(found) == list(enumerate(wards))
 
 
-@pytest.mark.parametrize("data", ["small_dir", "medium_dir", "messy_dir"])
-def test_clusters_are_denser_within_than_across(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    cluster = dict(rows_of(similarity.pic_clusters(spark, data_dir)))
-    everything = all_similarities(sets_in(data_dir))
+def test_clusters_are_denser_within_than_across(run_job, filled_dir):
+    cluster = dict(rows_of(run_job(similarity.pic_clusters, filled_dir).rows))
+    everything = all_similarities(sets_in(filled_dir))
     linked = {subject for pair, value in everything.items() if value for subject in pair}
     assert set(cluster) == linked
     assert set(cluster.values()) == {0, 1, 2}
@@ -246,15 +238,13 @@ def test_clusters_are_denser_within_than_across(spark, request, data):
     assert np.mean(within) > np.mean(across)
 
 
-def test_no_patients_give_no_clusters(spark, empty_dir):
-    assert similarity.pic_clusters(spark, empty_dir).isEmpty()
+def test_no_patients_give_no_clusters(run_job, empty_dir):
+    assert run_job(similarity.pic_clusters, empty_dir).rows.num_rows == 0
 
 
-@pytest.mark.parametrize("data", ["medium_dir", "messy_dir"])
-def test_code_degrees(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    events = rows_of(sql_result(data_dir, "coded_events"), "kind", "code", "subject_id")
+def test_code_degrees(run_job, any_dir):
+    events = rows_of(sql_result(any_dir, "coded_events"), "kind", "code", "subject_id")
     n_events, n_holders = (Counter(row[:2] for row in rows) for rows in (events, set(events)))
-    assert rows_of(similarity.code_degree_approx(spark, data_dir)) == [
+    assert rows_of(run_job(similarity.code_degree_approx, any_dir).rows) == [
         (*code, n_events[code], pytest.approx(n_holders[code], rel=0.03)) for code in n_events
     ]

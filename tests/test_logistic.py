@@ -48,16 +48,15 @@ def assert_scores_are_optimal(predictions: pd.DataFrame, inputs: pd.DataFrame):
     assert list(predictions["prediction"]) == list(predictions["score"] > 0.5)
 
 
-@pytest.mark.parametrize("data", ["small_dir", "medium_dir", "messy_dir"])
-def test_baseline(spark, request, data, tmp_path):
-    data_dir = request.getfixturevalue(data)
-    predictions = by_subject(modelling.logistic_baseline(spark, data_dir, str(tmp_path)).toArrow())
-    snapshot = by_subject(sql_result(data_dir, "last_step_snapshot"))
+def test_baseline(run_job, filled_dir):
+    run = run_job(modelling.logistic_baseline, filled_dir)
+    predictions = by_subject(run.rows)
+    snapshot = by_subject(sql_result(filled_dir, "last_step_snapshot"))
     assert list(predictions["label"]) == list(snapshot["label"])
     assert_scores_are_optimal(predictions, snapshot[list(FEATURES)])
 
     def report(name):
-        return pd.concat(map(pd.read_csv, (tmp_path / "reports" / name).glob("*.csv")))
+        return pd.concat(map(pd.read_csv, (run.output_dir / "reports" / name).glob("*.csv")))
 
     test = predictions[predictions["split"] == "test"]
     assert len(test) == -(-3 * len(predictions) // 10)
@@ -67,13 +66,12 @@ def test_baseline(spark, request, data, tmp_path):
     assert {"macro avg", "weighted avg"} < set(report("test_classes")["entry"])
 
 
-@pytest.mark.parametrize("data", ["small_dir", "medium_dir", "messy_dir"])
-def test_fit_reaches_the_minimum_and_saves_a_usable_model(spark, request, data, tmp_path):
-    data_dir = request.getfixturevalue(data)
-    fitted = modelling.logistic_fit(spark, data_dir, str(tmp_path)).toPandas().set_index("term")
+def test_fit_reaches_the_minimum_and_saves_a_usable_model(spark, run_job, filled_dir):
+    run = run_job(modelling.logistic_fit, filled_dir)
+    fitted = run.rows.to_pandas().set_index("term")
     coefficients = fitted.loc[[*FEATURES, "intercept"], "coefficient"].to_numpy()
 
-    snapshot = by_subject(sql_result(data_dir, "last_step_snapshot"))
+    snapshot = by_subject(sql_result(filled_dir, "last_step_snapshot"))
     n_train = 3 * len(snapshot) // 5
     everybody = design(snapshot[list(FEATURES)])
     x, y = everybody[:n_train], snapshot["label"].to_numpy()[:n_train]
@@ -82,25 +80,23 @@ def test_fit_reaches_the_minimum_and_saves_a_usable_model(spark, request, data,
     minimum = objective(x, y, minimiser(x, y))
     assert objective(x, y, coefficients) == pytest.approx(minimum, rel=1e-4)
 
-    scored = modelling.logistic_predict(spark, data_dir, str(tmp_path / "model")).toArrow()
+    scored = modelling.logistic_predict(spark, filled_dir, str(run.output_dir / "model")).toArrow()
     np.testing.assert_allclose(by_subject(scored)["score"], chances(everybody, coefficients))
 
 
-@pytest.mark.parametrize("data", ["small_dir", "medium_dir", "messy_dir"])
-def test_static_inputs_enter_the_model(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    stays = by_subject(sql_result(data_dir, "cohort_subjects"))[["index_stay"]]
+def test_static_inputs_enter_the_model(run_job, filled_dir):
+    stays = by_subject(sql_result(filled_dir, "cohort_subjects"))[["index_stay"]]
     stay_inputs = {"stay_rank": ["capped_age"], "static_features": ["ad_m", "ad_u", "ad_s"]}
     for name, columns in stay_inputs.items():
-        per_stay = sql_result(data_dir, name).to_pandas().set_index("icustay_id")
+        per_stay = sql_result(filled_dir, name).to_pandas().set_index("icustay_id")
         stays = stays.join(per_stay[columns], on="index_stay")
     inputs = (
-        by_subject(sql_result(data_dir, "last_step_snapshot"))[list(FEATURES)]
+        by_subject(sql_result(filled_dir, "last_step_snapshot"))[list(FEATURES)]
         .join(stays.drop(columns="index_stay"))
-        .join(by_subject(sql_result(data_dir, "comorbidity_flags")))
+        .join(by_subject(sql_result(filled_dir, "comorbidity_flags")))
     )
     assert inputs.shape[1] == 20
-    predictions = modelling.logistic_with_static(spark, data_dir).toArrow()
+    predictions = run_job(modelling.logistic_with_static, filled_dir).rows
     assert_scores_are_optimal(by_subject(predictions), inputs)
 
 

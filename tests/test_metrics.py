@@ -54,21 +54,17 @@ def test_exact_and_estimated_area_of_a_large_group(spark, score):
     assert rows_of(estimate) == [(1200, 58_800, pytest.approx(expected, abs=0.004))]
 
 
-@pytest.mark.parametrize("data", ["medium_dir", "messy_dir", "empty_dir"])
-def test_estimated_areas_of_the_log(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    exact = rows_of(sql_result(data_dir, "roc_auc").drop_columns("auc_max_logit"))
-    assert rows_of(roc_auc_approx(spark, data_dir)) == [
+def test_estimated_areas_of_the_log(run_job, any_dir):
+    exact = rows_of(sql_result(any_dir, "roc_auc").drop_columns("auc_max_logit"))
+    assert rows_of(run_job(roc_auc_approx, any_dir).rows) == [
         (*counts, pytest.approx(auc, abs=0.004)) for *counts, auc in exact
     ]
 
 
-@pytest.mark.parametrize("data", ["medium_dir", "messy_dir"])
-def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    series = sql_result(data_dir, "feature_series").select(["feature", "value"]).drop_null()
+def test_estimated_quantiles_are_values_of_nearly_the_right_rank(run_job, any_dir):
+    series = sql_result(any_dir, "feature_series").select(["feature", "value"]).drop_null()
     values = {name: np.sort(rows["value"]) for name, rows in series.to_pandas().groupby("feature")}
-    estimates = rows_of(feature_quantiles_approx(spark, data_dir))
+    estimates = rows_of(run_job(feature_quantiles_approx, any_dir).rows)
     assert [row[:2] for row in estimates] == [(f, p) for f in values for p in (1, 25, 50, 75, 99)]
     for feature, percent, n_values, value in estimates:
         ranks = 1 + np.flatnonzero(np.isclose(values[feature], value, rtol=1e-12, atol=0))

@@ -47,17 +47,15 @@ def textbook_score(w, seq) -> float:
     return sigmoid(second - first)
 
 
-@pytest.mark.parametrize("data", ["small_dir", "messy_dir"])
-def test_stored_network_scores(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    tensors = rows_of(pq.read_table(f"{data_dir}/model_weights.parquet"))
+def test_stored_network_scores(run_job, any_dir):
+    tensors = rows_of(pq.read_table(f"{any_dir}/model_weights.parquet"))
     weights = {name: np.reshape(values, shape) for name, shape, values in tensors}
     expected = [
         (subject, label, pytest.approx(score, abs=1e-9), score > 0.5)
-        for subject, seq, _, label in rows_of(sql_result(data_dir, "labelled_sequences"))
+        for subject, seq, _, label in rows_of(sql_result(any_dir, "labelled_sequences"))
         for score in [textbook_score(weights, seq)]
     ]
-    assert rows_of(modelling.sequence_score(spark, data_dir)) == expected
+    assert rows_of(run_job(modelling.sequence_score, any_dir).rows) == expected
 
 
 @SMALL_NETWORKS

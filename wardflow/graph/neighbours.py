@@ -71,7 +71,9 @@ def nearest_neighbours(
     Similarities are exact, but a list may miss a true neighbour. A patient is compared with
     about `effort` times k others, spread over all their codes; more effort misses fewer.
     """
-    n_patients, mean_size = sets.selectExpr("count(*)", "coalesce(avg(size(tokens)), 1)").first()
+    # The harmonic mean, so that a few huge sets do not leave the small ones short of candidates.
+    typical_size = "coalesce(1 / avg(1 / size(tokens)), 1)"
+    n_patients, mean_size = sets.selectExpr("count(*)", typical_size).first()
     lines = _cut_into_lines(_sketched_links(sets), n_patients, line_length)
     candidates = _adjacent_pairs(lines, reach=ceil(effort * k / mean_size))
 

@@ -15,6 +15,7 @@ from wardflow.operators.static import STATIC_INPUTS
 from wardflow.operators.trainer_log import with_predictions
 from wardflow.plans.study_data import open_study
 from wardflow.presets import FEATURES
+from wardflow.session import spread
 from wardflow.sources.tables import SCHEMAS, read_checked, table_path
 from wardflow.sources.tensors import load_tensors
 from wardflow.sources.workspace import materialize, output_folder
@@ -88,8 +89,9 @@ def sequence_score(spark: SparkSession, data_dir: str, model_dir: str | None = N
     """Score every cohort subject with a stored three-layer recurrent network."""
     weights = load_tensors(_stored_model(spark, data_dir, model_dir), RECURRENT.shapes)
     data = open_study(spark, data_dir)
-    sequences = data.labelled(datasets.sequences(data.grid))
-    return with_predictions(network_outputs(sequences, RECURRENT, weights)).select(*_SCORE_COLUMNS)
+    sequences = materialize(data.labelled(datasets.sequences(data.grid)), "sequences")
+    outputs = network_outputs(spread(sequences, "subject_id"), RECURRENT, weights)
+    return with_predictions(outputs).select(*_SCORE_COLUMNS)
 
 
 def _train_network(

@@ -88,6 +88,7 @@ class StudyData:
     @cached_property
     def series(self) -> DataFrame:
         """All 13 numeric series, with the coma scores of cohort stays under their subject."""
+        # The event tables are opened and planned while the cohort is being written.
         stays, readings, scores = run_together(
             self.patients.sparkSession,
             [lambda: self.cohort_stays, lambda: self._readings, lambda: self.coma_scores],

@@ -21,15 +21,17 @@ from wardflow.sources.workspace import materialize
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files below a folder, numbered from 1 within each file.
 
-    Large files are read in blocks. A first pass counts the lines of each block, which tells every
-    block at which number it starts.
+    Large files are read in blocks, and the line counts of the blocks tell each at which number it
+    starts. The lines are stored first: Spark may cut the blocks differently on a second reading
+    if the number of executors has changed.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
-        F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
+    as_read = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS serial",
+        "value AS line",
     )
+    lines = materialize(as_read, "lines")
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("path").orderBy("block"))
     blocks = (
         lines.groupBy("path", "block")
@@ -114,14 +116,10 @@ class Delivery:
 
     def summary(self) -> DataFrame:
         """Files, well-formed lines and malformed lines per table."""
-        return (
-            self._split_lines
-            .groupBy("table_name")
-            .agg(
-                F.count_distinct("path").alias("n_files"),
-                F.expr("count_if(is_record AND well_formed) AS n_rows"),
-                F.expr("count_if(is_record AND NOT well_formed) AS n_malformed"),
-            )
+        return self._split_lines.groupBy("table_name").agg(
+            F.count_distinct("path").alias("n_files"),
+            F.expr("count_if(is_record AND well_formed) AS n_rows"),
+            F.expr("count_if(is_record AND NOT well_formed) AS n_malformed"),
         )
 
     def register_views(self) -> list[str]:
