@@ -226,9 +226,8 @@ def test_planted_clusters_are_recovered(spark, max_patients_for_pairs):
     assert rows_of(found) == list(enumerate(wards))
 
 
-def test_clusters_are_denser_within_than_across(run_job, filled_dir):
-    cluster = dict(rows_of(run_job(similarity.pic_clusters, filled_dir).rows))
-    everything = all_similarities(sets_in(filled_dir))
+def assert_denser_within_than_across(found, sets):
+    cluster, everything = dict(rows_of(found)), all_similarities(sets)
     linked = {subject for pair, value in everything.items() if value for subject in pair}
     assert set(cluster) == linked
     assert set(cluster.values()) == {0, 1, 2}
@@ -238,6 +237,16 @@ def test_clusters_are_denser_within_than_across(run_job, filled_dir):
     assert np.mean(within) > np.mean(across)
 
 
+def test_clusters_are_denser_within_than_across(run_job, filled_dir):
+    found = run_job(similarity.pic_clusters, filled_dir).rows
+    assert_denser_within_than_across(found, sets_in(filled_dir))
+
+
+def test_values_do_not_oscillate_along_a_chain(spark):
+    sets = {n: {n, n + 1, *range(100 * n + 100, 101 * n + 100)} for n in range(6)}
+    assert_denser_within_than_across(clustering.cluster_patients(sets_frame(spark, sets)), sets)
+
+
 def test_no_patients_give_no_clusters(run_job, empty_dir):
     assert run_job(similarity.pic_clusters, empty_dir).rows.num_rows == 0
 

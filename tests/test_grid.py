@@ -93,6 +93,14 @@ def test_a_rerun_replaces_the_stored_grid(spark, small_dir, messy_dir, tmp_path)
     assert_same_rows(pq.read_table(tmp_path / "grid"), sql_result(messy_dir, "hourly_grid"))
 
 
+def test_training_means_are_stored(run_job, messy_dir):
+    stored = pq.read_table(run_job(grids.grid_train_means, messy_dir).output_dir / "train_means")
+    splits = sql_result(messy_dir, "ordered_split").to_pandas()
+    train = sql_result(messy_dir, "feature_series").to_pandas().merge(splits)
+    expected = train[train["split"] == "train"].groupby("feature")["value"].mean().to_dict()
+    assert dict(rows_of(stored, "feature", "mean")) == pytest.approx(expected | {"bilirubin": None})
+
+
 @pytest.mark.parametrize("data", ["messy_dir", "empty_dir"])
 def test_matrix_folders_hold_the_grid_exactly(spark, request, data, tmp_path):
     data_dir, folder = request.getfixturevalue(data), tmp_path / "two words"

@@ -1,5 +1,6 @@
 """A feed must end with the batch result, however its input is cut, ordered or restarted."""
 
+import os
 import random
 from pathlib import Path
 
@@ -44,6 +45,8 @@ def test_shuffled_pieces_with_restarts(spark, messy_dir, tmp_path, job, table, e
 
     for piece in range(3):
         pq.write_table(rows.take(order[piece::3]), inbox / f"{piece}.parquet")
+        if piece == 2:
+            os.utime(inbox / f"{piece}.parquet", (1, 1))  # a copy that kept its old date
         job(spark, str(data_dir), str(tmp_path / "feed"))
     without_news = job(spark, str(data_dir), str(tmp_path / "feed"))
     assert_same_rows(without_news, sql_result(messy_dir, expected))

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 from operator import add, or_
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,7 +37,9 @@ def code_in_ranges(code: Column, ranges: CodeRanges) -> Column:
     """Whether an ICD-9 code lies in one of the ranges, compared as five characters of text."""
     padded = F.rpad(code, _CODE_WIDTH, " ")
     tests = [padded.between(lo.ljust(_CODE_WIDTH), hi.ljust(_CODE_WIDTH)) for lo, hi in ranges]
-    return reduce(or_, tests)
+    # Nearly all codes already fail on their first characters, a test that reaches the scan.
+    beginnings = sorted({commonprefix(ends) for ends in ranges})
+    return reduce(or_, map(code.startswith, beginnings)) & reduce(or_, tests)
 
 
 def surgical_flag(service: Column) -> Column:

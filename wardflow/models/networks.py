@@ -17,7 +17,10 @@ Backward = Callable[[np.ndarray, Tensors], np.ndarray]
 Layer = tuple[np.ndarray, Backward]
 
 
-def _record(gradients: Tensors, weight: str, bias: str, inputs: np.ndarray, d_outputs: np.ndarray):
+def _record(
+    gradients: Tensors, weight: str, bias: str, inputs: np.ndarray, d_outputs: np.ndarray
+) -> None:
+    """Note the gradients of a linear map, summed over steps and subjects."""
     d_flat = d_outputs.reshape(-1, d_outputs.shape[-1])
     gradients[weight] = d_flat.T @ inputs.reshape(-1, inputs.shape[-1])
     gradients[bias] = d_flat.sum(axis=0)
@@ -113,6 +116,8 @@ class Network:
     def _forward(
         self, weights: Tensors, steps: np.ndarray, lengths: np.ndarray, keep: Callable
     ) -> np.ndarray:
+        """The logits. `keep` is handed the backward function of each layer, in order."""
+
         def through(layer: Layer) -> np.ndarray:
             keep(layer[1])
             return layer[0]

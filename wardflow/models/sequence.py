@@ -13,7 +13,7 @@ from math import ceil, isnan, prod, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,7 +54,7 @@ class _Scaling:
 
 
 def _measure_scaling(examples: DataFrame, n_features: int) -> _Scaling:
-    def per_feature(function: str):
+    def per_feature(function: str) -> Column:
         return F.expr(f"array({', '.join(f'{function}(step[{i}])' for i in range(n_features))})")
 
     steps = examples.select(F.explode("seq").alias("step"))

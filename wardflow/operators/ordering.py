@@ -12,13 +12,14 @@ from collections.abc import Mapping, Sequence
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import period_number, seconds_between
+from wardflow.session import task_count
 from wardflow.sources.workspace import materialize
 
-_RANGES_PER_PARTITION = 4
+_RANGES_PER_TASK = 8
 _LOOKBACKS_PER_CHUNK = 28
 
 
@@ -29,8 +30,7 @@ def with_value_range(rows: DataFrame, column: str) -> DataFrame:
     rows are stored first, as they are read once for the bounds and again afterwards.
     """
     stored = materialize(rows, "ranged")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = partitions * _RANGES_PER_PARTITION
+    n_ranges = task_count(stored) * _RANGES_PER_TASK
     shares = [index / n_ranges for index in range(1, n_ranges)]
     bounds = stored.approxQuantile(column, shares, 0.25 / n_ranges)
     splits = sorted({-inf, 0.0, inf, *bounds})
@@ -42,7 +42,7 @@ def _in_chunks(rows: DataFrame, group: Sequence[str], chunk: Column) -> DataFram
     return rows.withColumn("_part", F.struct(*group, chunk.alias("_chunk")))
 
 
-def _across_chunks(group: Sequence[str]):
+def _across_chunks(group: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*(f"_part.{name}" for name in group)).orderBy("_part._chunk")
 
 

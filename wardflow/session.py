@@ -23,7 +23,7 @@ DEFAULT_SETTINGS = {
 }
 
 _CONCURRENT_JOBS = 8
-_SPREAD_FACTOR = 8
+_TASKS_PER_SCAN_TASK = 8
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -45,16 +45,20 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.set(name, value)
 
 
-def spread(stored: DataFrame, key: str) -> DataFrame:
-    """Partition a stored table by a key, for work that is heavy compared with the table's bytes.
+def task_count(stored: DataFrame) -> int:
+    """How many tasks to give work on a stored table that is heavy compared with its bytes.
 
-    Spark sizes partitions by bytes and would leave cores idle. This takes one partition per
-    core, and more as the table grows.
+    Spark sizes partitions by bytes and would leave cores idle. This takes one task per core, and
+    more as the table grows.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
     n_scan_tasks = stored.rdd.getNumPartitions()
-    n_partitions = cores if n_scan_tasks <= cores else n_scan_tasks * _SPREAD_FACTOR
-    return stored.repartition(n_partitions, key)
+    return cores if n_scan_tasks <= cores else n_scan_tasks * _TASKS_PER_SCAN_TASK
+
+
+def spread(stored: DataFrame, key: str) -> DataFrame:
+    """Partition a stored table by a key into `task_count` parts."""
+    return stored.repartition(task_count(stored), key)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

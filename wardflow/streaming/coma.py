@@ -68,4 +68,4 @@ def coma_score_feed(chartevents: DataFrame, folder: str) -> Feed:
             arrived.unpersist()
 
     writer = chartevents.writeStream.foreachBatch(apply_batch)
-    return Feed(writer, folder, lambda: table.read().select(*coma.SCORE_COLUMNS))
+    return Feed(table.spark, writer, folder, lambda: table.read().select(*coma.SCORE_COLUMNS))

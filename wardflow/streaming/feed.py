@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardflow.session import temporary_settings
 from wardflow.sources.files import literal_glob
 from wardflow.sources.keyed_table import KeyedTable
 from wardflow.sources.tables import SCHEMAS
@@ -28,16 +29,22 @@ class Feed:
     """A stream that keeps a result table current.
 
     The folder holds the table and the stream's checkpoint. Started again on the same folder, a
-    feed resumes where it stopped, without losing or repeating rows.
+    feed resumes where it stopped, without losing or repeating rows. A feed with few keys can ask
+    for fewer `state_partitions` than the session's shuffle partitions.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     folder: str
     read: Callable[[], DataFrame]
+    state_partitions: int | None = None
 
     def _start(self, **trigger) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        # A stream keeps the settings that the session had at its start.
+        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with temporary_settings(self.spark, settings if self.state_partitions else {}):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Consume all that has arrived, stop, and return the result table."""
@@ -54,7 +61,9 @@ def table_folder(folder: str) -> str:
     return f"{folder}/table"
 
 
-def upserting_feed(aggregate: DataFrame, key: Sequence[str], folder: str) -> Feed:
+def upserting_feed(
+    aggregate: DataFrame, key: Sequence[str], folder: str, state_partitions: int | None = None
+) -> Feed:
     """Mirror a streaming aggregate in a `KeyedTable`; each batch writes only the changed keys.
 
     No watermark is set, because no row is too late. The state thus holds every key; give a large
@@ -62,4 +71,4 @@ def upserting_feed(aggregate: DataFrame, key: Sequence[str], folder: str) -> Fee
     """
     table = KeyedTable(aggregate.sparkSession, table_folder(folder), aggregate.schema, key)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return Feed(writer, folder, table.read)
+    return Feed(table.spark, writer, folder, table.read, state_partitions)

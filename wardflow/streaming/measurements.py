@@ -6,6 +6,7 @@ from wardflow.graph.property_graph import latest_labs
 from wardflow.operators import grid, series
 from wardflow.operators.metrics import loss_and_accuracy
 from wardflow.operators.trainer_log import EVALUATION_KEY, judged_predictions
+from wardflow.presets import LAB_ITEMS
 from wardflow.streaming.feed import Feed, table_folder, upserting_feed
 
 
@@ -18,7 +19,7 @@ def chart_extract_feed(chartevents: DataFrame, folder: str) -> Feed:
         return table.select(entries.columns)
 
     writer = entries.writeStream.format("parquet").partitionBy("feature").option("path", path)
-    return Feed(writer, folder, read)
+    return Feed(entries.sparkSession, writer, folder, read)
 
 
 def hourly_cell_feed(chartevents: DataFrame, anchors: DataFrame, folder: str) -> Feed:
@@ -31,7 +32,7 @@ def hourly_cell_feed(chartevents: DataFrame, anchors: DataFrame, folder: str) ->
 def lab_mean_feed(labevents: DataFrame, folder: str) -> Feed:
     """Keep the mean of each laboratory feature."""
     means = series.observed_means(series.to_numeric(series.lab_entries(labevents)))
-    return upserting_feed(means, ["feature"], folder)
+    return upserting_feed(means, ["feature"], folder, state_partitions=len(LAB_ITEMS))
 
 
 def latest_lab_feed(labevents: DataFrame, patients: DataFrame, folder: str) -> Feed:
