@@ -76,7 +76,10 @@ def last_rows(grid: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
 
 
 def sequences(grid: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per subject: `seq`, the grid rows in step order, and their number `length`."""
+    """One row per subject: `seq`, the grid rows in step order, and their number `length`.
+
+    A grid has the same few steps for every subject, which bounds the size of a row.
+    """
     steps = F.sort_array(F.collect_list(F.struct("step", F.array(*features).alias("values"))))
     return grid.groupBy("subject_id").agg(
         steps["values"].alias("seq"), F.count("*").cast("int").alias("length")

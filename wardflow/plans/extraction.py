@@ -45,7 +45,11 @@ def _count_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Extraction:
-    """Writes extracts of some source tables to one folder. Each step returns the rows it wrote."""
+    """Writes extracts of some source tables to one folder.
+
+    There is one step per kind of extract, and each returns the rows it wrote. The jobs below
+    run one step or all of them, and say what the extracts hold.
+    """
 
     def __init__(self, spark: SparkSession, table: Tables, folder: str, single_file: bool = False):
         self._spark = spark
