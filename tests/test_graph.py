@@ -14,6 +14,7 @@ from wardflow.graph.neighbours import nearest_neighbours
 from wardflow.graph.overlap import overlapping_pairs
 from wardflow.graph.similarity_join import similar_pairs
 from wardflow.plans import similarity
+from wardflow.session import temporary_settings
 
 NESTED = {1: "abc", 2: "ab", 3: "a"}
 
@@ -160,6 +161,16 @@ def test_neighbours_when_common_codes_must_be_split(spark, families):
     assert_good_neighbours(nearest_neighbours(sets_frame(spark, sets), line_length=100), sets)
 
 
+def test_neighbours_do_not_depend_on_the_partitioning(spark, run_job, medium_dir):
+    settings = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    first = rows_of(run_job(similarity.patient_neighbours_approx, medium_dir).rows)
+    with temporary_settings(spark, settings):
+        assert rows_of(similarity.patient_neighbours_approx(spark, medium_dir)) == first
+
+
 def groups_by_hand(subjects, edges) -> list[tuple]:
     group = {subject: {subject} for subject in subjects}
     for a, b in edges:
