@@ -2,6 +2,7 @@
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from wardflow.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may go without one."""
@@ -44,4 +47,17 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     stored = store(rows, path, partition_by)
     file_system, location = files.locate(spark, path)
     file_system.deleteOnExit(location)
+    _scratch_paths[stored] = path
     return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again.
+
+    Only the very DataFrames that `materialize` returned are affected; any other is ignored.
+    """
+    for table in tables:
+        if path := _scratch_paths.pop(table, None):
+            file_system, location = files.locate(table.sparkSession, path)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
