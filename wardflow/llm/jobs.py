@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardflow.llm.corpus import read_corpus_table, take_documents
 from wardflow.llm.encoding import load_tokenizer
 from wardflow.llm.exact_dedup import exact_duplicates
+from wardflow.llm.line_dedup import remove_repeated_lines
 from wardflow.llm.mixing import cyclic_weights, plan_mixture
 from wardflow.llm.packing import pack_documents, sequence_pieces
 from wardflow.llm.passage_dedup import remove_repeated_passages
@@ -45,6 +46,11 @@ def _mixture(docs: DataFrame) -> DataFrame:
     return plan_mixture(docs, cyclic_weights(SOURCE_WEIGHTS), MIX_EPOCHS, MAX_SOURCE_EPOCHS)
 
 
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that occurred before, exactly or nearly."""
+    return remove_repeated_lines(_documents(spark, data_dir))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality. A third are `held_out`: their labels are never read."""
     return _classified(spark, _documents(spark, data_dir), data_dir).select(
