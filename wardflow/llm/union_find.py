@@ -37,7 +37,7 @@ def _compress(parents: DataFrame, n_tasks: int) -> DataFrame:
 def component_roots(links: DataFrame) -> DataFrame:
     """Each `vertex` of a two-column table of links with `root`, the smallest of its component.
 
-    The roots themselves are not listed. Vertices may have any type that can be ordered.
+    The result is stored and omits the roots themselves. Vertices may have any ordered type.
     """
     ordered = links.toDF("a", "b").where("a != b")
     pending = scratch(
@@ -56,4 +56,6 @@ def add_links(roots: DataFrame, links: DataFrame) -> DataFrame:
     """The result of `component_roots` after further links are added."""
     between_roots = with_root(with_root(links.toDF("a", "b"), roots, "a", "a"), roots, "b", "b")
     merged = component_roots(between_roots)
-    return with_root(roots, merged, "root", "root").select("vertex", "root").unionByName(merged)
+    if merged.isEmpty():
+        return roots
+    return scratch(merged.unionByName(with_root(roots, merged, "root", "root")), "roots")
