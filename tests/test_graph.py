@@ -5,10 +5,12 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import at, frame, rows_of, sql_result, write_tables
+from tests.helpers import arrow_table, at, frame, rows_of, sql_result, write_tables
 from wardflow.graph import clustering, random_walk
+from wardflow.graph.affinities import jaccard_affinity, minhash_affinity
 from wardflow.graph.components import connected_groups
 from wardflow.graph.neighbours import nearest_neighbours
 from wardflow.graph.overlap import overlapping_pairs
@@ -155,10 +157,21 @@ def test_neighbours_are_nearly_the_best(run_job, any_dir):
     assert_good_neighbours(found, sets_in(any_dir))
 
 
-def test_neighbours_when_common_codes_must_be_split(spark, families):
+def test_neighbours_are_the_same_wherever_common_codes_are_split(spark, families):
     sets = {subject: codes | {1000, 1001} for subject, codes in families.items()}
     sets |= dict.fromkeys(range(1000, 1300), {1000, 1001})
-    assert_good_neighbours(nearest_neighbours(sets_frame(spark, sets), line_length=100), sets)
+
+    def neighbours(n_parts):
+        settings = {
+            "spark.sql.shuffle.partitions": str(n_parts),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+        with temporary_settings(spark, settings):
+            return nearest_neighbours(sets_frame(spark, sets)).toArrow()
+
+    whole = neighbours(1)
+    assert_good_neighbours(whole, sets)
+    assert rows_of(neighbours(60)) == rows_of(whole)
 
 
 def test_neighbours_do_not_depend_on_the_partitioning(spark, run_job, medium_dir):
@@ -228,12 +241,12 @@ def test_clusters_keep_twins_together(spark, tmp_path):
     assert set(cluster.values()) == {0, 1, 2}
 
 
-@pytest.mark.parametrize("max_patients_for_pairs", [0, 1000], ids=["min-hash", "pairs"])
-def test_planted_clusters_are_recovered(spark, max_patients_for_pairs):
+@pytest.mark.parametrize("affinity_of", [jaccard_affinity, minhash_affinity])
+def test_planted_clusters_are_recovered(spark, affinity_of):
     rng = random.Random(0)
     wards = [0] * 30 + [1] * 60 + [2] * 100
     sets = {n: {999, *rng.sample(range(100 * w, 100 * w + 25), 18)} for n, w in enumerate(wards)}
-    found = clustering.cluster_patients(sets_frame(spark, sets), 3, max_patients_for_pairs)
+    found = clustering.cluster_patients(sets_frame(spark, sets), affinity_of=affinity_of)
     assert rows_of(found) == list(enumerate(wards))
 
 
@@ -258,6 +271,68 @@ def test_values_do_not_oscillate_along_a_chain(spark):
     assert_denser_within_than_across(clustering.cluster_patients(sets_frame(spark, sets)), sets)
 
 
+def test_estimated_clusters_are_denser_within_than_across(spark, medium_dir):
+    found = similarity.pic_clusters_approx(spark, medium_dir)
+    assert_denser_within_than_across(found, sets_in(medium_dir))
+
+
+def small_graph(seed: int) -> list[set]:
+    rng = random.Random(seed)
+    return [set(rng.sample(range(6), rng.randint(2, 3))) for _ in range(5 + seed)]
+
+
+@pytest.mark.parametrize(
+    "codes",
+    [[{2, 5}, {1, 2, 3}, {0, 1, 2}, {1, 4}, {0, 2, 5}, {1, 3, 4}], *map(small_graph, range(3))],
+)
+def test_small_graphs_are_denser_within_than_across(spark, codes):
+    sets = dict(enumerate(codes))
+    assert_denser_within_than_across(clustering.cluster_patients(sets_frame(spark, sets)), sets)
+
+
+def test_tiles_multiply_by_the_exact_similarities_of_different_patients(spark, families):
+    rows = sets_frame(spark, families)
+    amounts = rows.selectExpr("subject_id", "array(1D, subject_id) AS amounts")
+    expected = {subject: np.zeros(2) for subject in families}
+    for (a, b), value in all_similarities(families).items():
+        expected[a] += value * np.array([1, b])
+        expected[b] += value * np.array([1, a])
+    assert rows_of(jaccard_affinity(rows)(amounts, 2)) == [
+        (subject, pytest.approx(sums.tolist())) for subject, sums in expected.items()
+    ]
+
+
+def assert_clusters_are_ranges_of_the_final_value(found, pairs):
+    subjects, totals, clusters = map(np.array, zip(*rows_of(found)))
+    assert set(subjects) == {subject for pair in pairs for subject in pair[:2]}
+    matrix = np.zeros((len(subjects),) * 2)
+    for *pair, value in pairs:
+        matrix[tuple(subjects.searchsorted(pair))] = value
+    matrix += matrix.T
+    assert totals == pytest.approx(matrix.sum(1))
+    values = np.linalg.matrix_power(matrix / totals[:, None], 10) @ totals
+    means = np.array([values[clusters == cluster].mean() for cluster in range(3)])
+    assert (np.abs(values[:, None] - means).argmin(1) == clusters).all()
+
+
+def test_similar_pairs_are_clustered_by_their_final_values(spark, medium_dir):
+    pairs = rows_of(sql_result(medium_dir, "jaccard_similar_pairs").drop_columns("n_shared"))
+    found = similarity.similarity_table_clusters(spark, medium_dir)
+    assert_clusters_are_ranges_of_the_final_value(found, pairs)
+
+
+def test_any_stored_similarity_table_can_be_clustered(spark, tmp_path):
+    def clusters(name, rows, **options):
+        pq.write_table(arrow_table("x int, y bigint, weight double", rows), tmp_path / name)
+        return similarity.similarity_table_clusters(spark, "", str(tmp_path / name), **options)
+
+    pairs = [(2, 1, 0.5), (2, 3, 0.6), (4, 5, 0.9), (7, 6, 0.91), (8, 9, 1e6)]
+    ignored = [(1, 1, 1.0), (None, 3, 1.0), (3, 4, 0.0), (10, 11, None), (1, 9, float("nan"))]
+    assert_clusters_are_ranges_of_the_final_value(clusters("some", pairs + ignored), pairs)
+    assert rows_of(clusters("one", pairs[:1], rounds=1)) == [(1, 0.5, 0), (2, 0.5, 0)]
+    assert rows_of(clusters("none", ignored, rounds=1)) == []
+
+
 def test_no_patients_give_no_clusters(run_job, empty_dir):
     assert run_job(similarity.pic_clusters, empty_dir).rows.num_rows == 0
 

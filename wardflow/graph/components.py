@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import lookup
-from wardflow.sources.workspace import materialize
+from wardflow.sources.workspace import materialize, release
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -41,6 +41,7 @@ def component_leaders(edges: DataFrame, seed: int = 0) -> DataFrame:
         return edges.toDF("vertex", "leader").limit(0)
     leaders = materialize(_leaders(edges, seed), "leaders")
     onward = component_leaders(_contract(edges, leaders), seed + 1).toDF("leader", "final")
+    release(edges)
     return leaders.join(onward, "leader", "left").selectExpr(
         "vertex", "coalesce(final, leader) AS leader"
     )

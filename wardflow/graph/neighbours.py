@@ -17,24 +17,7 @@ from wardflow.session import spread
 from wardflow.sources.workspace import materialize
 
 _SKETCH_LENGTH = 2
-
-
-def _cut_into_lines(entries: DataFrame, n_patients: int, line_length: int) -> DataFrame:
-    """Add `line`, which splits a code's holders into parts that one task can sort.
-
-    Holders with the same leading min-hash stay together, unless they alone crowd their line.
-    """
-    n_lines = ceil(n_patients / line_length)
-    if n_lines <= 1:
-        return entries.withColumn("line", F.lit(0))
-    entries = materialize(entries.withColumn("line", F.pmod(F.get("sketch", 0), n_lines)), "lines")
-    crowded = entries.groupBy("token", "line").count().where(F.col("count") > 2 * line_length)
-    part = F.pmod(F.xxhash64("subject_id", "token"), F.ceil(F.col("count") / line_length))
-    return (
-        entries.join(materialize(crowded, "crowded-lines"), ["token", "line"], "left")
-        .withColumn("line", F.col("line") + n_lines * F.coalesce(part, F.lit(0)))
-        .drop("count")
-    )
+_ORDER = ("sketch", "lot", "subject_id")
 
 
 def _sketched_links(sets: DataFrame) -> DataFrame:
@@ -48,24 +31,40 @@ def _sketched_links(sets: DataFrame) -> DataFrame:
     )
 
 
-def _adjacent_pairs(lines: DataFrame, reach: int) -> DataFrame:
-    """The patients who stand at most `reach` places apart in any line, each pair once."""
-    in_line = Window.partitionBy("token", "line").orderBy(
-        "sketch", F.hash("token", "subject_id"), "subject_id"
-    )
-    followers = F.array(*(F.lead("subject_id", gap + 1).over(in_line) for gap in range(reach)))
+def _followers(rows: DataFrame, line: list[str], reach: int) -> DataFrame:
+    """Each row with each of the next `reach` in its line, as the struct `other`."""
+    in_line = Window.partitionBy(*line).orderBy(*_ORDER)
+    other = F.struct("subject_id", "part")
+    followers = F.array(*(F.lead(other, gap + 1).over(in_line) for gap in range(reach)))
+    paired = rows.withColumn("followers", followers).withColumn("other", F.explode("followers"))
+    return paired.where("other IS NOT NULL").select("subject_id", "part", "other")
+
+
+def _adjacent_pairs(links: DataFrame, reach: int) -> DataFrame:
+    """The patients who stand at most `reach` places apart in any code's line, each pair once.
+
+    The lines are sorted by range, so a common code's line runs over many parts. Pairs across a
+    border are found in a second, short line of the rows at the ends of the parts. The result thus
+    does not depend on where the borders fall.
+    """
+    ranged = links.withColumn("lot", F.hash("token", "subject_id"))
+    ranged = ranged.repartitionByRange("token", *_ORDER).withColumn("part", F.spark_partition_id())
+    lines = materialize(ranged, "lines")
+    in_part = Window.partitionBy("token", "part").orderBy(*_ORDER)
+    is_inner = F.isnotnull(F.lag("part", reach).over(in_part) + F.lead("part", reach).over(in_part))
+    ends = lines.withColumn("is_inner", is_inner).where("NOT is_inner")
     return (
-        lines.withColumn("followers", followers)
-        .selectExpr("subject_id AS one", "explode(followers) AS other")
-        .where("other IS NOT NULL")
-        .selectExpr("least(one, other) AS subject_a", "greatest(one, other) AS subject_b")
+        _followers(lines, ["token", "part"], reach)
+        .union(_followers(ends, ["token"], reach).where("part != other.part"))
+        .selectExpr(
+            "least(subject_id, other.subject_id) AS subject_a",
+            "greatest(subject_id, other.subject_id) AS subject_b",
+        )
         .distinct()
     )
 
 
-def nearest_neighbours(
-    sets: DataFrame, k: int = 10, effort: int = 3, line_length: int = 500_000
-) -> DataFrame:
+def nearest_neighbours(sets: DataFrame, k: int = 10, effort: int = 3) -> DataFrame:
     """Up to k similar patients each: `subject_id`, `position`, `neighbour_id`, `similarity`.
 
     Similarities are exact, but a list may miss a true neighbour. A patient is compared with
@@ -73,9 +72,8 @@ def nearest_neighbours(
     """
     # The harmonic mean, so that a few huge sets do not leave the small ones short of candidates.
     typical_size = "coalesce(1 / avg(1 / size(tokens)), 1)"
-    n_patients, mean_size = sets.selectExpr("count(*)", typical_size).first()
-    lines = _cut_into_lines(_sketched_links(sets), n_patients, line_length)
-    candidates = _adjacent_pairs(lines, reach=ceil(effort * k / mean_size))
+    (mean_size,) = sets.selectExpr(typical_size).first()
+    candidates = _adjacent_pairs(_sketched_links(sets), reach=ceil(effort * k / mean_size))
 
     both_ways = "stack(2, subject_a, subject_b, subject_b, subject_a) AS (subject_id, neighbour_id)"
     best_first = Window.partitionBy("subject_id").orderBy(F.desc("similarity"), "neighbour_id")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardflow.graph.code_sets import CodeSets
 from wardflow.session import spread
-from wardflow.sources.workspace import materialize
+from wardflow.sources.workspace import materialize, release
 
 RESTART = 0.15
 MAX_BROADCAST_CODES = 1_000_000
@@ -44,6 +44,7 @@ class _Walk:
 
     def advance(self, state: DataFrame, double_steps: int) -> DataFrame:
         """Move the wave on and store the state. `earlier_wave` is the wave two steps before."""
+        consumed = state
         for _ in range(double_steps):
             state = (
                 self._with_state(state)
@@ -56,7 +57,9 @@ class _Walk:
                 )
                 .selectExpr("token", "wave", "earlier_wave", "earlier_total + wave AS total")
             )
-        return materialize(state, "walk")
+        state = materialize(state, "walk")
+        release(consumed)
+        return state
 
     def scores(self, state: DataFrame, extra_waves: float) -> DataFrame:
         """The patients' mass, with the last wave counted `extra_waves` more times."""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.graph import overlap, property_graph, random_walk, similarity_join
-from wardflow.graph.clustering import cluster_patients
+from wardflow.graph.affinities import minhash_affinity
+from wardflow.graph.clustering import cluster_pairs, cluster_patients
 from wardflow.graph.code_sets import CodeSets, build_code_sets
 from wardflow.graph.components import connected_groups
 from wardflow.graph.neighbours import nearest_neighbours
@@ -27,6 +28,11 @@ def _patient_events(table: Tables) -> DataFrame:
     return of_subjects(_events(table), table("patients"))
 
 
+def _patient_codes(table: Tables) -> DataFrame:
+    """Each known patient's distinct codes. Repeats go first, so no patient can crowd the join."""
+    return of_subjects(_events(table).distinct(), table("patients"))
+
+
 def _code_sets(table: Tables) -> CodeSets:
     return build_code_sets(_events(table), table("patients"))
 
@@ -51,7 +57,7 @@ def latest_event_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the vertices of the graph: every patient, and every code that a patient holds."""
     table = parquet_tables(spark, data_dir)
-    return property_graph.vertices(table("patients"), _patient_events(table))
+    return property_graph.vertices(table("patients"), _patient_codes(table))
 
 
 def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +82,8 @@ def jaccard_top_k(
     """Rank the k patients most similar to a source, by default the first patient with a code."""
     table = parquet_tables(spark, data_dir)
     if source_id is None:
-        source_id = _smallest_subject(_patient_events(table))
+        coded = _events(table).select("subject_id").distinct()
+        source_id = _smallest_subject(of_subjects(coded, table("patients")))
     scored = overlap.similarity_to(source_id, _events(table), table("patients"))
     return _ranking(source_id, scored, "similarity", k)
 
@@ -119,9 +126,44 @@ def similar_patient_groups(spark: SparkSession, data_dir: str, threshold: float
     return connected_groups(members, links)
 
 
-def pic_clusters(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Split the patients into k groups by power iteration clustering of their similarities."""
-    return cluster_patients(_code_sets(parquet_tables(spark, data_dir)).sets, k)
+def pic_clusters(spark: SparkSession, data_dir: str, k: int = 3, rounds: int = 3) -> DataFrame:
+    """Split the patients into k groups by power iteration clustering of their similarities.
+
+    All similarities are exact, so the time grows with the square of the distinct code sets.
+    """
+    return cluster_patients(_code_sets(parquet_tables(spark, data_dir)).sets, k, rounds)
+
+
+def pic_clusters_approx(
+    spark: SparkSession, data_dir: str, k: int = 3, rounds: int = 3
+) -> DataFrame:
+    """Cluster a large population in linear time, from min-hash estimates of the similarities.
+
+    A patient whose estimated similarity to everybody else is 0 gets no row.
+    """
+    sets = _code_sets(parquet_tables(spark, data_dir)).sets
+    return cluster_patients(sets, k, rounds, minhash_affinity)
+
+
+def similarity_table_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    pairs_dir: str | None = None,
+    k: int = 3,
+    rounds: int = 10,
+    seed: int | None = None,
+) -> DataFrame:
+    """Split the ids of a stored table of similarities into k groups by power iteration clustering.
+
+    `pairs_dir` is a Parquet table whose first two columns are ids and whose last is their
+    similarity. By default it is the result of `jaccard_similar_pairs` on `data_dir`. Ids start at
+    their total similarity, or at random with a `seed`.
+    """
+    if pairs_dir:
+        pairs = spark.read.parquet(pairs_dir)
+    else:
+        pairs = materialize(jaccard_similar_pairs(spark, data_dir), "similar-pairs")
+    return cluster_pairs(pairs.select(pairs[0], pairs[1], pairs[-1]), k, rounds, seed)
 
 
 def random_walk_top_k(
