@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import frame, rows_of
 from wardflow.session import run_together
-from wardflow.sources import workspace
+from wardflow.sources import files, workspace
 from wardflow.sources.keyed_table import KeyedTable
 from wardflow.sources.tensors import TensorError, load_tensors, save_tensors
 
@@ -39,6 +39,26 @@ def test_a_replayed_version_replaces_itself(spark, table):
     assert rows_of(table.read(before=1)) == [(1, "a")]
 
 
+def test_many_small_upserts_neither_pile_up_nor_copy_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], max_changes=4)
+    table.upsert(spark.range(20_000).selectExpr("id", "md5(string(id)) AS text"))
+    for number in range(40):
+        table.upsert(frame(spark, SCHEMA, [(number % 30, str(number))]).coalesce(1))
+        assert len(list(tmp_path.iterdir())) <= 10
+    assert [folder.name for folder in tmp_path.glob("*-snapshot")] == ["0000000000-snapshot"]
+    assert dict(rows_of(table.read().where("id < 30"))) == {n % 30: str(n) for n in range(40)}
+    assert rows_of(table.read(before=40).where("id = 9")) == [(9, "9")]
+    assert table.read().count() == 20_000
+
+
+def test_folders_of_an_earlier_run_are_reported_but_not_removed(spark, table, tmp_path):
+    table.upsert(frame(spark, SCHEMA, [(1, "a")]))
+    later_run = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], max_changes=1)
+    for number in range(6):
+        later_run.upsert(frame(spark, SCHEMA, [(number, "b")]))
+    assert str(tmp_path / "0000000000-snapshot") in later_run.superseded()
+
+
 def test_replace_forgets_earlier_rows(spark, table):
     table.upsert(frame(spark, SCHEMA, [(1, "a")]))
     table.replace(frame(spark, SCHEMA, [(2, "b")]))
@@ -73,6 +93,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    scratch = workspace.materialize(spark.range(3), "numbers")
+    result = workspace.store(spark.range(3), str(tmp_path / "result"))
+    paths = scratch.inputFiles()
+    workspace.release(scratch, result, scratch)
+    assert not any(files.exists(spark, path) for path in paths)
+    assert result.count() == 3
+
+
 def test_a_cluster_must_name_a_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

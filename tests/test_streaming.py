@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import arrow_table, assert_same_rows, at, rows_of, sql_result
+from tests.helpers import arrow_table, assert_same_rows, at, rows_of, sql_result, write_tables
 from wardflow.plans import feeds
 from wardflow.sources.keyed_table import KeyedTable
 from wardflow.streaming.feed import arrivals
@@ -91,6 +91,23 @@ def test_a_late_examination_revises_only_the_next_score(spark, tmp_path):
     assert rows_of(pq.read_table(changes), "charttime") == [(at(2),), (at(5),)]
 
 
+def test_the_cell_feed_keeps_its_first_cohort_and_its_state_on_disk(spark, tmp_path):
+    people = {"patients": [(1, "F", at(-500_000), None, 0)]}
+    data_dir = tmp_path / "data"
+    inbox = new_inbox(data_dir, "chartevents")
+    for run, entry in enumerate([at(0), at(10)]):
+        tables = write_tables(tmp_path / str(run), icustays=[(1, 1, None, entry, at(99))], **people)
+        for name in ("patients.parquet", "icustays.parquet"):
+            (data_dir / name).write_bytes(Path(tables, name).read_bytes())
+        row = {"row_id": run, "subject_id": 1, "itemid": 211, "charttime": at(20), "value": "80"}
+        pq.write_table(arrow_table("chartevents", [row]), inbox / f"{run}.parquet")
+        cells = feeds.stream_hourly_cells(spark, str(data_dir), str(tmp_path / "feed"))
+
+    assert rows_of(cells, "step", "n_observations") == [(19, 2)]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "feed/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_running_feed_can_be_read(spark, tmp_path):
     inbox = new_inbox(tmp_path, "labevents")
     feed = lab_mean_feed(arrivals(spark, str(tmp_path), "labevents"), str(tmp_path / "feed"))

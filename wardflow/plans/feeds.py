@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.plans.study_data import open_study
 from wardflow.sources.tables import read_table
-from wardflow.sources.workspace import output_folder
+from wardflow.sources.workspace import output_folder, store_once
 from wardflow.streaming import measurements
 from wardflow.streaming.coma import coma_score_feed
 from wardflow.streaming.feed import arrivals
@@ -34,10 +34,13 @@ def stream_gcs_series(
 def stream_hourly_cells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the last bedside value per cohort subject, feature and step current."""
+    """Keep the last bedside value per cohort subject, feature and step current.
+
+    The cohort is stored as `anchors` at the first start, and stays fixed for the life of the feed.
+    """
     folder = output_folder(spark, output_dir, "cell-feed")
     chartevents = arrivals(spark, data_dir, "chartevents")
-    anchors = open_study(spark, data_dir).anchors
+    anchors = store_once(spark, lambda: open_study(spark, data_dir).anchors, f"{folder}/anchors")
     return measurements.hourly_cell_feed(chartevents, anchors, folder).catch_up()
 
 

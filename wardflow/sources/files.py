@@ -36,6 +36,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below a path."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     file_system, location = locate(spark, path)

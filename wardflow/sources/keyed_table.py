@@ -1,7 +1,8 @@
 """Upserts on plain Parquet folders."""
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
@@ -11,23 +12,42 @@ from pyspark.sql.types import StructType
 
 from wardflow.sources import files
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+_FOLDER_NAME = re.compile(r"(\d+)-(?:snapshot|(changes)(?:-since-(\d+))?)")
 
 
 class _Version(NamedTuple):
+    """A folder with the outcome of the writes `first` to `number`. From 0 it is a snapshot."""
+
     number: int
-    kind: str
+    first: int
+
+    @property
+    def name(self) -> str:
+        since = f"-since-{self.first}" if self.first < self.number else ""
+        return f"{self.number:010d}-" + (f"changes{since}" if self.first else "snapshot")
+
+
+def _chain(versions: Sequence[_Version], before: int | None) -> list[_Version]:
+    """The folders that make up the table before a version: a snapshot, then the later changes."""
+    chain = []
+    for version in reversed(versions):
+        if before is None or version.number < before:
+            chain.insert(0, version)
+            before = version.first
+    return chain
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as numbered folders: snapshots and later changes.
+    """A table with one row per key, stored as numbered folders: a snapshot and later changes.
 
     An upsert writes only the changed rows. A folder counts once Spark has marked it `_SUCCESS`,
-    so a stopped write is invisible and can simply be repeated. After `max_changes` upserts the
-    next one writes a snapshot, which keeps reads short. Folders before the newest snapshot are
-    then no longer needed; removing them is left to the storage's retention rules.
+    so a stopped write is invisible and can simply be repeated. Beyond `max_changes` folders of
+    changes, the newest ones are merged. A large folder is rewritten only once the changes after it
+    have grown to half its size, so small upserts never copy the table.
+
+    Folders that this object has upserted are removed `max_changes` versions after they were
+    superseded, which leaves readers time to finish. It removes nothing else; see `superseded`.
     """
 
     spark: SparkSession
@@ -36,6 +56,7 @@ class KeyedTable:
     key: Sequence[str]
     sort_by: str | None = None
     max_changes: int = 16
+    _upserted: set[_Version] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether any version has been completed."""
@@ -47,17 +68,19 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written."""
-        live = self._live_versions(before)
+        live = _chain(self._versions(), before)
         if not live:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        snapshot, *changes = live
-        if not changes:
-            return self._scan(snapshot)
-        return self._overlay(self._scan(snapshot), self._newest_rows(changes))
+        return self._combined(live)
+
+    def superseded(self) -> list[str]:
+        """The folders that the current rows do not need, such as those left by earlier runs."""
+        versions = self._versions()
+        return sorted(map(self._folder, set(versions).difference(_chain(versions, None))))
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
-        self._write(rows, _Version(self.next_version(), _SNAPSHOT))
+        self._write(rows, _Version(self.next_version(), 0))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, which must be unique in the key.
@@ -65,25 +88,40 @@ class KeyedTable:
         A stream passes its batch id as the version, so a replayed batch overwrites itself.
         """
         number = self.next_version() if version is None else version
-        n_live = len(self._live_versions(number))
-        if n_live > self.max_changes:
-            self._write(self._overlay(self.read(number), rows), _Version(number, _SNAPSHOT))
-        else:
-            self._write(rows, _Version(number, _CHANGES if n_live else _SNAPSHOT))
+        live = _chain(self._versions(), number)
+        written = _Version(number, number if live else 0)
+        if len(live) > self.max_changes:
+            merged = self._worth_merging(live)
+            rows = self._overlay(self._combined(merged), rows)
+            written = _Version(number, merged[0].first)
+        self._write(rows, written)
+        self._upserted.add(written)
+        self._expire(number - self.max_changes)
 
     def _folder(self, version: _Version) -> str:
-        return f"{self.path}/{version.number:010d}-{version.kind}"
+        return f"{self.path}/{version.name}"
 
     def _versions(self) -> list[_Version]:
         markers = files.matching(self.spark, self.path, "[0-9]*-*/_SUCCESS")
-        names = (marker.split("/")[-2].split("-") for marker in markers)
-        return sorted(_Version(int(number), kind) for number, kind in names)
+        names = (_FOLDER_NAME.fullmatch(marker.split("/")[-2]).groups() for marker in markers)
+        return sorted(
+            _Version(int(number), int(since or number) if changes else 0)
+            for number, changes, since in names
+        )
+
+    def _worth_merging(self, live: Sequence[_Version]) -> Sequence[_Version]:
+        """The newest folders, from the first that is at most twice as large as all after it."""
+        sizes = [files.size(self.spark, self._folder(version)) for version in live]
+        outgrown = (i for i, size in enumerate(sizes) if size <= 2 * sum(sizes[i + 1 :]))
+        return live[next(outgrown, -1) :]
 
-    def _live_versions(self, before: int | None) -> list[_Version]:
-        """The newest snapshot and the changes after it."""
-        versions = [v for v in self._versions() if before is None or v.number < before]
-        start = max((i for i, v in enumerate(versions) if v.kind == _SNAPSHOT), default=0)
-        return versions[start:]
+    def _expire(self, before: int) -> None:
+        """Remove the folders upserted here that were superseded before the given version."""
+        needed = _chain(self._versions(), before)
+        for version in [v for v in self._upserted if v.number < before and v not in needed]:
+            file_system, location = files.locate(self.spark, self._folder(version))
+            file_system.delete(location, True)
+            self._upserted.remove(version)
 
     def _scan(self, version: _Version) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._folder(version))
@@ -94,6 +132,12 @@ class KeyedTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(version), mode="overwrite")
 
+    def _combined(self, versions: Sequence[_Version]) -> DataFrame:
+        oldest, *changes = versions
+        if not changes:
+            return self._scan(oldest)
+        return self._overlay(self._scan(oldest), self._newest_rows(changes))
+
     def _newest_rows(self, changes: Sequence[_Version]) -> DataFrame:
         if len(changes) == 1:
             return self._scan(changes[0])

@@ -1,6 +1,7 @@
 """Stored results and scratch tables, on storage that outlives any executor."""
 
 import tempfile
+from collections.abc import Callable
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -36,6 +37,14 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_once(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
+    """The table at a path, built and stored only if no earlier run has completed it."""
+    if not files.exists(spark, f"{path}/_SUCCESS"):
+        writer = build().write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(path, mode="overwrite")
+    return spark.read.parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table that is removed when the application ends.
 

@@ -11,6 +11,13 @@ from wardflow.sources.files import literal_glob
 from wardflow.sources.keyed_table import KeyedTable
 from wardflow.sources.tables import SCHEMAS
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# State holds every key ever seen, so it belongs on disk and not on the executors' heap.
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arrivals(
     spark: SparkSession, data_dir: str, table: str, max_batch_bytes: int = 64 * 2**30
@@ -30,7 +37,8 @@ class Feed:
 
     The folder holds the table and the stream's checkpoint. Started again on the same folder, a
     feed resumes where it stopped, without losing or repeating rows. A feed with few keys can ask
-    for fewer `state_partitions` than the session's shuffle partitions.
+    for fewer `state_partitions` than the session's shuffle partitions. State is kept in RocksDB,
+    unless the session names a state store of its own.
     """
 
     spark: SparkSession
@@ -42,8 +50,10 @@ class Feed:
     def _start(self, **trigger) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         # A stream keeps the settings that the session had at its start.
-        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
-        with temporary_settings(self.spark, settings if self.state_partitions else {}):
+        settings = {} if self.spark.conf.get(_STATE_STORE, None) else dict(_STATE_ON_DISK)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with temporary_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -66,8 +76,7 @@ def upserting_feed(
 ) -> Feed:
     """Mirror a streaming aggregate in a `KeyedTable`; each batch writes only the changed keys.
 
-    No watermark is set, because no row is too late. The state thus holds every key; give a large
-    feed the RocksDB state store.
+    No watermark is set, because no row is too late. The state thus holds every key.
     """
     table = KeyedTable(aggregate.sparkSession, table_folder(folder), aggregate.schema, key)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
