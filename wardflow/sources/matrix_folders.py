@@ -6,22 +6,21 @@ Parquet is the better home for a grid: this layout costs a file per subject.
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from pathlib import PurePosixPath
-from urllib.parse import urlparse
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.presets import FEATURES
-from wardflow.session import temporary_settings
 from wardflow.sources import files
+from wardflow.sources.workspace import materialize
 
 MATRIX_FILE = "time_series_feature.csv"
 _LINE_END = "\r\n"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FOLDERS_PER_TASK = 10_000
+_FILES_PER_BATCH = 256
 
 
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,26 +56,49 @@ def write_matrix_folders(grid: DataFrame, folder: str, features: Sequence[str] =
     written.write.format("noop").mode("append").save()
 
 
+def _list_folders(folder_uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(folder_uri)
+    entries = file_system.get_file_info(FileSelector(root))
+    names = [entry.base_name for entry in entries if entry.type == FileType.Directory]
+    yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+
+def _read_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(folder_uri)
+
+    def read(name: str) -> bytes | None:
+        try:
+            with file_system.open_input_stream(f"{root}/{name}/{MATRIX_FILE}") as stream:
+                return stream.read()
+        except FileNotFoundError:
+            return None
+
+    for batch in batches:
+        for start in range(0, batch.num_rows, _FILES_PER_BATCH):
+            part = batch.slice(start, _FILES_PER_BATCH)
+            texts = pa.array(map(read, part["name"].to_pylist()), pa.string())
+            yield part.append_column("value", texts)
+
+
 def read_matrix_folders(
     spark: SparkSession, folder: str, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Load the layout as a grid. Folders whose name is not an integer are skipped."""
-    # Left alone, Spark would start a task for every single folder to list it.
-    cores = str(spark.sparkContext.defaultParallelism)
-    with temporary_settings(spark, {_LISTING_TASKS: cores}):
-        matrices = spark.read.text(
-            folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=MATRIX_FILE
-        )
-    depth = len(PurePosixPath(urlparse(files.qualified(spark, folder)).path).parts) - 1
-    folder_name = F.regexp_extract(
-        F.parse_url("_metadata.file_path", F.lit("PATH")),
-        rf"\A(?:/[^/]+){{{depth}}}/([-+]?[0-9]+)/[^/]+\z",
-        1,
+    """Load the layout as a grid. Folders whose name is not an integer are skipped.
+
+    One task lists the names in the top folder, which no file system does in parts. The files are
+    then opened and read by many tasks, so Spark keeps no central index of them.
+    """
+    uri = files.qualified(spark, folder)
+    listed = spark.range(0, 1, 1, 1).mapInArrow(partial(_list_folders, uri), "name string")
+    names = materialize(listed.where(F.col("name").rlike(r"\A[-+]?[0-9]+\z")), "matrix-names")
+    n_tasks = max(spark.sparkContext.defaultParallelism, names.count() // _FOLDERS_PER_TASK)
+    matrices = names.repartition(n_tasks, "name").mapInArrow(
+        partial(_read_files, uri), "name string, value string"
     )
     lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
     numbers = (f"CAST(nullif(fields[{i}], '') AS double) AS {f}" for i, f in enumerate(features))
     return (
-        matrices.withColumn("subject_id", folder_name.try_cast("long"))
+        matrices.withColumn("subject_id", F.col("name").try_cast("long"))
         .where("subject_id IS NOT NULL AND value != ''")
         .select("subject_id", F.posexplode(lines).alias("step", "line"))
         .withColumn("fields", F.split("line", ","))
