@@ -59,8 +59,8 @@ def write_tables(folder: Path, **rows: Iterable[Mapping | tuple]) -> str:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """What a DuckDB statement gives on a data folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(statement))
 
 

@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from wardflow import cli
+from wardflow.operators.cohort import CohortRules
+from wardflow.settings import StudySettings
 
 
 def test_options_follow_the_job_signature():
@@ -15,6 +17,15 @@ def test_options_follow_the_job_signature():
         parser.parse_args(["grid_export", "in"])
 
 
+def test_settings_and_table_names_are_given_as_json():
+    settings = '{"rules": {"min_age": 18}, "pad_codes": false}'
+    options = cli.build_parser().parse_args(
+        ["extract_all_from_csv", "in", "--settings", settings, "--table-names", '{"a": "b"}']
+    )
+    assert options.settings == StudySettings(CohortRules(min_age=18), pad_codes=False)
+    assert options.table_names == {"a": "b"}
+
+
 def test_help_lists_every_job():
     text = cli.build_parser().format_help()
     assert all(name in text for name in cli.jobs())

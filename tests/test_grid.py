@@ -145,5 +145,4 @@ def test_refresh_rewrites_only_touched_subjects_and_can_be_repeated(spark, tmp_p
     assert set(pq.read_table(changes)["subject_id"].to_pylist()) == {1, 2}
 
     again = grids.grid_upkeep(spark, current, str(store), late_path)
-    assert again.where("revised").isEmpty()
-    assert_same_rows(again.drop("revised"), refreshed.drop("revised"))
+    assert_same_rows(again, refreshed)

@@ -118,6 +118,33 @@ def test_a_nan_loss_stops_the_training(spark):
         sequence.train(SMALL_FEED_FORWARD, examples)
 
 
+@pytest.mark.parametrize("huge", [1e40, 1e200])
+def test_one_huge_value_does_not_stop_the_training(spark, huge):
+    rows = [(n, [[float(n), huge if n == 3 else 1.0]], n % 2) for n in range(20)]
+    examples = frame(spark, EXAMPLES.replace("float", "double"), rows)
+    (weights,) = sequence.train(SMALL_FEED_FORWARD, examples, sequence.Schedule(epochs=1))
+    outputs = sequence.network_outputs(examples, SMALL_FEED_FORWARD, weights)
+    assert np.isfinite(rows_of(outputs, "logits")).all()
+
+
+def test_short_rounds_visit_every_example_once_and_still_learn(drifting):
+    schedule = sequence.Schedule(epochs=2, shards=2, batches_per_task=4)
+    dealt, n_parts = sequence.deal_examples(drifting, 900, schedule)
+    tasks = dealt.selectExpr("part", "spark_partition_id() AS shard").groupBy("part", "shard")
+    places = rows_of(tasks.count())
+    assert [place[:2] for place in places] == list(product(range(n_parts), range(2)))
+    assert sum(n for *_, n in places) == 900 and max(n for *_, n in places) < 5 * 32
+
+    weights = sequence.train(SMALL_FEED_FORWARD, drifting, schedule)[-1]
+    outputs = sequence.network_outputs(drifting, SMALL_FEED_FORWARD, weights)
+    assert outputs.where("int(logits[1] > logits[0]) = label").count() > 0.9 * 900
+
+
+def test_the_recurrent_network_separates_held_out_subjects(spark, data_root):
+    predictions = modelling.gru_training(spark, str(data_root / "sf0.1"))
+    assert area(*zip(*rows_of(predictions.where("split = 'test'"), "label", "score"))) > 0.72
+
+
 def test_job_keeps_the_best_epoch_and_rivals_the_logistic_model(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.1")
     predictions = modelling.sequence_model_job(spark, data_dir, str(tmp_path / "network"))

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import at, frame
 from wardflow.cli import jobs
-from wardflow.operators import coma, grid
+from wardflow.operators import coma, grid, series
 from wardflow.operators.joins import lookup
 from wardflow.plans.study_data import open_study
 from wardflow.session import temporary_settings
@@ -63,6 +64,23 @@ def test_the_grid_reads_the_coma_items_once(spark, small_dir, plan_of):
     assert len(re.findall(r"FileScan parquet \[[^\]]*valuenum", final_plan)) == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["hourly_grid", "grid_train_means", "events_by_subject", "extract_all", "study_dataset"]
+)
+def test_each_event_table_is_scanned_once(spark, small_dir, monkeypatch, capsys, name):
+    def explained(write):
+        return lambda self, *args, **kwargs: self._df.explain() or write(self, *args, **kwargs)
+
+    for file_format in ("parquet", "csv"):
+        monkeypatch.setattr(
+            DataFrameWriter, file_format, explained(getattr(DataFrameWriter, file_format))
+        )
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        jobs()[name](spark, small_dir).explain()
+    scanned = re.findall(r"/(\w+events)\.parquet\]", capsys.readouterr().out)
+    assert sorted(scanned) == ["chartevents", "labevents", "outputevents"]
+
+
 def test_one_stay_is_numbered_by_many_tasks(spark, one_long_stay):
     with temporary_settings(spark, NO_SHORTCUTS):
         assert largest_share(coma.numbered(one_long_stay).where("rn > 0")) < 0.25
@@ -74,14 +92,23 @@ def test_one_subject_is_joined_to_its_window_by_many_tasks(spark, one_long_stay)
         assert largest_share(grid.near_anchor(one_long_stay, anchors, 0, 10**8)) < 0.25
 
 
-def test_a_lookup_lets_spark_split_a_hot_key(spark, plan_of):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 9 > 0, 0, id) AS key", "id")
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows, _: lookup(rows, rows.groupBy("subject_id").count(), "subject_id"),
+        series.of_subjects,
+    ],
+    ids=["lookup", "of_subjects"],
+)
+def test_spark_can_split_the_hot_key_of_a_join(spark, plan_of, join):
+    hot_key = "if(id % 9 > 0, 0, id) AS subject_id"
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(hot_key, "id")
     settings = NO_SHORTCUTS | {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with temporary_settings(spark, settings):
-        joined = lookup(rows, rows.groupBy("key").count(), "key")
+        joined = join(rows, spark.range(60_000).toDF("subject_id"))
         assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)

@@ -5,7 +5,9 @@ A job's options are the keyword parameters of its function, so the two cannot dr
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -24,6 +26,7 @@ from wardflow.plans import (
     study,
 )
 from wardflow.session import build_session
+from wardflow.settings import StudySettings
 
 _JOB_MODULES = (
     extraction,
@@ -38,13 +41,14 @@ _JOB_MODULES = (
     similarity,
     feeds,
 )
+_JSON_OPTIONS = {StudySettings: StudySettings.from_json, Mapping[str, str]: json.loads}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the public functions in `wardflow.plans` of a session and a data folder."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """All jobs by name: the modules' public functions of a session and a data folder."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -56,6 +60,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     value_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    value_type = _JSON_OPTIONS.get(value_type, value_type)
     if value_type is bool:
         parser.add_argument(flag, action="store_true")
     elif parameter.default is parameter.empty:
@@ -64,11 +69,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=value_type, default=parameter.default)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="wardflow", description="Run one of the study's jobs.")
+    parser = argparse.ArgumentParser(prog="wardflow", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in jobs().items():
+    for name, function in jobs(modules).items():
         text = inspect.getdoc(function)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="folder of the input tables")
@@ -78,10 +83,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
     """Run a job and print the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save = jobs()[options.pop("job")], options.pop("save")
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, save = jobs(modules)[options.pop("job")], options.pop("save")
     spark = build_session()
     result = job(spark, **options)
     if save:

@@ -33,9 +33,12 @@ def to_fahrenheit(temperature: Column) -> Column:
     return F.when(is_celsius(temperature), temperature * 1.8 + 32).otherwise(temperature)
 
 
-def code_in_ranges(code: Column, ranges: CodeRanges) -> Column:
-    """Whether an ICD-9 code lies in one of the ranges, compared as five characters of text."""
-    padded = F.rpad(code, _CODE_WIDTH, " ")
+def code_in_ranges(code: Column, ranges: CodeRanges, pad: bool = True) -> Column:
+    """Whether an ICD-9 code lies in one of the ranges, compared as five characters of text.
+
+    Without `pad`, only the ends of the ranges are brought to five characters.
+    """
+    padded = F.rpad(code, _CODE_WIDTH, " ") if pad else code
     tests = [padded.between(lo.ljust(_CODE_WIDTH), hi.ljust(_CODE_WIDTH)) for lo, hi in ranges]
     # Nearly all codes already fail on their first characters, a test that reaches the scan.
     beginnings = sorted({commonprefix(ends) for ends in ranges})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardflow.models import sequence
 from wardflow.models.logistic import LogisticModel, fit_logistic
 from wardflow.models.networks import Network
+from wardflow.models.sequence import Schedule
 from wardflow.operators import datasets, metrics, roc
 from wardflow.operators.joins import one_row_each
 from wardflow.operators.trainer_log import with_decision, with_predictions
@@ -63,7 +64,7 @@ def logistic_experiment(snapshot: DataFrame, features: Sequence[str], folder: st
     scored = apply_logistic(examples, model).select(*SUBJECT_COLUMNS, "score", "prediction")
     predictions = store(scored, f"{folder}/predictions")
 
-    counts = metrics.confusion_counts(_scored_test_rows(predictions), [])
+    counts = materialize(metrics.confusion_counts(_scored_test_rows(predictions), []), "confusion")
     _write_reports(
         folder,
         class_balance=datasets.class_balance(predictions),
@@ -78,9 +79,11 @@ def _learning_curve(examples: DataFrame, network: Network, epochs: list[Tensors]
     return metrics.loss_and_accuracy(with_predictions(outputs), ["epoch", "split"])
 
 
-def _predict_with_best_epoch(examples: DataFrame, network: Network, folder: str) -> DataFrame:
+def _predict_with_best_epoch(
+    examples: DataFrame, network: Network, folder: str, schedule: Schedule
+) -> DataFrame:
     spark = examples.sparkSession
-    epochs = sequence.train(network, examples.where("split = 'train'"))
+    epochs = sequence.train(network, examples.where("split = 'train'"), schedule)
     curve = store(_learning_curve(examples, network, epochs), f"{folder}/learning_curve")
     if not epochs:
         save_tensors(spark, {}, f"{folder}/model")
@@ -94,7 +97,11 @@ def _predict_with_best_epoch(examples: DataFrame, network: Network, folder: str)
 
 
 def sequence_experiment(
-    grid: DataFrame, patients: DataFrame, network: Network, folder: str
+    grid: DataFrame,
+    patients: DataFrame,
+    network: Network,
+    folder: str,
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Train on the first 60 percent of a grid's subjects, and return the predictions for all.
 
@@ -105,7 +112,7 @@ def sequence_experiment(
     sequences = materialize(labelled, "sequences")
     splits = materialize(datasets.ordered_split(sequences).drop("position"), "splits")
     examples = spread(sequences, "subject_id").join(splits, "subject_id")
-    scored = _predict_with_best_epoch(examples, network, folder)
+    scored = _predict_with_best_epoch(examples, network, folder, schedule)
     columns = (*SUBJECT_COLUMNS, "best_epoch", "score", "prediction")
     predictions = store(scored.select(*columns), f"{folder}/predictions")
 

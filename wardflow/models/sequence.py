@@ -1,15 +1,15 @@
 """Training and applying a sequence network across the cluster.
 
-Training is local SGD with model averaging (Zinkevich et al., 2010). Spark deals the sequences
-into shards and shuffles each shard anew for every epoch. A task takes Adam steps over the
-batches of its shard, starting from the shared weights, and a Spark aggregation averages the
-results. Only that average, of fixed size, leaves the executors.
+Training is local SGD with periodic model averaging (Zinkevich et al., 2010; Stich, 2019). Spark
+deals the sequences into shards, and each shard into parts that it shuffles anew for every epoch.
+A task takes Adam steps over the batches of one part, starting from the shared weights, and a Spark
+aggregation averages the results. Only that average, of fixed size, leaves the executors.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from math import ceil, isnan, prod, sqrt
+from math import ceil, isnan, prod
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,11 @@ from wardflow.operators.datasets import BATCH_SIZE, trainable_size
 from wardflow.sources.tensors import Tensors
 
 _SCORING_BATCH = 32  # larger batches fall out of the processor cache and are slower
+_MIN_BATCHES_PER_SHARD = 4
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-8
+# A part without examples leaves the weights as they are.
+_WEIGHTED_MEAN = "coalesce(try_divide(sum(double(weight) * n), sum(n)), max(weight))"
 
 
 class DivergenceError(ArithmeticError):
@@ -32,11 +35,20 @@ class DivergenceError(ArithmeticError):
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long to train, in which batches, and the seed of the weights and the shuffling."""
+    """How long to train, in which batches, and the seed of the weights and the shuffling.
+
+    Attributes:
+        shards: how many tasks train side by side. Fewer are used only if there are too few
+            examples to give each of them some batches.
+        batches_per_task: about the most that a task trains on before the weights are averaged. An
+            epoch has as many such rounds as it takes to visit every example once.
+    """
 
     epochs: int = 10
     batch_size: int = BATCH_SIZE
     seed: int = 1
+    shards: int = 8
+    batches_per_task: int = 256
 
 
 @dataclass(frozen=True)
@@ -59,8 +71,12 @@ def _measure_scaling(examples: DataFrame, n_features: int) -> _Scaling:
 
     steps = examples.select(F.explode("seq").alias("step"))
     moments = steps.agg(per_feature("avg"), per_feature("stddev_pop")).first()
-    mean, spread = np.array(moments, np.float32)
-    return _Scaling(mean, np.where(spread > 0, spread, 1))
+    # The last digits depend on the order of summation, so they are rounded away.
+    digits, exponents = np.frexp(np.array(moments))
+    mean, spread = np.ldexp(digits.astype(np.float32).astype(np.float64), exponents)
+    # The squares of huge values overflow; their mean then serves as the unit.
+    usable = np.isfinite(spread) & (spread > 0)
+    return _Scaling(mean, np.where(usable, spread, np.maximum(np.abs(mean), 1)))
 
 
 def _flatten(network: Network, tensors: Tensors) -> np.ndarray:
@@ -102,9 +118,9 @@ def _train_shard(
     decays = np.array(_ADAM_DECAYS, vector.dtype)[:, None]
     for n_steps, batch in enumerate(_slices(shard, batch_size), 1):
         steps, lengths = _padded(batch["seq"])
-        loss, gradients = network.loss_and_gradients(
-            weights, (steps - scaling.mean) / scaling.spread, lengths, batch["label"].to_numpy()
-        )
+        scaled = ((steps - scaling.mean) / scaling.spread).astype(vector.dtype)
+        labels = batch["label"].to_numpy()
+        loss, gradients = network.loss_and_gradients(weights, scaled, lengths, labels)
         if isnan(loss):
             vector[:], n_examples = np.nan, batch.num_rows
             break
@@ -118,37 +134,52 @@ def _train_shard(
     )
 
 
+def deal_examples(
+    examples: DataFrame, n_examples: int, schedule: Schedule
+) -> tuple[DataFrame, int]:
+    """The examples with a partition per shard and the `part` of the epoch that each belongs to.
+
+    Also gives the number of parts.
+    """
+    n_batches = ceil(n_examples / schedule.batch_size)
+    n_shards = min(schedule.shards, ceil(n_batches / _MIN_BATCHES_PER_SHARD))
+    n_parts = ceil(n_batches / (n_shards * schedule.batches_per_task))
+    part = F.pmod(F.xxhash64(F.lit(schedule.seed), "subject_id"), n_parts).alias("part")
+    dealt = examples.select("subject_id", "seq", "label", part).repartition(n_shards, "subject_id")
+    # Sorted like this, a cached shard lets each round skip the blocks of the other parts.
+    return dealt.sortWithinPartitions("part"), n_parts
+
+
 def train(network: Network, examples: DataFrame, schedule: Schedule = Schedule()) -> list[Tensors]:
     """The weights after each epoch, for unscaled input; none if the examples lack either class.
 
-    `examples` has `subject_id`, `label` and a `seq` without nulls. The number of shards is the
-    square root of the number of batches. More data thus brings both more tasks and more steps
-    per task, and the result does not depend on the size of the cluster.
+    `examples` has `subject_id`, `label` and a `seq` without nulls. Values are scaled in double
+    precision, so any finite number trains. The result depends on the schedule, but not on the
+    cluster or the partitioning of the input.
     """
     n_examples = trainable_size(examples)
     if not n_examples:
         return []
-    n_shards = ceil(sqrt(n_examples / schedule.batch_size))
-    shards = examples.select("subject_id", "seq", "label").repartition(n_shards, "subject_id")
+    shards, n_parts = deal_examples(examples, n_examples, schedule)
     shards.persist()
     try:
         scaling = _measure_scaling(shards, network.n_features)
         vector = _flatten(network, network.initial_weights(schedule.seed))
-        history = []
+        random, history = np.random.default_rng(schedule.seed), []
         for epoch in range(schedule.epochs):
             shuffle_key = F.expr(f"xxhash64({schedule.seed:d}, {epoch}, subject_id)")
-            averaged = (
-                shards.sortWithinPartitions(shuffle_key)
-                .mapInArrow(
-                    partial(_train_shard, network, scaling, vector, schedule.batch_size),
-                    "place bigint, weight float, n bigint",
+            for part in random.permutation(n_parts):
+                step = partial(_train_shard, network, scaling, vector, schedule.batch_size)
+                averaged = (
+                    shards.where(f"part = {part}")
+                    .sortWithinPartitions(shuffle_key)
+                    .mapInArrow(step, "place bigint, weight float, n bigint")
+                    .groupBy("place")
+                    .agg(F.expr(f"float({_WEIGHTED_MEAN}) AS weight"))
                 )
-                .groupBy("place")
-                .agg(F.expr("float(sum(double(weight) * n) / sum(n)) AS weight"))
-            )
-            vector = averaged.toArrow().sort_by("place")["weight"].to_numpy()
-            if np.isnan(vector).any():
-                raise DivergenceError(f"The training loss became NaN in epoch {epoch}")
+                vector = averaged.toArrow().sort_by("place")["weight"].to_numpy()
+                if np.isnan(vector).any():
+                    raise DivergenceError(f"The training loss became NaN in epoch {epoch}")
             history.append(scaling.folded_into(_unflatten(network, vector)))
         return history
     finally:

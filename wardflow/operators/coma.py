@@ -3,20 +3,46 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.clinical import coma_score, is_tube_entry
 from wardflow.functions.numbers import flag, is_finite
 from wardflow.functions.times import HOUR, WEEK, period_number, start_of_hour
 from wardflow.operators.ordering import with_previous_within, with_rank
-from wardflow.operators.series import tag_items
-from wardflow.presets import COMA_ITEMS
+from wardflow.operators.series import ENTRY_AS_SERIES, tag_items, with_numbers
+from wardflow.presets import COMA_ITEMS, ItemMap
 
 LOOKBACK = 6 * HOUR
 EXAMINATION_KEY = ("icustay_id", "charttime")
 COMPONENTS = tuple(COMA_ITEMS)
 SCORE_COLUMNS = (*EXAMINATION_KEY, "gcs", "gcs_motor", "gcs_verbal", "gcs_eyes", "endotrach_flag")
+_VALID = "error IS DISTINCT FROM 1"
+
+
+def with_chart_items(chartevents: DataFrame, items: ItemMap) -> DataFrame:
+    """The chart rows of some features and of the coma scale, whose `feature` is 'gcs'.
+
+    Stored, they can stand in for the chart, which then need not be scanned twice.
+    """
+    components = [code for codes in COMA_ITEMS.values() for code in codes]
+    return tag_items(chartevents, {**items, "gcs": components}).drop("storetime", "valueuom")
+
+
+def _is_tube() -> Column:
+    return is_tube_entry(F.col("itemid"), F.col("value"))
+
+
+def _points() -> Column:
+    charted = F.col("valuenum")
+    return F.when(_is_tube(), 0.0).when(is_finite(charted), charted)
+
+
+def _best_points(entries: DataFrame, points: Column, is_tube: Column) -> DataFrame:
+    return entries.groupBy(*EXAMINATION_KEY).agg(
+        *(F.max(F.when(F.col("feature") == part, points)).alias(part) for part in COMPONENTS),
+        F.max(flag(is_tube)).alias("endotrach_flag"),
+    )
 
 
 def examinations(chartevents: DataFrame) -> DataFrame:
@@ -24,17 +50,38 @@ def examinations(chartevents: DataFrame) -> DataFrame:
 
     Withdrawn entries are left out. A breathing tube counts as verbal 0 and sets `endotrach_flag`.
     """
-    tube = is_tube_entry(F.col("itemid"), F.col("value"))
-    charted = F.col("valuenum")
-    points = F.when(tube, 0.0).when(is_finite(charted), charted)
-    return (
-        tag_items(chartevents.where("error IS DISTINCT FROM 1"), COMA_ITEMS)
-        .groupBy(*EXAMINATION_KEY)
-        .agg(
-            *(F.max(F.when(F.col("feature") == part, points)).alias(part) for part in COMPONENTS),
-            F.max(flag(tube)).alias("endotrach_flag"),
-        )
+    return _best_points(tag_items(chartevents.where(_VALID), COMA_ITEMS), _points(), _is_tube())
+
+
+def measurements(
+    chartevents: DataFrame, items: ItemMap, *entries: DataFrame, convert_temperatures: bool = True
+) -> DataFrame:
+    """Chart items, further raw entries and the coma components, as one narrow numeric table.
+
+    It takes a single scan of the chart. `split_measurements` parts it again.
+    """
+    is_component = F.col("feature").isin(*COMPONENTS)
+    chart = tag_items(chartevents, {**items, **COMA_ITEMS}).where(~is_component | F.expr(_VALID))
+    raw = chart.select(
+        "feature",
+        F.when(is_component, F.col("icustay_id")).otherwise(F.col("row_id")).alias("source_id"),
+        "subject_id",
+        "charttime",
+        F.when(~is_component, F.col("value")).alias("value"),
+        F.when(is_component, _points()).alias("points"),
+        _is_tube().alias("is_tube"),
     )
+    for part in entries:
+        raw = raw.unionByName(part.selectExpr(*ENTRY_AS_SERIES), allowMissingColumns=True)
+    return with_numbers(raw, convert_temperatures)
+
+
+def split_measurements(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numeric series and the coma scores in a table of `measurements`."""
+    is_component = F.col("feature").isin(*COMPONENTS)
+    components = rows.where(is_component).withColumnRenamed("source_id", "icustay_id")
+    scores = with_scores(_best_points(components, F.col("points"), F.col("is_tube")))
+    return rows.where(~is_component).drop("points", "is_tube"), scores.select(*SCORE_COLUMNS)
 
 
 def numbered(exams: DataFrame) -> DataFrame:

@@ -13,10 +13,12 @@ from wardflow.operators.joins import lookup
 from wardflow.presets import COMORBIDITIES, CodeRanges
 
 
-def _affected_subjects(diagnoses: DataFrame, conditions: Mapping[str, CodeRanges]) -> DataFrame:
+def _affected_subjects(
+    diagnoses: DataFrame, conditions: Mapping[str, CodeRanges], pad: bool
+) -> DataFrame:
     """One row of flags per subject with any of the conditions, from a single scan."""
     code = F.col("icd9_code")
-    matches = {name: code_in_ranges(code, ranges) for name, ranges in conditions.items()}
+    matches = {name: code_in_ranges(code, ranges, pad) for name, ranges in conditions.items()}
     return (
         diagnoses.where(reduce(or_, matches.values()))
         .groupBy("subject_id")
@@ -25,11 +27,11 @@ def _affected_subjects(diagnoses: DataFrame, conditions: Mapping[str, CodeRanges
 
 
 def comorbidity_lists(
-    diagnoses: DataFrame, conditions: Mapping[str, CodeRanges] = COMORBIDITIES
+    diagnoses: DataFrame, conditions: Mapping[str, CodeRanges] = COMORBIDITIES, pad: bool = True
 ) -> DataFrame:
     """One row per `comorbidity` and subject with a matching diagnosis."""
     return (
-        _affected_subjects(diagnoses, conditions)
+        _affected_subjects(diagnoses, conditions, pad)
         .unpivot("subject_id", list(conditions), "comorbidity", "affected")
         .where("affected = 1")
         .select("comorbidity", "subject_id")
@@ -37,8 +39,11 @@ def comorbidity_lists(
 
 
 def with_comorbidity_flags(
-    subjects: DataFrame, diagnoses: DataFrame, conditions: Mapping[str, CodeRanges] = COMORBIDITIES
+    subjects: DataFrame,
+    diagnoses: DataFrame,
+    conditions: Mapping[str, CodeRanges] = COMORBIDITIES,
+    pad: bool = True,
 ) -> DataFrame:
     """Add a 0/1 column per condition to rows that have a `subject_id`."""
-    flagged = lookup(subjects, _affected_subjects(diagnoses, conditions), "subject_id", "left")
-    return flagged.fillna(0, list(conditions))
+    affected = _affected_subjects(diagnoses, conditions, pad)
+    return lookup(subjects, affected, "subject_id", "left").fillna(0, list(conditions))

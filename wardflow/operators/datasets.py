@@ -24,6 +24,12 @@ def with_label(rows: DataFrame, patients: DataFrame) -> DataFrame:
     return labelled.withColumn("label", F.coalesce("label", complaint))
 
 
+def usable_labels(patients: DataFrame) -> DataFrame:
+    """One row per subject with an `expire_flag` of 0 or 1; of several, the largest."""
+    labelled = patients.where("subject_id IS NOT NULL AND expire_flag IN (0, 1)")
+    return labelled.groupBy("subject_id").agg(F.max("expire_flag").alias("expire_flag"))
+
+
 def class_balance(labelled: DataFrame) -> DataFrame:
     """Subjects per label, and their share of all."""
     counts = labelled.groupBy("label").agg(F.count("*").alias("n_subjects"))
@@ -86,9 +92,11 @@ def sequences(grid: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     )
 
 
-def network_inputs(grid: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """`sequences` as a trainer takes them: in single precision, with null as 0."""
-    numbers = (f"CAST(coalesce({f}, 0) AS float) AS {f}" for f in features)
+def network_inputs(
+    grid: DataFrame, features: Sequence[str] = FEATURES, number_type: str = "double"
+) -> DataFrame:
+    """`sequences` as a trainer takes them: in the given type, with null as 0."""
+    numbers = (f"CAST(coalesce({f}, 0) AS {number_type}) AS {f}" for f in features)
     return sequences(grid.selectExpr("subject_id", "step", *numbers), features)
 
 

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.coma import LOOKBACK
 from wardflow.operators.grid import GRID_KEY, GridSpec, near_anchor
-from wardflow.operators.series import tag_items
-from wardflow.presets import CHART_ITEMS, COMA_ITEMS
 
 _TOLERANCE = 1e-9
 
@@ -49,15 +47,16 @@ def winning_versions(merged: DataFrame, delivered: DataFrame) -> DataFrame:
 def touched_subjects(
     late_rows: DataFrame, cohort: DataFrame, anchors: DataFrame, spec: GridSpec = GridSpec()
 ) -> DataFrame:
-    """The subjects whose grid can change because of the given chart rows.
+    """The subjects whose grid can change because of chart rows that have their `feature`.
 
     A coma component belongs to the subject of its stay, and also counts shortly before the
     window, since it can be carried into the next score.
     """
-    measurements = tag_items(late_rows, CHART_ITEMS).select("subject_id", "charttime")
+    measurements = late_rows.where("feature != 'gcs'").select("subject_id", "charttime")
     components = (
-        tag_items(late_rows, COMA_ITEMS)
-        .drop("subject_id")
+        late_rows.where("feature = 'gcs'")
+        .select("icustay_id", "charttime")
+        .distinct()
         .join(cohort.select("icustay_id", "subject_id"), "icustay_id")
         .select("subject_id", "charttime")
     )

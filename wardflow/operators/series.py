@@ -14,11 +14,12 @@ from wardflow.functions.numbers import first_number
 from wardflow.operators.joins import lookup, one_row_each
 from wardflow.presets import CHART_ITEMS, FEATURES, LAB_ITEMS, OUTPUT_ITEMS, ItemMap
 
+ENTRY_AS_SERIES = ("feature", "row_id AS source_id", "subject_id", "charttime", "value")
 _TEMPERATURE = "body_temperature"
 
 
 def _item_test(codes: Sequence[int]) -> str:
-    return f"itemid IN ({', '.join(f'{code:d}' for code in codes)})"
+    return f"itemid IN ({', '.join(f'{code:d}' for code in codes)})" if codes else "false"
 
 
 def tag_items(events: DataFrame, items: ItemMap) -> DataFrame:
@@ -52,16 +53,18 @@ def output_entries(outputevents: DataFrame, items: ItemMap = OUTPUT_ITEMS) -> Da
     )
 
 
-def to_numeric(*entries: DataFrame) -> DataFrame:
-    """One numeric series out of raw entries: the first number of each text, in Fahrenheit."""
-    columns = ("feature", "row_id AS source_id", "subject_id", "charttime", "value")
+def with_numbers(entries: DataFrame, convert_temperatures: bool = True) -> DataFrame:
+    """Replace each text `value` by its first number, with temperatures in Fahrenheit."""
     value = F.col("value")
+    numbers = entries.withColumn("value", first_number(value))
     in_one_unit = F.when(F.col("feature") == _TEMPERATURE, to_fahrenheit(value)).otherwise(value)
-    return (
-        reduce(DataFrame.union, (part.selectExpr(*columns) for part in entries))
-        .withColumn("value", first_number(value))
-        .withColumn("value", in_one_unit)
-    )
+    return numbers.withColumn("value", in_one_unit) if convert_temperatures else numbers
+
+
+def to_numeric(*entries: DataFrame, convert_temperatures: bool = True) -> DataFrame:
+    """One numeric series out of raw entries."""
+    raw = reduce(DataFrame.union, (part.selectExpr(*ENTRY_AS_SERIES) for part in entries))
+    return with_numbers(raw, convert_temperatures)
 
 
 def coma_series(scores: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
@@ -71,7 +74,7 @@ def coma_series(scores: DataFrame, cohort: DataFrame | None = None) -> DataFrame
     )
     if cohort is None:
         return series.withColumn("subject_id", F.lit(None).cast("long"))
-    owners = cohort.selectExpr("icustay_id AS source_id", "subject_id")
+    owners = cohort.selectExpr("icustay_id AS source_id", "subject_id").distinct()
     return lookup(series, owners, "source_id", "left")
 
 

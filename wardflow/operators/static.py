@@ -47,7 +47,7 @@ def stay_features(stay_classes: DataFrame, cohort: DataFrame, diagnoses: DataFra
 
 
 def subject_features(
-    index_stays: DataFrame, stay_classes: DataFrame, diagnoses: DataFrame
+    index_stays: DataFrame, stay_classes: DataFrame, diagnoses: DataFrame, pad: bool = True
 ) -> DataFrame:
     """`STATIC_INPUTS`, admission class and length of stay, for the one index stay per subject."""
     stays = index_stays.join(stay_classes.drop("subject_id"), "icustay_id", "left").select(
@@ -56,7 +56,7 @@ def subject_features(
         capped_age(F.col("age")).alias("age"),
         F.coalesce("admission_class", F.lit("Unknown")).alias("admission_class"),
     )
-    return with_comorbidity_flags(with_admission_flags(stays), diagnoses)
+    return with_comorbidity_flags(with_admission_flags(stays), diagnoses, pad=pad)
 
 
 def outcome_profile(labelled_subjects: DataFrame) -> DataFrame:

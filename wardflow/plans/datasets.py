@@ -3,8 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import datasets, grid
+from wardflow.operators.cohort import CohortRules
+from wardflow.operators.comorbidity import with_comorbidity_flags
 from wardflow.plans.study_data import open_study
-from wardflow.sources.workspace import materialize
+from wardflow.settings import StudySettings
+from wardflow.sources.workspace import materialize, output_folder, store
+
+# Adults with a stay of a day, blood-gas sodium included, temperatures and codes as recorded.
+AS_RECORDED_SHORT_STAYS = StudySettings(
+    rules=CohortRules(min_age=18, min_days=1),
+    items={"sodium": (50824, 50983)},
+    convert_temperatures=False,
+    pad_codes=False,
+)
+
+
+def study_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StudySettings = StudySettings(),
+) -> DataFrame:
+    """Store `means` and `dataset`: the grid under any settings, with condition flags and label."""
+    data = open_study(spark, data_dir, settings=settings).scanned_once()
+    subjects = with_comorbidity_flags(
+        data.anchors.select("subject_id"), data.table("diagnoses_icd"), pad=settings.pad_codes
+    )
+    folder = output_folder(spark, output_dir, "dataset")
+    dataset = data.grid_with_stored_means(folder).join(data.labelled(subjects), "subject_id")
+    return store(dataset, f"{folder}/dataset")
+
+
+def custom_study_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run `study_dataset` for adults with a stay of a day, taking their records as they are."""
+    return study_dataset(spark, data_dir, output_dir, AS_RECORDED_SHORT_STAYS)
 
 
 def labelled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +77,7 @@ def padded_batches(
     """Batch the observed part of each sequence for a trainer: longest first, zero-padded."""
     data = open_study(spark, data_dir)
     cells = materialize(data.cells, "cells")
-    sequences = datasets.network_inputs(grid.fill_grid(cells, data.anchors, data.means))
+    filled = grid.fill_grid(cells, data.anchors, data.means)
+    sequences = datasets.network_inputs(filled, number_type="float")
     observed = data.labelled(datasets.trim_to_observed(sequences, cells))
     return datasets.padded_batches(observed, datasets.in_id_order(data.anchors), batch_size)

@@ -1,6 +1,6 @@
 """The extraction: clinical tables in, folders of header CSV out. A rerun replaces the output."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from wardflow.operators import admissions, coma, comorbidity, series
 from wardflow.operators.cohort import patients_as_text, select_cohort
 from wardflow.operators.joins import one_row_each
-from wardflow.presets import CHART_ITEMS, COMORBIDITIES, LAB_ITEMS
+from wardflow.presets import CHART_ITEMS, COMORBIDITIES, LAB_ITEMS, OUTPUT_ITEMS
 from wardflow.session import run_together
+from wardflow.settings import StudySettings
 from wardflow.sources.deliveries import open_delivery
 from wardflow.sources.extracts import EXTRACT_SCHEMAS, read_extract, write_extracts
 from wardflow.sources.tables import Tables, parquet_tables
-from wardflow.sources.workspace import materialize, output_folder
+from wardflow.sources.workspace import materialize, output_folder, release
 
 SOURCE_TABLES = (
     "patients",
@@ -51,11 +52,19 @@ class Extraction:
     run one step or all of them, and say what the extracts hold.
     """
 
-    def __init__(self, spark: SparkSession, table: Tables, folder: str, single_file: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        table: Tables,
+        folder: str,
+        single_file: bool = False,
+        settings: StudySettings = StudySettings(),
+    ):
         self._spark = spark
         self._table = table
         self._folder = folder
         self._single_file = single_file
+        self._settings = settings
 
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
         write_extracts({name: rows}, self._folder, self._single_file)
@@ -72,33 +81,55 @@ class Extraction:
         The source is scanned once, into a scratch table from which each extract reads its own part.
         """
         parts = materialize(rows, column, partition_by=column).select(rows.columns)
+        self._write_parts(parts, column, names)
+        return parts
+
+    def _write_parts(self, parts: DataFrame, column: str, names: Iterable[str]) -> None:
         extracts = {name: parts.where(F.col(column) == name) for name in names}
         write_extracts(extracts, self._folder, self._single_file)
-        return parts
+
+    def _write_chart(self) -> None:
+        """The bedside series and the coma scores together, from a single scan of the chart."""
+        items = self._settings.item_map(CHART_ITEMS)
+        chart = materialize(
+            coma.with_chart_items(self._table("chartevents"), items), "chart", "feature"
+        )
+        scores = coma.coma_scores(chart.where("feature = 'gcs'"))
+        writes = [
+            partial(self._write, "gcs", scores),
+            partial(self._write_parts, chart, "feature", items),
+        ]
+        run_together(self._spark, writes)
+        release(chart)
 
     def patients(self) -> DataFrame:
         return self._write("patients", patients_as_text(self._table("patients")))
 
     def cohort(self) -> DataFrame:
-        stays = select_cohort(self._table("icustays"), self._table("patients"))
+        stays = select_cohort(*map(self._table, ("icustays", "patients")), self._settings.rules)
         return self._write_and_reopen("icustays", stays)
 
     def chart_series(self) -> DataFrame:
-        entries = series.chart_entries(self._table("chartevents"))
-        return self._write_apart(entries, "feature", CHART_ITEMS)
+        items = self._settings.item_map(CHART_ITEMS)
+        entries = series.chart_entries(self._table("chartevents"), items)
+        return self._write_apart(entries, "feature", items)
 
     def lab_series(self) -> DataFrame:
-        return self._write_apart(series.lab_entries(self._table("labevents")), "feature", LAB_ITEMS)
+        items = self._settings.item_map(LAB_ITEMS)
+        entries = series.lab_entries(self._table("labevents"), items)
+        return self._write_apart(entries, "feature", items)
 
     def urine(self) -> DataFrame:
-        entries = series.output_entries(self._table("outputevents"))
+        items = self._settings.item_map(OUTPUT_ITEMS)
+        entries = series.output_entries(self._table("outputevents"), items)
         return self._write("urine", entries.drop("feature"))
 
     def coma_scores(self) -> DataFrame:
         return self._write_and_reopen("gcs", coma.coma_scores(self._table("chartevents")))
 
     def comorbidities(self) -> DataFrame:
-        lists = comorbidity.comorbidity_lists(self._table("diagnoses_icd"))
+        diagnoses = self._table("diagnoses_icd")
+        lists = comorbidity.comorbidity_lists(diagnoses, pad=self._settings.pad_codes)
         return self._write_apart(lists, "comorbidity", COMORBIDITIES)
 
     def admission_classes(self) -> DataFrame:
@@ -113,8 +144,7 @@ class Extraction:
         """
         run_together(self._spark, [partial(self._table, name) for name in SOURCE_TABLES])
         steps = [
-            self.coma_scores,
-            self.chart_series,
+            self._write_chart,
             self.lab_series,
             self.urine,
             self.comorbidities,
@@ -130,34 +160,50 @@ class Extraction:
         return _count_extracts(self._spark, self._folder)
 
 
-def _extraction(
-    spark: SparkSession, data_dir: str, output_dir: str | None, single_file: bool = False
-) -> Extraction:
+def _extraction(spark: SparkSession, data_dir: str, output_dir: str | None) -> Extraction:
     folder = output_folder(spark, output_dir, "extracts")
-    return Extraction(spark, parquet_tables(spark, data_dir), folder, single_file)
+    return Extraction(spark, parquet_tables(spark, data_dir), folder)
+
+
+def delivered_tables(
+    spark: SparkSession, delivery_dir: str, table_names: Mapping[str, str] | None = None
+) -> Tables:
+    """The eight source tables, parsed from a delivery of CSV files."""
+    return open_delivery(spark, delivery_dir, table_names).typed_tables(SOURCE_TABLES)
 
 
 def extract_all(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    single_file: bool = False,
+    settings: StudySettings = StudySettings(),
 ) -> DataFrame:
     """Write all 19 extracts, and report the rows and subjects of each.
 
     `single_file` gives each extract one file, for tools that cannot read a folder. One task then
     writes it, so leave it off for large data.
     """
-    return _extraction(spark, data_dir, output_dir, single_file).write_and_count_all()
+    tables, folder = parquet_tables(spark, data_dir), output_folder(spark, output_dir, "extracts")
+    return Extraction(spark, tables, folder, single_file, settings).write_and_count_all()
 
 
 def extract_all_from_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    single_file: bool = False,
+    settings: StudySettings = StudySettings(),
+    table_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write all 19 extracts from delivered CSV files, dropping their malformed lines.
 
-    `data_dir` holds the files themselves, or their lines as the table `csv_lines`.
+    `data_dir` holds the files themselves, or their lines as the table `csv_lines`. `table_names`
+    gives the table of files whose name does not tell it, as in `{"export_7.csv": "patients"}`.
     """
-    tables = open_delivery(spark, data_dir).typed_tables(SOURCE_TABLES)
+    tables = delivered_tables(spark, data_dir, table_names)
     folder = output_folder(spark, output_dir, "extracts")
-    return Extraction(spark, tables, folder, single_file).write_and_count_all()
+    return Extraction(spark, tables, folder, single_file, settings).write_and_count_all()
 
 
 def patients_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

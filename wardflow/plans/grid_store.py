@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.operators import grid, revisions, series
+from wardflow.operators import coma, grid, revisions, series
 from wardflow.operators.grid import GRID_KEY, GridSpec
 from wardflow.plans.study_data import StudyData
+from wardflow.presets import CHART_ITEMS
+from wardflow.sources import files
 from wardflow.sources.keyed_table import KeyedTable
 from wardflow.sources.workspace import materialize, store
 
@@ -20,6 +22,7 @@ class GridStore:
         self._spark = spark
         self._spec = spec
         self._means_path = f"{folder}/means"
+        self._rebuild_note = f"{folder}/rebuilt_as_version"
         self._table = KeyedTable(spark, f"{folder}/grid", spec.schema, GRID_KEY)
 
     def read(self) -> DataFrame:
@@ -29,19 +32,27 @@ class GridStore:
     def rebuild(self, data: StudyData, means: DataFrame) -> None:
         """Store the means and the whole grid, replacing what was there."""
         stored_means = store(means, self._means_path)
+        version = self._table.next_version()
         self._table.replace(grid.fill_grid(data.cells, data.anchors, stored_means, self._spec))
+        files.write_note(self._spark, self._rebuild_note, str(version))
 
     def refresh(self, data: StudyData, late_rows: DataFrame) -> DataFrame:
         """Recompute the subjects that late chart rows touch; return the grid with `revised`.
 
         `data` must already hold the late rows. Whole subjects are computed anew from it and then
-        upserted, so a repeated or interrupted refresh ends in the same grid.
+        upserted, so a repeated or interrupted refresh ends in the same grid. `revised` compares
+        with the grid of the last rebuild, so it too is the same after a rerun.
         """
-        touched = revisions.touched_subjects(late_rows, data.cohort_stays, data.anchors, self._spec)
+        rebuilt = files.read_note(self._spark, self._rebuild_note)
+        if rebuilt is None:
+            raise RuntimeError("The grid store must be built before it can be refreshed")
+        items = data.settings.item_map(CHART_ITEMS)
+        tagged = materialize(coma.with_chart_items(late_rows, items), "late-rows")
+        touched = revisions.touched_subjects(tagged, data.cohort_stays, data.anchors, self._spec)
         stays = materialize(series.of_subjects(data.cohort_stays, touched), "touched-stays")
         part = data.restricted_to(stays)
         means = self._spark.read.parquet(self._means_path)
 
-        before = self.read()
+        before = self._table.read(before=int(rebuilt) + 1)
         self._table.upsert(grid.fill_grid(part.cells, part.anchors, means, self._spec))
         return revisions.with_revised_flag(self.read(), before, self._spec)

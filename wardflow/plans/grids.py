@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import grid, series
 from wardflow.operators.grid import GRID_KEY, GridSpec
+from wardflow.plans.extraction import Extraction, delivered_tables
 from wardflow.plans.grid_store import GridStore
-from wardflow.plans.study_data import open_study
+from wardflow.plans.study_data import open_extracted_study, open_study
+from wardflow.settings import StudySettings
 from wardflow.sources.matrix_folders import read_matrix_folders, write_matrix_folders
 from wardflow.sources.tables import SCHEMAS, read_checked
 from wardflow.sources.workspace import materialize, output_folder, store
@@ -21,10 +23,44 @@ def bucket_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_study(spark, data_dir).cells
 
 
-def hourly_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hourly_grid(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StudySettings = StudySettings(),
+) -> DataFrame:
     """Store the table `grid`: 48 hourly steps by 13 features, gap-free, per cohort subject."""
-    folder = output_folder(spark, output_dir, "hourly-grid")
-    return store(open_study(spark, data_dir).grid, f"{folder}/grid")
+    data = open_study(spark, data_dir, settings=settings).scanned_once()
+    return store(data.grid, f"{output_folder(spark, output_dir, 'hourly-grid')}/grid")
+
+
+def extracts_to_grid(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StudySettings = StudySettings(),
+) -> DataFrame:
+    """Store the tables `means` and `grid`, built from nothing but the extracts in `data_dir`.
+
+    Repeated lines never double a subject or a coma score, and null ids match nothing. Both still
+    count towards the means. Of the settings only the temperature conversion is left to apply.
+    """
+    data = open_extracted_study(spark, data_dir, settings)
+    folder = output_folder(spark, output_dir, "extracted-grid")
+    return store(data.grid_with_stored_means(folder), f"{folder}/grid")
+
+
+def grid_from_extracts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: StudySettings = StudySettings(),
+) -> DataFrame:
+    """Write the `extracts` of a delivery of CSV files, and run `extracts_to_grid` on them."""
+    folder = output_folder(spark, output_dir, "extracted-grid")
+    extracts = f"{folder}/extracts"
+    Extraction(spark, delivered_tables(spark, data_dir), extracts, settings=settings).write_all()
+    return extracts_to_grid(spark, extracts, folder, settings)
 
 
 def grid_upkeep(
@@ -37,6 +73,7 @@ def grid_upkeep(
     data, grid_store = open_study(spark, data_dir), GridStore(spark, output_dir)
     if late_dir:
         return grid_store.refresh(data, read_checked(spark, late_dir, SCHEMAS["chartevents"]))
+    data = data.scanned_once()
     grid_store.rebuild(data, series.feature_means(data.values))
     return grid_store.read()
 
@@ -71,7 +108,7 @@ def grid_train_means(
 
     They are stored as `train_means`, so that later subjects can be prepared in the same way.
     """
-    data = open_study(spark, data_dir)
+    data = open_study(spark, data_dir).scanned_once()
     splits = materialize(data.splits, "splits")
     train_series = series.of_subjects(data.series, splits.where("split = 'train'"))
     folder = output_folder(spark, output_dir, "train-means")

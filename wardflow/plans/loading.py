@@ -1,5 +1,6 @@
 """Jobs on delivered CSV files. A delivery is a folder of files, or one with a `csv_lines` table."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,14 @@ from wardflow.sources.workspace import materialize, output_folder, store
 _CHART_IDS = ("row_id", "subject_id")
 
 
-def csv_register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make delivered files queryable in SQL under their table names, and count their lines."""
-    delivery = open_delivery(spark, data_dir)
+def csv_register_tables(
+    spark: SparkSession, data_dir: str, table_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Make delivered files queryable in SQL under their table names, and count their lines.
+
+    `table_names` loads files under other names, as in `{"export_7.csv": "patients"}`.
+    """
+    delivery = open_delivery(spark, data_dir, table_names)
     delivery.register_views()
     return delivery.summary()
 

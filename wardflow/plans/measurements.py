@@ -78,7 +78,7 @@ def events_by_subject(
     The table `events` has a folder per feature, sorted by subject and time. Sorting by range lets
     a subject with very many rows run on over several files, where hashing would fill one task.
     """
-    data = open_study(spark, data_dir)
+    data = open_study(spark, data_dir).scanned_once()
     rows = series.of_subjects(data.series, None if all_subjects else data.anchors)
     folder = output_folder(spark, output_dir, "events-by-subject")
     in_order = rows.orderBy("feature", "subject_id", "charttime", "source_id")

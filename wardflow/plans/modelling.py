@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.models import experiments
 from wardflow.models.logistic import COEFFICIENT_SCHEMA, LogisticModel, fit_logistic
 from wardflow.models.networks import FEED_FORWARD, RECURRENT, Network
-from wardflow.models.sequence import network_outputs
-from wardflow.operators import datasets, roc
+from wardflow.models.sequence import Schedule, network_outputs
+from wardflow.operators import datasets, roc, series
+from wardflow.operators.grid import fill_grid
 from wardflow.operators.static import STATIC_INPUTS
 from wardflow.operators.trainer_log import with_predictions
-from wardflow.plans.study_data import open_study
+from wardflow.plans.extraction import delivered_tables
+from wardflow.plans.study_data import StudyData, open_study
 from wardflow.presets import FEATURES
 from wardflow.session import spread
+from wardflow.settings import StudySettings
 from wardflow.sources.tables import SCHEMAS, read_checked, table_path
 from wardflow.sources.tensors import load_tensors
-from wardflow.sources.workspace import materialize, output_folder
+from wardflow.sources.workspace import materialize, output_folder, store
 
 _SCORE_COLUMNS = ("subject_id", "label", "score", "prediction")
 
@@ -94,35 +97,88 @@ def sequence_score(spark: SparkSession, data_dir: str, model_dir: str | None = N
     return with_predictions(outputs).select(*_SCORE_COLUMNS)
 
 
+def score_new_patients(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    means_dir: str | None = None,
+    logistic_dir: str | None = None,
+    network_dir: str | None = None,
+    feed_forward: bool = False,
+    settings: StudySettings = StudySettings(),
+) -> DataFrame:
+    """Store the `scores` of the cohort in a CSV delivery, under both models of a finished study.
+
+    Outcomes need not be known, and nothing is averaged or fitted on the delivery. The three
+    `_dir` options name the study's stored `means` and two `model` tables; `feed_forward` says that
+    its network is not the recurrent one. By default the models are `model_weights` in `data_dir`,
+    and the means are those of its event tables.
+    """
+    network = FEED_FORWARD if feed_forward else RECURRENT
+    logistic = LogisticModel.load(_stored_model(spark, data_dir, logistic_dir), FEATURES)
+    weights = load_tensors(_stored_model(spark, data_dir, network_dir), network.shapes)
+    folder = output_folder(spark, output_dir, "new-patients")
+    if means_dir:
+        means = read_checked(spark, means_dir, "feature string, mean double")
+    else:
+        study = open_study(spark, data_dir, settings=settings)
+        means = store(series.feature_means(study.values), f"{folder}/means")
+
+    new = StudyData(delivered_tables(spark, data_dir), settings=settings)
+    matrices = datasets.sequences(fill_grid(new.cells, new.anchors, means))
+    sequences = materialize(matrices.join(new.anchors, "subject_id"), "sequences")
+    last_step = (f"seq[length - 1][{place}] AS {name}" for place, name in enumerate(FEATURES))
+    by_logistic = experiments.apply_logistic(sequences.selectExpr("*", *last_step), logistic)
+    outputs = network_outputs(spread(sequences, "subject_id"), network, weights)
+
+    def named(model: str, scored: DataFrame) -> DataFrame:
+        columns = (f"'{model}' AS model", "anchor_time AS intime", "score", "prediction")
+        return scored.selectExpr("subject_id", *columns)
+
+    scores = named("logistic", by_logistic).union(named("sequence", with_predictions(outputs)))
+    return store(scores, f"{folder}/scores")
+
+
 def _train_network(
     network: Network,
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
     grid_dir: str | None,
+    shards: int,
 ) -> DataFrame:
     data = open_study(spark, data_dir)
     grid = read_checked(spark, grid_dir, data.spec.schema) if grid_dir else data.grid
     folder = output_folder(spark, output_dir, "network")
-    return experiments.sequence_experiment(grid, data.patients, network, folder)
+    schedule = Schedule(shards=shards)
+    return experiments.sequence_experiment(grid, data.patients, network, folder, schedule)
 
 
 def sequence_model_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grid_dir: str | None = None,
+    shards: int = Schedule.shards,
 ) -> DataFrame:
     """Train a small feed-forward network on whole matrices, keep its best epoch, score everybody.
 
     With `grid_dir` the job reads that stored grid, and only the labels from `data_dir`.
+    `shards` is the number of tasks that train side by side.
     """
-    return _train_network(FEED_FORWARD, spark, data_dir, output_dir, grid_dir)
+    return _train_network(FEED_FORWARD, spark, data_dir, output_dir, grid_dir, shards)
 
 
 def gru_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grid_dir: str | None = None,
+    shards: int = Schedule.shards,
 ) -> DataFrame:
     """Train the network of three GRU layers, keep its best epoch, and score everybody.
 
-    Splits, reports and `grid_dir` are as in `sequence_model_job`. The saved weights have the
+    Splits, reports and options are as in `sequence_model_job`. The saved weights have the
     form that `sequence_score` applies.
     """
-    return _train_network(RECURRENT, spark, data_dir, output_dir, grid_dir)
+    return _train_network(RECURRENT, spark, data_dir, output_dir, grid_dir, shards)

@@ -1,18 +1,22 @@
 """The whole study in stages, each reading what the earlier ones stored."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.models import experiments
-from wardflow.models.networks import FEED_FORWARD, RECURRENT, Network
-from wardflow.operators import datasets, grid, series
-from wardflow.plans.extraction import Extraction
-from wardflow.plans.study_data import ExtractedStudyData
+from wardflow.models.networks import FEED_FORWARD, RECURRENT
+from wardflow.models.sequence import Schedule
+from wardflow.operators import datasets, series
+from wardflow.plans.extraction import Extraction, delivered_tables
+from wardflow.plans.grids import extracts_to_grid
 from wardflow.presets import FEATURES
+from wardflow.settings import StudySettings
 from wardflow.sources import files
 from wardflow.sources.extracts import read_extract
-from wardflow.sources.tables import parquet_tables
+from wardflow.sources.tables import Tables, parquet_tables
 from wardflow.sources.workspace import output_folder, store
 
 # Each stage with the stages whose output it reads, in running order.
@@ -36,19 +40,31 @@ def _with_dependents(stage: str) -> Iterator[str]:
 
 
 class Study:
-    """A study folder, with a subfolder per stage and a note of which stages are finished."""
+    """A study folder, with a subfolder per stage and a note of which stages are finished.
+
+    `open_tables` is called only if the extracts have to be written.
+    """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, folder: str, network: Network = FEED_FORWARD
+        self,
+        spark: SparkSession,
+        open_tables: Callable[[], Tables],
+        folder: str,
+        recurrent: bool = False,
+        settings: StudySettings = StudySettings(),
+        schedule: Schedule = Schedule(),
     ):
         self._spark = spark
-        self._data_dir = data_dir
+        self._open_tables = open_tables
         self._folder = folder
-        self._network = network
+        self._network = RECURRENT if recurrent else FEED_FORWARD
+        self._settings = settings
+        self._schedule = schedule
+        self._finished_note = f"{_FINISHED} with {settings.to_json()}"
 
     def is_finished(self, stage: str) -> bool:
-        """Whether the stage's output is complete and built from its current inputs."""
-        return files.read_note(self._spark, self._path(f"status/{stage}")) == _FINISHED
+        """Whether the stage's output is complete and built from its current input and settings."""
+        return files.read_note(self._spark, self._path(f"status/{stage}")) == self._finished_note
 
     def status(self) -> DataFrame:
         """One row per stage that says whether it is finished."""
@@ -72,13 +88,16 @@ class Study:
             "report": self._write_report,
         }
         steps[stage]()
-        files.write_note(self._spark, self._path(f"status/{stage}"), _FINISHED)
-
-    def complete(self) -> DataFrame:
-        """Run whatever is unfinished and return the report."""
-        for stage in STAGES:
-            if not self.is_finished(stage):
-                self.run_stage(stage)
+        files.write_note(self._spark, self._path(f"status/{stage}"), self._finished_note)
+
+    def run(self, stage: str | None = None) -> DataFrame:
+        """Run whatever is unfinished and return the report, or one stage and return the status."""
+        if stage is not None:
+            self.run_stage(stage)
+            return self.status()
+        for name in STAGES:
+            if not self.is_finished(name):
+                self.run_stage(name)
         return self._read("report")
 
     def _path(self, name: str) -> str:
@@ -87,31 +106,38 @@ class Study:
     def _read(self, name: str) -> DataFrame:
         return self._spark.read.parquet(self._path(name))
 
-    def _extract(self, name: str) -> DataFrame:
-        return read_extract(self._spark, self._path("extracts"), name)
-
     def _write_extracts(self) -> None:
-        tables = parquet_tables(self._spark, self._data_dir)
-        Extraction(self._spark, tables, self._path("extracts")).write_all()
+        folder = self._path("extracts")
+        Extraction(self._spark, self._open_tables(), folder, settings=self._settings).write_all()
 
     def _build_grid(self) -> None:
-        data = ExtractedStudyData(self._extract)
-        means = store(series.feature_means(data.values), self._path("means"))
-        store(grid.fill_grid(data.cells, data.anchors, means), self._path("grid"))
+        grid = extracts_to_grid(self._spark, self._path("extracts"), self._folder, self._settings)
+        patients = read_extract(self._spark, self._path("extracts"), "patients")
+        labels = store(datasets.usable_labels(patients), self._path("labels"))
+        subjects = grid.where("step = 0").select("subject_id")
+        store(subjects.join(labels, "subject_id", "left_anti"), self._path("unlabelled"))
+
+    def _labelled_grid(self) -> tuple[DataFrame, DataFrame]:
+        labels = self._read("labels")
+        return series.of_subjects(self._read("grid"), labels), labels
 
     def _fit_logistic(self) -> None:
-        last_rows = datasets.last_rows(self._read("grid"))
-        snapshot = datasets.with_label(last_rows, self._extract("patients"))
+        grid, labels = self._labelled_grid()
+        snapshot = datasets.with_label(datasets.last_rows(grid), labels)
         experiments.logistic_experiment(snapshot, FEATURES, self._path("logistic"))
 
     def _fit_sequence(self) -> None:
         experiments.sequence_experiment(
-            self._read("grid"), self._extract("patients"), self._network, self._path("sequence")
+            *self._labelled_grid(), self._network, self._path("sequence"), self._schedule
         )
 
     def _write_report(self) -> None:
         predictions = {model: self._read(f"{model}/predictions") for model in STAGES["report"]}
-        store(experiments.compare_models(predictions), self._path("report"))
+        report = experiments.compare_models(predictions)
+        n_unlabelled = F.lit(self._read("unlabelled").count()).cast("bigint").alias("n_unlabelled")
+        columns = report.columns.copy()
+        columns.insert(columns.index("n_train"), n_unlabelled)
+        store(report.select(columns), self._path("report"))
 
 
 def mortality_study(
@@ -120,16 +146,39 @@ def mortality_study(
     output_dir: str | None = None,
     stage: str | None = None,
     recurrent: bool = False,
+    settings: StudySettings = StudySettings(),
+    shards: int = Schedule.shards,
 ) -> DataFrame:
     """Run extraction, grid and both models, and return one report that compares the models.
 
-    Run again on the same `output_dir`, the study keeps its finished stages and does the others.
-    With `stage`, only that stage runs and the status of all stages is returned. `recurrent`
-    trains the GRU network in place of the much cheaper feed-forward one.
+    Run again on the same `output_dir` with the same settings, the study keeps its finished stages
+    and does the others. With `stage`, only that stage runs and the status of all stages is
+    returned. `recurrent` trains the GRU network in place of the much cheaper feed-forward one, and
+    `shards` is the number of tasks that train side by side.
+    """
+    tables = partial(parquet_tables, spark, data_dir)
+    folder = output_folder(spark, output_dir, "study")
+    study = Study(spark, tables, folder, recurrent, settings, Schedule(shards=shards))
+    # The patient table gives everybody a label.
+    return study.run(stage).drop("n_unlabelled")
+
+
+def mortality_study_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stage: str | None = None,
+    recurrent: bool = False,
+    settings: StudySettings = StudySettings(),
+    shards: int = Schedule.shards,
+    table_names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Run `mortality_study` on a delivery of raw CSV files.
+
+    A subject whose patient lines repeat counts once, as dead if any line says so. Subjects without
+    a readable label are listed in the table `unlabelled`, counted in the report, and left out of
+    both models. `table_names` is as in `extract_all_from_csv`.
     """
+    tables = partial(delivered_tables, spark, data_dir, table_names)
     folder = output_folder(spark, output_dir, "study")
-    study = Study(spark, data_dir, folder, RECURRENT if recurrent else FEED_FORWARD)
-    if stage is None:
-        return study.complete()
-    study.run_stage(stage)
-    return study.status()
+    return Study(spark, tables, folder, recurrent, settings, Schedule(shards=shards)).run(stage)

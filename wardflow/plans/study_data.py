@@ -7,12 +7,20 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import admissions, cohort, coma, datasets, grid, series, static
-from wardflow.operators.cohort import CohortRules
 from wardflow.operators.grid import GridSpec
 from wardflow.presets import CHART_ITEMS, LAB_ITEMS, OUTPUT_ITEMS
 from wardflow.session import run_together
+from wardflow.settings import StudySettings
+from wardflow.sources.extracts import open_extracts
 from wardflow.sources.tables import Tables, parquet_tables
-from wardflow.sources.workspace import materialize
+from wardflow.sources.workspace import materialize, store
+
+_CHARTED_FEATURES = (*CHART_ITEMS, *LAB_ITEMS, *OUTPUT_ITEMS)
+_GRID_INPUTS = {
+    "icustays": ("subject_id", "icustay_id", "intime"),
+    "gcs": ("icustay_id", "charttime", "gcs"),
+    **dict.fromkeys(_CHARTED_FEATURES, ("row_id", "subject_id", "charttime", "value")),
+}
 
 
 @dataclass
@@ -21,7 +29,7 @@ class StudyData:
 
     table: Tables
     spec: GridSpec = GridSpec()
-    rules: CohortRules = CohortRules()
+    settings: StudySettings = StudySettings()
 
     @cached_property
     def patients(self) -> DataFrame:
@@ -31,15 +39,16 @@ class StudyData:
     @cached_property
     def cohort(self) -> DataFrame:
         """The stays that pass the cohort rules."""
-        return cohort.select_cohort(self.table("icustays"), self.patients, self.rules)
+        return cohort.select_cohort(self.table("icustays"), self.patients, self.settings.rules)
 
     @cached_property
     def entries(self) -> list[DataFrame]:
         """The raw measurements of the twelve charted features."""
+        items = self.settings.item_map
         return [
-            series.chart_entries(self.table("chartevents")),
-            series.lab_entries(self.table("labevents")),
-            series.output_entries(self.table("outputevents")),
+            series.chart_entries(self.table("chartevents"), items(CHART_ITEMS)),
+            series.lab_entries(self.table("labevents"), items(LAB_ITEMS)),
+            series.output_entries(self.table("outputevents"), items(OUTPUT_ITEMS)),
         ]
 
     @cached_property
@@ -72,13 +81,13 @@ class StudyData:
     @cached_property
     def subject_features(self) -> DataFrame:
         """The static features per cohort subject."""
-        return static.subject_features(
-            self.index_stays, self.stay_classes, self.table("diagnoses_icd")
-        )
+        diagnoses, pad = self.table("diagnoses_icd"), self.settings.pad_codes
+        return static.subject_features(self.index_stays, self.stay_classes, diagnoses, pad)
 
     @cached_property
     def _readings(self) -> DataFrame:
-        return series.to_numeric(*self.entries)
+        convert = self.settings.convert_temperatures
+        return series.to_numeric(*self.entries, convert_temperatures=convert)
 
     @cached_property
     def values(self) -> DataFrame:
@@ -90,7 +99,7 @@ class StudyData:
         """All 13 numeric series, with the coma scores of cohort stays under their subject."""
         # The event tables are opened and planned while the cohort is being written.
         stays, readings, scores = run_together(
-            self.patients.sparkSession,
+            self.cohort.sparkSession,
             [lambda: self.cohort_stays, lambda: self._readings, lambda: self.coma_scores],
         )
         return readings.unionByName(series.coma_series(scores, stays))
@@ -129,6 +138,30 @@ class StudyData:
         """The rows with their subject's `label`."""
         return datasets.with_label(rows, self.patients)
 
+    def grid_with_stored_means(self, folder: str) -> DataFrame:
+        """Store the table `means` in a folder, and return the grid that falls back on them."""
+        means = store(series.feature_means(self.values), f"{folder}/means")
+        return grid.fill_grid(self.cells, self.anchors, means, self.spec)
+
+    def scanned_once(self) -> Self:
+        """The same study on a stored copy of its numeric series, for jobs that read them often.
+
+        Each event table is scanned once, and each text is parsed once.
+        """
+        stored, (_, *other_entries) = replace(self), self.entries
+        measurements = coma.measurements(
+            self.table("chartevents"),
+            self.settings.item_map(CHART_ITEMS),
+            *other_entries,
+            convert_temperatures=self.settings.convert_temperatures,
+        )
+        stored.cohort_stays, rows = run_together(
+            self.patients.sparkSession,
+            [lambda: self.cohort_stays, lambda: materialize(measurements, "measurements")],
+        )
+        stored._readings, stored.coma_scores = coma.split_measurements(rows)
+        return stored
+
     def restricted_to(self, stays: DataFrame) -> Self:
         """The study on those rows of `cohort_stays` that belong to some of its subjects."""
         part = replace(self)
@@ -144,18 +177,29 @@ class ExtractedStudyData(StudyData):
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return self.table("icustays")
+        return self.table("icustays").where("subject_id IS NOT NULL")
 
     @cached_property
     def entries(self) -> list[DataFrame]:
-        features = (*CHART_ITEMS, *LAB_ITEMS, *OUTPUT_ITEMS)
-        return [self.table(name).selectExpr("*", f"'{name}' AS feature") for name in features]
+        return [self.table(f).selectExpr("*", f"'{f}' AS feature") for f in _CHARTED_FEATURES]
 
     @cached_property
     def coma_scores(self) -> DataFrame:
         return self.table("gcs")
 
 
-def open_study(spark: SparkSession, data_dir: str, spec: GridSpec = GridSpec()) -> StudyData:
+def open_study(
+    spark: SparkSession,
+    data_dir: str,
+    spec: GridSpec = GridSpec(),
+    settings: StudySettings = StudySettings(),
+) -> StudyData:
     """The study on a folder of Parquet source tables."""
-    return StudyData(parquet_tables(spark, data_dir), spec)
+    return StudyData(parquet_tables(spark, data_dir), spec, settings)
+
+
+def open_extracted_study(
+    spark: SparkSession, extracts_dir: str, settings: StudySettings = StudySettings()
+) -> StudyData:
+    """The series, means and grid of a folder of extracts."""
+    return ExtractedStudyData(open_extracts(spark, extracts_dir, _GRID_INPUTS), settings=settings)

@@ -5,7 +5,7 @@ spread over many tasks. No record may span lines.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +17,8 @@ from wardflow.sources import files
 from wardflow.sources.tables import SCHEMAS, Tables, read_table, table_path
 from wardflow.sources.workspace import materialize
 
+_MAX_VIEW_COLUMNS = 100_000
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files below a folder, numbered from 1 within each file.
@@ -79,16 +81,24 @@ class Delivery:
     """A set of CSV files, each of which belongs to the table that its name ends with.
 
     A line is well formed if it has as many fields as its file's header. Empty lines are ignored.
+    `table_names` assigns files to other tables, by their name or the last folders of their path.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, table_names: Mapping[str, str] | None = None):
         self._lines = lines
+        path = F.concat(F.lit("/"), "path")
+        most_specific_first = sorted((table_names or {}).items(), key=lambda item: -len(item[0]))
+        chosen = (
+            F.when(path.endswith("/" + file.lstrip("/")), table.lower())
+            for file, table in most_specific_first
+        )
+        self._table_name = F.coalesce(*chosen, table_name(F.col("path")))
 
     @cached_property
     def _headers(self) -> DataFrame:
         names = F.transform(split_fields(F.col("line")), lambda field: F.lower(unquote(field)))
         headers = self._lines.where("line_no = 1 AND line != ''").select(
-            "path", table_name(F.col("path")).alias("table_name"), names.alias("header")
+            "path", self._table_name.alias("table_name"), names.alias("header")
         )
         return materialize(headers, "headers")
 
@@ -102,7 +112,7 @@ class Delivery:
         # Generating `fields` keeps Spark from copying the split into every filter that uses it.
         return (
             lines.join(self._headers, "path", "left")
-            .withColumn("table_name", F.coalesce("table_name", table_name(F.col("path"))))
+            .withColumn("table_name", F.coalesce("table_name", self._table_name))
             .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
             .selectExpr(
                 "*",
@@ -123,15 +133,21 @@ class Delivery:
         )
 
     def register_views(self) -> list[str]:
-        """Make each table a temporary view with the text columns of all its files' headers."""
+        """Make each table a temporary view with the text columns of all its files' headers.
+
+        A delivery whose files would make an unreasonable number of tables is refused.
+        """
         catalogue = (
             self._headers.select("table_name", F.posexplode("header").alias("place", "column"))
             .where(F.isnotnull("column"))
             .groupBy("table_name", "column")
             .agg(F.min("place").alias("place"))
         )
+        entries = catalogue.take(_MAX_VIEW_COLUMNS + 1)
+        if len(entries) > _MAX_VIEW_COLUMNS:
+            raise ValueError(f"The delivery's tables have over {_MAX_VIEW_COLUMNS} columns in all")
         columns = defaultdict(list)
-        for entry in sorted(catalogue.collect(), key=lambda row: (row.place, row.column)):
+        for entry in sorted(entries, key=lambda row: (row.place, row.column)):
             columns[entry.table_name].append(entry.column)
 
         records = self._split_lines.where("is_record AND well_formed")
@@ -175,8 +191,10 @@ class Delivery:
         )
 
 
-def open_delivery(spark: SparkSession, folder: str) -> Delivery:
+def open_delivery(
+    spark: SparkSession, folder: str, table_names: Mapping[str, str] | None = None
+) -> Delivery:
     """The delivery in a folder: its `csv_lines` table if there is one, else the files below it."""
     if files.exists(spark, table_path(folder, "csv_lines")):
-        return Delivery(read_table(spark, folder, "csv_lines"))
-    return Delivery(read_lines(spark, folder))
+        return Delivery(read_table(spark, folder, "csv_lines"), table_names)
+    return Delivery(read_lines(spark, folder), table_names)

@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardflow.presets import CHART_ITEMS, COMORBIDITIES, LAB_ITEMS, OUTPUT_ITEMS
 from wardflow.session import run_together
+from wardflow.sources.tables import MissingColumnError, Tables
 
 _BY_ADMISSION = (
     "row_id bigint, subject_id bigint, hadm_id bigint, charttime timestamp_ntz, value string"
@@ -43,6 +44,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Values may hold line breaks, so a file cannot be split when it is read back.
+_ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(
@@ -56,7 +59,8 @@ def write_csv(
         rows = rows.repartition(1)
     if order:
         rows = rows.sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
-    rows.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(path, mode="overwrite")
+    writer = rows.write.option("maxRecordsPerFile", 0 if single_file else _ROWS_PER_FILE)
+    writer.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(path, mode="overwrite")
 
 
 def write_extracts(
@@ -75,9 +79,28 @@ def write_extracts(
     run_together(spark, [partial(write, name) for name in extracts])
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+
+
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One extract with its declared types. Reading fails on a wrong header or a broken row."""
-    reader = spark.read.schema(EXTRACT_SCHEMAS[name]).options(
-        **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST"
-    )
-    return reader.csv(f"{folder}/{name}")
+    return _reader(spark).schema(EXTRACT_SCHEMAS[name]).csv(f"{folder}/{name}")
+
+
+def open_extracts(spark: SparkSession, folder: str, needed: Mapping[str, Sequence[str]]) -> Tables:
+    """The needed columns of some extracts, found by name wherever they stand in the files.
+
+    A missing extract or column is an error at once, before anything is computed.
+    """
+
+    def read(name: str) -> DataFrame:
+        path = f"{folder}/{name}"
+        header = [column.lower() for column in _reader(spark).csv(path).columns]
+        if missing := [column for column in needed[name] if column not in header]:
+            raise MissingColumnError(f"{path} lacks the columns {', '.join(missing)}")
+        declared = {column.name: column for column in StructType.fromDDL(EXTRACT_SCHEMAS[name])}
+        fields = [declared.get(column, StructField(column, StringType())) for column in header]
+        return _reader(spark).schema(StructType(fields)).csv(path).select(*needed[name])
+
+    return dict(zip(needed, run_together(spark, [partial(read, name) for name in needed]))).get
