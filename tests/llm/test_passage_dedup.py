@@ -74,8 +74,8 @@ def test_exact_repeats_are_all_found_and_nothing_else(spark, monkeypatch, segmen
     rng = random.Random(0)
     hot, short, long = prose(rng, 50), prose(rng, 49), prose(rng, 9_000)
     listed = [*ODD_TEXTS, long, f"{prose(rng, 33)} {long.upper()}", f"{hot}\n{hot}", "again " * 300]
-    listed += [f"{prose(rng, n)} {part}\t{prose(rng, n)}" for n in range(40) for part in (hot, short)]
-    for _ in range(40):
+    for n in range(40):
+        listed += [f"{prose(rng, n)} {part}\t{prose(rng, n)}" for part in (hot, short)]
         # The earliest holder of most signatures has too little of the passage to match it.
         words = invented_words(rng, 50)
         listed += [" ".join(part + invented_words(rng, 30)) for part in (words[:44], words, words)]
@@ -92,7 +92,7 @@ def test_near_repeats_are_found_and_distant_ones_are_not(spark):
         edit = [["changed"], [], [words[35], "inserted"]][n % 3]
         texts[n] = " ".join(words)
         texts[100 + n] = " ".join([*invented_words(rng, 9), *words[:35], *edit, *words[36:]])
-        texts[200 + n] = " ".join(f"{w}!" if place % 20 == 0 else w for place, w in enumerate(words))
+        texts[200 + n] = " ".join(w if place % 20 else f"{w}!" for place, w in enumerate(words))
     removed = removed_words(remove_repeated_passages(documents(spark, texts)), texts)
     assert sum(len(removed[n]) >= 50 and min(removed[n]) >= 9 for n in range(100, 200)) >= 92
     assert not any(removed[n] for n in [*range(100), *range(200, 300)])

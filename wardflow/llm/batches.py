@@ -1,4 +1,4 @@
-"""Helpers for the Arrow batches that tasks work on."""
+"""Helpers for the Arrow batches and NumPy arrays that tasks work on."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema. It needs a session, so call it outside the tasks."""
@@ -32,3 +34,25 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
 def offsets(lengths: Iterable[int]) -> np.ndarray:
     """Where consecutive items of these lengths start, followed by where the last one ends."""
     return np.cumsum(np.fromiter((0, *lengths), np.int64))
+
+
+def sorted_distinct(*arrays: np.ndarray) -> np.ndarray:
+    """The distinct values of some arrays. For integers this is far faster than `np.unique`."""
+    values = np.sort(np.concatenate(arrays))
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scramble of unsigned 64-bit values."""
+    values = values * _MULTIPLIER
+    return values ^ values >> 32
+
+
+def run_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every `width` consecutive values, built by doubling."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = mixed(values[:-step] * _MULTIPLIER + values[step:])
+        covered += step
+    return values

@@ -13,32 +13,18 @@ from typing import NamedTuple
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+from wardflow.llm.batches import mixed, run_hashes
+
 # Equal hashes are ordered by a scrambled position, which keeps the tree of a repetitive text flat.
 MAX_TOKENS = 1 << 16
 _SCRAMBLE = 40503
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, MAX_TOKENS)
-_MULTIPLIER = 0x9E3779B97F4A7C15
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = values * np.uint64(_MULTIPLIER)
-    return values ^ values >> 32
-
-
-def run_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every `width` consecutive values, built by doubling."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = _mixed(_mixed(values[:-step]) + values[step:])
-        covered += step
-    return values
 
 
-def shingle_tokens(text: bytes, shingle_words: int) -> np.ndarray:
-    """A 64-bit hash of each word shingle of a text, with A to Z in lower case."""
-    words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
-    return run_hashes(words, shingle_words)
+def shingle_tokens(text: bytes, shingle_words: int, words: slice = slice(None)) -> np.ndarray:
+    """A 64-bit hash of each shingle of some words of a text, with A to Z in lower case."""
+    hashes = np.fromiter(map(xxh3_64_intdigest, text.lower().split()[words]), np.uint64)
+    return run_hashes(hashes, shingle_words)
 
 
 class Windows(NamedTuple):
@@ -114,7 +100,7 @@ class Texts:
         covering = [np.searchsorted(starts, first, "right") - 1 for starts in firsts]
         signature, last = np.zeros(len(first), np.uint64), self.stops[-1]
         for w, index in zip(windows, covering):
-            signature = _mixed(signature + w.min_hash[index])
+            signature = mixed(signature + w.min_hash[index])
             last = np.minimum(last, np.minimum(w.centre, w.right - self.width)[index])
         centre = windows[0].centre[covering[0]]
         return Runs(first, last - first + 1, centre, signature.view(np.int64))

@@ -11,15 +11,15 @@
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import arrow_schema, slices
-from wardflow.llm.compact_windows import MAX_TOKENS, Texts, run_hashes, shingle_tokens
+from wardflow.llm.batches import arrow_schema, run_hashes, slices, sorted_distinct
+from wardflow.llm.compact_windows import MAX_TOKENS, Texts, shingle_tokens
 from wardflow.llm.corpus import WORD, document_texts, scratch
 from wardflow.operators.joins import lookup
 from wardflow.sources.workspace import release
@@ -29,6 +29,7 @@ _VERDICT_SCHEMA = (
     f"doc_id bigint, spans {_SPANS}, open_starts array<bigint>, open_digests array<bigint>"
 )
 _CUT_SCHEMA = f"text string, removed_words bigint, spans {_SPANS}"
+_SEGMENT_KEY = ["doc_id", "segment"]
 _TEXT_BYTES_PER_SLICE = 1 << 19
 _HOT_SAMPLE_ONE_IN = 256
 _MAX_HOT_SIGNATURES = 100_000
@@ -112,12 +113,6 @@ def _runs(segments: DataFrame, search: PassageSearch, hot: np.ndarray) -> DataFr
     return segments.mapInArrow(find, "signature bigint, salt bigint, doc_id bigint, run bigint")
 
 
-def _unpacked(runs: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first word, count and centre word of packed runs."""
-    packed = runs.values.to_numpy()
-    return packed >> 32, packed >> 16 & 0xFFFF, (packed >> 32) + (packed & 0xFFFF)
-
-
 def _shared_runs(segments: DataFrame, search: PassageSearch) -> DataFrame:
     """The runs whose signature occurs more than once, found in a single shuffle.
 
@@ -133,14 +128,14 @@ def _shared_runs(segments: DataFrame, search: PassageSearch) -> DataFrame:
     return counted.where("salt > 0 OR holders > 1").select("signature", "doc_id", "run")
 
 
-def _segment_pairs(shared: DataFrame, segments: DataFrame, search: PassageSearch) -> DataFrame:
-    """Pairs of a segment and an earlier source, with their texts and the runs that they share."""
+def _segment_pairs(shared: DataFrame, search: PassageSearch) -> DataFrame:
+    """Pairs of a segment and an earlier source segment, with the runs that they share."""
     earliest = shared.groupBy("signature").agg(F.min(F.struct("doc_id", "run")).alias("source"))
 
     def segment_of(run: str) -> Column:
         return F.floor(F.shiftright(run, 32) / search.segment_passages).cast("int")
 
-    pairs = (
+    return (
         lookup(shared, earliest, "signature")
         .where(F.struct("doc_id", "run") != F.col("source"))
         .groupBy(
@@ -153,75 +148,108 @@ def _segment_pairs(shared: DataFrame, segments: DataFrame, search: PassageSearch
         .withColumns({"runs": F.col("matches.run"), "source_runs": F.col("matches.source")})
         .drop("matches")
     )
+
+
+def _involved_segments(pairs: DataFrame, segments: DataFrame) -> DataFrame:
+    both_sides = "stack(2, doc_id, segment, source_id, source_segment) AS (doc_id, segment)"
+    return segments.join(pairs.selectExpr(both_sides).distinct(), _SEGMENT_KEY, "left_semi")
+
+
+def _with_texts(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     sources = segments.toDF("source_id", "source_segment", "source_text")
-    return pairs.join(segments, ["doc_id", "segment"]).join(sources, sources.columns[:2])
+    return pairs.join(segments, _SEGMENT_KEY).join(sources, ["source_id", "source_segment"])
+
+
+class _Excerpt(NamedTuple):
+    """The tokens of a text that some runs cover. Positions count from word `origin`."""
 
+    origin: int
+    tokens: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+    centre: np.ndarray
 
-def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
-    """Which of `size` places lie in any of the half-open intervals."""
-    change = np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1)
-    return np.cumsum(change)[:size] > 0
+
+def _excerpt(text: pa.BinaryScalar, runs: pa.ListScalar, search: PassageSearch) -> _Excerpt:
+    packed = runs.values.to_numpy()
+    first, count = packed >> 32, packed >> 16 & 0xFFFF
+    origin = int(first.min())
+    first = first - origin
+    start = origin % search.segment_passages
+    words = slice(start, start + (first + count).max() + search.min_words - 1)
+    tokens = shingle_tokens(text.as_py(), search.shingle_words, words)
+    return _Excerpt(origin, tokens, first, count, first + (packed & 0xFFFF))
+
+
+def _facing_passages(own: _Excerpt, source: _Excerpt) -> tuple[np.ndarray, np.ndarray]:
+    """The start of each passage of each run, and the start that its centre aligns in the source."""
+    run = np.repeat(np.arange(len(own.count)), own.count)
+    starts = np.arange(len(run)) + (own.first + own.count - np.cumsum(own.count))[run]
+    return starts, starts + (source.centre - own.centre)[run]
 
 
 def _n_distinct(rows: np.ndarray) -> np.ndarray:
-    return np.count_nonzero(np.diff(np.sort(rows)), axis=1) + 1
+    ordered = np.sort(rows)
+    return (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1, dtype=np.int32) + 1
 
 
 def _similar_parts(
-    passages: np.ndarray, sources: np.ndarray, starts: np.ndarray, threshold: float
+    own: _Excerpt, source: _Excerpt, starts: np.ndarray, facing: np.ndarray, search: PassageSearch
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Of the passages that match their source, the range from first to last common token."""
+    """Of the passages that match the one they face, the range from first to last common token."""
+    starts, facing = np.divmod(sorted_distinct(starts * MAX_TOKENS + facing), MAX_TOKENS)
+    # Small numbers in place of the hashes sort and compare several times faster.
+    _, numbers = np.unique(np.concatenate([own.tokens, source.tokens]), return_inverse=True)
+    numbers, steps = numbers.astype(np.int32), np.arange(search.width)
+    passages = numbers[starts[:, None] + steps]
+    sources = numbers[facing[:, None] + (steps + len(own.tokens))]
     n_either = _n_distinct(np.hstack([passages, sources]))
     n_both = _n_distinct(passages) + _n_distinct(sources) - n_either
-    similar = n_both / n_either >= threshold
-    common = (passages[similar, :, None] == sources[similar, None, :]).any(axis=2)
-    stops = starts[similar] + passages.shape[1]
-    return starts[similar] + common.argmax(axis=1), stops - common[:, ::-1].argmax(axis=1)
+    similar = n_both / n_either >= search.threshold
+    common = (passages[similar].T[:, None] == sources[similar].T).any(axis=1)
+    starts = starts[similar]
+    return starts + common.argmax(axis=0), starts + search.width - common[::-1].argmax(axis=0)
+
+
+def _joined_ranges(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """The union of half-open ranges below `size`, as rows of start and stop."""
+    opened, closed = (np.bincount(edges + 1, minlength=size + 2) for edges in (starts, stops))
+    inside = (opened - closed).cumsum() > 0
+    return np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
 
 
 def _verify(pair: pa.StructScalar, search: PassageSearch) -> dict:
     """The spans of a segment that repeat its source, and its candidates that have no copy there."""
     doc_id, source_id = pair["doc_id"].as_py(), pair["source_id"].as_py()
-    origin = pair["segment"].as_py() * search.segment_passages
-    source_origin = pair["source_segment"].as_py() * search.segment_passages
-    tokens = shingle_tokens(pair["text"].as_py(), search.shingle_words)
-    source_tokens = shingle_tokens(pair["source_text"].as_py(), search.shingle_words)
-    passages = sliding_window_view(tokens, search.width)
-    sources = sliding_window_view(source_tokens, search.width)
-    # Within one document, a source must end before its repeat begins.
-    latest_source = np.full(len(passages), len(sources) - 1)
+    own = _excerpt(pair["text"], pair["runs"], search)
+    source = _excerpt(pair["source_text"], pair["source_runs"], search)
+    digests, source_digests = (run_hashes(side.tokens, search.width) for side in (own, source))
+    latest_source = np.full(len(digests), len(source_digests) - 1)
     if doc_id == source_id:
-        apart = np.arange(len(passages)) + origin - source_origin - search.min_words
+        # Within one document, a source must end before its repeat begins.
+        apart = np.arange(len(digests)) + own.origin - source.origin - search.min_words
         latest_source = np.minimum(latest_source, apart)
 
-    digests = run_hashes(tokens, search.width)
-    known, places = np.unique(run_hashes(source_tokens, search.width), return_index=True)
-    nearest = np.searchsorted(known, digests) % len(known)
-    copied = (known[nearest] == digests) & (places[nearest] <= latest_source)
-    parts = [(np.flatnonzero(copied), np.flatnonzero(copied) + search.width)]
+    order = source_digests.argsort(kind="stable")
+    twin = order[source_digests.searchsorted(digests, sorter=order) % len(order)]
+    copied = (source_digests[twin] == digests) & (twin <= latest_source)
+    starts, facing = _facing_passages(own, source)
+    open_starts = np.flatnonzero((np.bincount(starts) > 0) & ~copied)
 
-    first, count, centre = _unpacked(pair["runs"])
-    first = first - origin
-    shifts = (_unpacked(pair["source_runs"])[2] - source_origin) - (centre - origin)
-    is_open = _covered(first, first + count, len(passages)) & ~copied
-    for shift in np.unique(shifts) if is_open.any() else ():
-        aligned = shifts == shift
-        in_runs = _covered(first[aligned], (first + count)[aligned], len(passages))
-        starts = np.flatnonzero(in_runs & is_open & (latest_source >= 0))
-        facing = np.clip(starts + shift, 0, latest_source[starts])
-        parts.append(_similar_parts(passages[starts], sources[facing], starts, search.threshold))
-
-    repeated = _covered(*map(np.concatenate, zip(*parts)), len(tokens))
-    edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)) + origin
+    parts = [(np.flatnonzero(copied), np.flatnonzero(copied) + search.width)]
+    if (tried := ~copied[starts] & (latest_source[starts] >= 0)).any():
+        facing = np.minimum(np.maximum(facing, 0), latest_source[starts])
+        parts.append(_similar_parts(own, source, starts[tried], facing[tried], search))
+    repeated = _joined_ranges(*map(np.concatenate, zip(*parts)), len(own.tokens)) + own.origin
     return {
         "doc_id": doc_id,
         "spans": [
             (start, stop + search.shingle_words - 1, source_id)
-            for start, stop in edges.reshape(-1, 2).tolist()
+            for start, stop in repeated.tolist()
             if stop - start >= search.width
         ],
-        "open_starts": np.flatnonzero(is_open) + origin,
-        "open_digests": digests[is_open].view(np.int64),
+        "open_starts": open_starts + own.origin,
+        "open_digests": digests[open_starts].view(np.int64),
     }
 
 
@@ -252,9 +280,11 @@ def _repeated_spans(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
     segments = _segments(texts, search)
     shared = scratch(_shared_runs(segments, search), "shared-runs")
-    pairs = _segment_pairs(shared, segments, search)
-    verdicts = scratch(pairs.mapInArrow(verify, _VERDICT_SCHEMA), "verdicts")
+    pairs = scratch(_segment_pairs(shared, search), "segment-pairs")
     release(shared)
+    involved = scratch(_involved_segments(pairs, segments), "segments")
+    verdicts = scratch(_with_texts(pairs, involved).mapInArrow(verify, _VERDICT_SCHEMA), "verdicts")
+    release(pairs, involved)
     verified = verdicts.select("doc_id", F.inline("spans"))
     return verified.unionByName(_copies_among_open(verdicts, search.min_words))
 
