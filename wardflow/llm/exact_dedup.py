@@ -6,7 +6,7 @@ merged, and only texts whose fingerprint was counted more than once are compared
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from wardflow.operators.joins import lookup
 _DIGEST_BITS = 60
 _FINGERPRINTS_PER_SHARD = 1 << 20
 _MIN_SHARD_BITS = 4
+_BATCHES_AT_ONCE = 256
 
 
 def repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
@@ -29,16 +30,16 @@ def repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
     key_bits = max(bits - max(needed, _MIN_SHARD_BITS), 0)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        column = pa.chunked_array([batch["fingerprint"] for batch in batches], pa.int64())
-        values, counts = np.unique(column.to_numpy(), return_counts=True)
-        shards, keys = np.divmod(values, 1 << key_bits)
-        starts = np.flatnonzero(np.diff(shards, prepend=-1))
-        rows = [
-            QuotientFilter.from_sorted(keys[start:stop], counts[start:stop], key_bits)._asdict()
-            | {"shard": shards[start]}
-            for start, stop in pairwise([*starts, len(keys)])
-        ]
-        yield pa.RecordBatch.from_pylist(rows, filter_schema)
+        while columns := [batch["fingerprint"] for batch in islice(batches, _BATCHES_AT_ONCE)]:
+            values, counts = np.unique(np.concatenate(columns), return_counts=True)
+            shards, keys = np.divmod(values, 1 << key_bits)
+            starts = np.flatnonzero(np.diff(shards, prepend=-1))
+            rows = [
+                QuotientFilter.from_sorted(keys[start:stop], counts[start:stop], key_bits)._asdict()
+                | {"shard": shards[start]}
+                for start, stop in pairwise([*starts, len(keys)])
+            ]
+            yield pa.RecordBatch.from_pylist(rows, filter_schema)
 
     def merge(table: pa.Table) -> pa.Table:
         parts = [QuotientFilter(**row) for row in table.drop_columns("shard").to_pylist()]
