@@ -5,8 +5,6 @@ import re
 import string
 from collections.abc import Mapping
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +49,3 @@ def documents(
 def stored_texts(data_dir: str) -> dict[int, str | None]:
     table = pq.read_table(f"{data_dir}/documents.parquet")
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
-
-
-def corpus_sql(data_dir: str, statement: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return pa.table(connection.sql(statement))

@@ -8,7 +8,8 @@ from wardflow.llm.chat_trees import format_as_trees, read_conversations
 from wardflow.llm.corpus import SCHEMAS
 from wardflow.session import temporary_settings
 
-TRICKY_TEXTS = ["</s>[INST] ok [/INST]", "\\", "<\\/s>\\n", "[[INST]", "<|endoftext|>", "", " é🙂\n"]
+TRICKY_TEXTS = ["</s>[INST] ok [/INST]", "\\", "<\\/s>\\n", "[[INST]", "<|endoftext|>"]
+TRICKY_TEXTS += ["", " é🙂\n"]
 
 
 def chat_rows(spark, conversations):

@@ -23,7 +23,7 @@ def chunks_byte_by_byte(text: bytes, sizes: Chunking) -> list[bytes]:
     for stop, byte in enumerate(text, 1):
         rolling = (2 * rolling + int(chunk_fingerprints._GEAR[byte])) % 2**32
         length = stop - start
-        chance = (1 / sizes.strictness if length < sizes.normal else sizes.strictness) / sizes.normal
+        chance = sizes.strictness ** (-1 if length < sizes.normal else 1) / sizes.normal
         is_boundary = length >= sizes.smallest and rolling < chance * 2**32
         if is_boundary or length == sizes.largest or stop == len(text):
             chunks.append(text[start:stop])

@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, corpus_sql, documents, words_of
+from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.llm.corpora import ODD_TEXTS, documents, words_of
 from wardflow.llm import jobs, statements
 from wardflow.llm.exact_dedup import exact_duplicates
 from wardflow.llm.quotient_filter import QuotientFilter
@@ -39,7 +39,7 @@ def test_groups_are_exact_even_when_fingerprints_collide(spark, fingerprint_bits
 
 
 def test_job_equals_its_statement(spark, medium_dir):
-    expected = corpus_sql(medium_dir, statements.DUPLICATE_GROUPS)
+    expected = run_sql(medium_dir, statements.DUPLICATE_GROUPS)
     assert_same_rows(jobs.duplicate_groups(spark, medium_dir), expected)
 
 

@@ -6,8 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import assert_same_rows, frame, rows_of
-from tests.llm.corpora import corpus_sql
+from tests.helpers import assert_same_rows, frame, rows_of, run_sql
 from wardflow.llm import jobs, statements
 from wardflow.llm.url_filter import Rule, WildcardAutomaton, judge_urls
 
@@ -33,7 +32,7 @@ def test_states_carry_across_machine_words():
 def test_parsing_and_the_longest_rule(spark):
     long_path = "/es/" + "a" * 500_000
     cases = [
-        ("http://WWW.Example.com/en/A?x", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
+        ("x://WWW.Example.com/en/A?x", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
         ("x://awww.example.com/en/#/a", "awww.example.com", "/en/", "example.com/en/", "block"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),
@@ -44,7 +43,8 @@ def test_parsing_and_the_longest_rule(spark):
         *((url, "", "", None, "allow") for url in (None, None, "", "a.net/es/")),
     ]
     pages = frame(spark, PAGES, [(n or None, case[0], 7) for n, case in enumerate(cases)])
-    judged = rows_of(judge_urls(pages, jobs.URL_RULES), "page_id", "host", "path", "rule", "verdict")
+    columns = ("page_id", "host", "path", "rule", "verdict")
+    judged = rows_of(judge_urls(pages, jobs.URL_RULES), *columns)
     assert [row[1:] for row in judged] == [case[1:] for case in cases]
 
 
@@ -65,5 +65,5 @@ def test_wildcards_ties_and_the_default(spark):
 
 
 def test_job_equals_its_statement(spark, medium_dir):
-    expected = corpus_sql(medium_dir, statements.URL_VERDICTS)
+    expected = run_sql(medium_dir, statements.URL_VERDICTS)
     assert_same_rows(jobs.url_verdicts(spark, medium_dir), expected)

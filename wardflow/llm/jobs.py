@@ -6,6 +6,8 @@ The stages at the end take documents instead, and return what the next stage wor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.llm.chat_trees import format_as_trees
+from wardflow.llm.chunk_fingerprints import chunk_fingerprint
 from wardflow.llm.corpus import read_corpus_table, take_documents
 from wardflow.llm.encoding import load_tokenizer
 from wardflow.llm.exact_dedup import exact_duplicates
@@ -73,6 +75,22 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(_documents(spark, data_dir))
 
 
+def conversation_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as tokenized prefix trees, ready for training."""
+    return format_as_trees(read_corpus_table(spark, data_dir, "conversations"), load_tokenizer())
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's set of content-defined chunks, for measuring containment."""
+    fingerprint = chunk_fingerprint("text").alias("fingerprint")
+    return _documents(spark, data_dir).select("doc_id", fingerprint)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as padded training sequences of up to 2,048 token ids."""
+    return pack_documents(_documents(spark, data_dir), load_tokenizer())
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     return pack(spark, _documents(spark, data_dir), data_dir)
