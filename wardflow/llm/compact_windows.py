@@ -7,7 +7,7 @@ contains the node has the node as its min-hash. Only windows as wide as a passag
 text has about two of those per passage length.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +21,9 @@ _SCRAMBLE = 40503
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, MAX_TOKENS)
 
 
-def shingle_tokens(text: bytes, shingle_words: int, words: slice = slice(None)) -> np.ndarray:
-    """A 64-bit hash of each shingle of some words of a text, with A to Z in lower case."""
-    hashes = np.fromiter(map(xxh3_64_intdigest, text.lower().split()[words]), np.uint64)
-    return run_hashes(hashes, shingle_words)
+def shingle_tokens(words: Iterable[bytes], shingle_words: int) -> np.ndarray:
+    """A 64-bit hash of each shingle of the words."""
+    return run_hashes(np.fromiter(map(xxh3_64_intdigest, words), np.uint64), shingle_words)
 
 
 class Windows(NamedTuple):
@@ -59,7 +58,7 @@ class Texts:
         # A spare token at the end lets a span stop after the last real one.
         self._tokens = np.concatenate([*tokens, np.zeros(1, np.uint64)])
         positions = np.arange(self.stops[-1]) - np.repeat(self.starts, lengths)
-        self._tie_breaks = np.append(positions * _SCRAMBLE % MAX_TOKENS, 0).astype(np.uint64)
+        self._tie_breaks = np.append(positions * _SCRAMBLE & MAX_TOKENS - 1, 0).astype(np.uint64)
 
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The index of the text that holds each token position."""
@@ -73,18 +72,18 @@ class Texts:
     def windows(self, function: int) -> Windows:
         """The nodes that span `width` tokens or more, found level by level in all trees at once."""
         ranks, levels = self.ranks(function), []
-        left, right, origin = self.starts, self.stops, self.starts
-        while len(left):
-            least = np.minimum.reduceat(ranks, np.column_stack([left, right]).ravel())[::2]
-            centre = origin + (least * np.uint64(_UNSCRAMBLE) % MAX_TOKENS).astype(np.int64)
-            levels.append((left, centre, right, least // MAX_TOKENS))
-            left = np.column_stack([left, centre + 1]).ravel()
-            right = np.column_stack([centre, right]).ravel()
-            wide = right - left >= self.width
-            left, right, origin = left[wide], right[wide], np.repeat(origin, 2)[wide]
-        windows = Windows(*map(np.concatenate, zip(*levels)))
-        order = np.argsort(windows.centre)
-        return Windows(*(column[order] for column in windows))
+        spans, origin = np.column_stack([self.starts, self.stops]), self.starts
+        while len(spans):
+            least = np.minimum.reduceat(ranks, spans.ravel())[::2]
+            centre = origin + (least * _UNSCRAMBLE & MAX_TOKENS - 1).view(np.int64)
+            levels.append((spans, centre, least))
+            children = spans.repeat(2, axis=0)
+            children[::2, 1], children[1::2, 0] = centre, centre + 1
+            (wide,) = (children[:, 1] - children[:, 0] >= self.width).nonzero()
+            spans, origin = children.take(wide, axis=0), origin[wide >> 1]
+        spans, centre, least = map(np.concatenate, zip(*levels))
+        order = centre.argsort(kind="stable")
+        return Windows(spans[order, 0], centre[order], spans[order, 1], least[order] // MAX_TOKENS)
 
     def runs(self, functions: Sequence[int]) -> Runs:
         """Join the windows of several functions on the intervals of passages that they cover.

@@ -8,29 +8,33 @@
    All such passages are grouped by a digest, so no exact repeat is ever missed.
 """
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import arrow_schema, run_hashes, slices, sorted_distinct
+from wardflow.llm.batches import arrow_schema, offsets, run_hashes, slices, sorted_distinct
 from wardflow.llm.compact_windows import MAX_TOKENS, Texts, shingle_tokens
 from wardflow.llm.corpus import WORD, document_texts, scratch
 from wardflow.operators.joins import lookup
 from wardflow.sources.workspace import release
 
-_SPANS = "array<struct<start: bigint, stop: bigint, source_id: bigint>>"
-_VERDICT_SCHEMA = (
-    f"doc_id bigint, spans {_SPANS}, open_starts array<bigint>, open_digests array<bigint>"
+_VERDICT_SCHEMA = "doc_id bigint, start bigint, stop bigint, source_id bigint, digest bigint"
+_CUT_SCHEMA = (
+    "text string, removed_words bigint, "
+    "spans array<struct<start: bigint, stop: bigint, source_id: bigint>>"
 )
-_CUT_SCHEMA = f"text string, removed_words bigint, spans {_SPANS}"
+_UNCUT = {"text": None, "removed_words": 0, "spans": []}
 _SEGMENT_KEY = ["doc_id", "segment"]
-_TEXT_BYTES_PER_SLICE = 1 << 19
+_SIGNED_BYTES_AT_ONCE = 1 << 20
+_VERIFIED_BYTES_AT_ONCE = 1 << 17
 _HOT_SAMPLE_ONE_IN = 256
 _MAX_HOT_SIGNATURES = 100_000
 _SALTS = 65_521
@@ -81,36 +85,43 @@ def _segments(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _runs(segments: DataFrame, search: PassageSearch, hot: np.ndarray) -> DataFrame:
-    """The runs of all passages, with a `salt` above zero where the signature is `hot`.
+    """The runs of all passages, under a `key` that is their signature XOR a `salt`.
+
+    The salt is zero unless the signature is `hot`.
 
     To keep the shuffle small, `run` packs the run's first word in the document, its count, and how
     far its centre lies after the first word, into 32, 16 and 16 bits.
     """
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _TEXT_BYTES_PER_SLICE):
-            tokens = [shingle_tokens(text.as_py(), search.shingle_words) for text in batch["text"]]
-            rows = [row for row, own in enumerate(tokens) if len(own) >= search.width]
-            if not rows:
+        hot_index = pd.Index(hot)
+        for batch in slices(batches, "text", _SIGNED_BYTES_AT_ONCE):
+            words = [text.lower().split() for text in batch["text"].to_pylist()]
+            tokens = shingle_tokens(chain.from_iterable(words), search.shingle_words)
+            bounds = offsets(map(len, words))
+            rows = np.flatnonzero(np.diff(bounds) >= search.min_words)
+            if not len(rows):
                 continue
-            texts = Texts([tokens[row] for row in rows], search.width)
+            stops = bounds[1:] - search.shingle_words + 1
+            texts = Texts([tokens[bounds[row] : stops[row]] for row in rows], search.width)
             doc_ids = batch["doc_id"].to_numpy()[rows].astype(np.int64)
             segment = batch["segment"].to_numpy()[rows].astype(np.int64)
             to_word = segment * search.segment_passages - texts.starts
             for band in np.arange(search.bands * search.band_hashes).reshape(search.bands, -1):
                 first, count, centre, signature = texts.runs(band.tolist())
                 owner = texts.owners(first)
-                is_hot = np.searchsorted(hot, signature) < np.searchsorted(hot, signature, "right")
+                is_hot = hot_index.get_indexer(signature) >= 0
+                salt = np.where(is_hot, doc_ids[owner] % _SALTS + 1, 0)
                 yield pa.record_batch(
                     {
-                        "signature": signature,
-                        "salt": np.where(is_hot, doc_ids[owner] % _SALTS + 1, 0),
+                        "key": signature ^ salt,
+                        "salt": salt,
                         "doc_id": doc_ids[owner],
                         "run": (first + to_word[owner]) << 32 | count << 16 | (centre - first),
                     }
                 )
 
-    return segments.mapInArrow(find, "signature bigint, salt bigint, doc_id bigint, run bigint")
+    return segments.mapInArrow(find, "key bigint, salt bigint, doc_id bigint, run bigint")
 
 
 def _shared_runs(segments: DataFrame, search: PassageSearch) -> DataFrame:
@@ -120,12 +131,13 @@ def _shared_runs(segments: DataFrame, search: PassageSearch) -> DataFrame:
     so their runs are spread over all tasks instead of being counted in one.
     """
     sampled = segments.where(F.xxhash64("doc_id") % _HOT_SAMPLE_ONE_IN == 0)
-    counts = _runs(sampled, search, np.empty(0, np.int64)).groupBy("signature").count()
+    counts = _runs(sampled, search, np.empty(0, np.int64)).groupBy("key").count()
     frequent = counts.where("count > 1").orderBy(F.desc("count")).limit(_MAX_HOT_SIGNATURES)
-    hot = np.sort(frequent.toArrow()["signature"].to_numpy())
-    holders = F.count("*").over(Window.partitionBy("signature", "salt"))
+    hot = frequent.toArrow()["key"].to_numpy()
+    holders = F.count("*").over(Window.partitionBy("key"))
     counted = _runs(segments, search, hot).withColumn("holders", holders)
-    return counted.where("salt > 0 OR holders > 1").select("signature", "doc_id", "run")
+    shared = counted.where("salt > 0 OR holders > 1")
+    return shared.selectExpr("key ^ salt AS signature", "doc_id", "run")
 
 
 def _segment_pairs(shared: DataFrame, search: PassageSearch) -> DataFrame:
@@ -160,28 +172,43 @@ def _with_texts(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     return pairs.join(segments, _SEGMENT_KEY).join(sources, ["source_id", "source_segment"])
 
 
-class _Excerpt(NamedTuple):
-    """The tokens of a text that some runs cover. Positions count from word `origin`."""
+class _Excerpts(NamedTuple):
+    """The parts of several texts that their runs cover, end to end.
+
+    Attributes:
+        bounds: where each excerpt starts among the `tokens`, and where the last ends.
+        owners: the excerpt of each position.
+        to_word: for each excerpt, what turns a position into a word number of the document.
+        first, count, centre: the runs, as positions.
+    """
 
-    origin: int
     tokens: np.ndarray
+    bounds: np.ndarray
+    owners: np.ndarray
+    to_word: np.ndarray
     first: np.ndarray
     count: np.ndarray
     centre: np.ndarray
 
 
-def _excerpt(text: pa.BinaryScalar, runs: pa.ListScalar, search: PassageSearch) -> _Excerpt:
-    packed = runs.values.to_numpy()
-    first, count = packed >> 32, packed >> 16 & 0xFFFF
-    origin = int(first.min())
-    first = first - origin
-    start = origin % search.segment_passages
-    words = slice(start, start + (first + count).max() + search.min_words - 1)
-    tokens = shingle_tokens(text.as_py(), search.shingle_words, words)
-    return _Excerpt(origin, tokens, first, count, first + (packed & 0xFFFF))
+def _excerpts(texts: pa.Array, runs: pa.ListArray, search: PassageSearch) -> _Excerpts:
+    packed, n_runs = runs.flatten().to_numpy(), runs.value_lengths().to_numpy()
+    first, count, heads = packed >> 32, packed >> 16 & 0xFFFF, offsets(n_runs)[:-1]
+    origins = np.minimum.reduceat(first, heads)
+    lengths = np.maximum.reduceat(first + count, heads) - origins + search.min_words - 1
+    starts = origins % search.segment_passages
+    words = (
+        text.lower().split(None, stop)[start:stop]
+        for text, start, stop in zip(texts.to_pylist(), starts, starts + lengths)
+    )
+    tokens = shingle_tokens(chain.from_iterable(words), search.shingle_words)
+    bounds, owners = offsets(lengths), np.repeat(np.arange(len(lengths)), lengths)
+    to_word = origins - bounds[:-1]
+    first = first - np.repeat(to_word, n_runs)
+    return _Excerpts(tokens, bounds, owners, to_word, first, count, first + (packed & 0xFFFF))
 
 
-def _facing_passages(own: _Excerpt, source: _Excerpt) -> tuple[np.ndarray, np.ndarray]:
+def _facing_passages(own: _Excerpts, source: _Excerpts) -> tuple[np.ndarray, np.ndarray]:
     """The start of each passage of each run, and the start that its centre aligns in the source."""
     run = np.repeat(np.arange(len(own.count)), own.count)
     starts = np.arange(len(run)) + (own.first + own.count - np.cumsum(own.count))[run]
@@ -194,19 +221,16 @@ def _n_distinct(rows: np.ndarray) -> np.ndarray:
 
 
 def _similar_parts(
-    own: _Excerpt, source: _Excerpt, starts: np.ndarray, facing: np.ndarray, search: PassageSearch
+    own: _Excerpts, source: _Excerpts, starts: np.ndarray, facing: np.ndarray, search: PassageSearch
 ) -> tuple[np.ndarray, np.ndarray]:
     """Of the passages that match the one they face, the range from first to last common token."""
-    starts, facing = np.divmod(sorted_distinct(starts * MAX_TOKENS + facing), MAX_TOKENS)
-    # Small numbers in place of the hashes sort and compare several times faster.
-    _, numbers = np.unique(np.concatenate([own.tokens, source.tokens]), return_inverse=True)
-    numbers, steps = numbers.astype(np.int32), np.arange(search.width)
-    passages = numbers[starts[:, None] + steps]
-    sources = numbers[facing[:, None] + (steps + len(own.tokens))]
+    starts, facing = np.divmod(sorted_distinct(starts << 32 | facing), 1 << 32)
+    passages = sliding_window_view(own.tokens.astype(np.uint32), search.width)[starts]
+    sources = sliding_window_view(source.tokens.astype(np.uint32), search.width)[facing]
     n_either = _n_distinct(np.hstack([passages, sources]))
     n_both = _n_distinct(passages) + _n_distinct(sources) - n_either
     similar = n_both / n_either >= search.threshold
-    common = (passages[similar].T[:, None] == sources[similar].T).any(axis=1)
+    common = (passages[similar].T.copy()[:, None] == sources[similar].T.copy()).any(axis=1)
     starts = starts[similar]
     return starts + common.argmax(axis=0), starts + search.width - common[::-1].argmax(axis=0)
 
@@ -218,45 +242,54 @@ def _joined_ranges(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarr
     return np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
 
 
-def _verify(pair: pa.StructScalar, search: PassageSearch) -> dict:
-    """The spans of a segment that repeat its source, and its candidates that have no copy there."""
-    doc_id, source_id = pair["doc_id"].as_py(), pair["source_id"].as_py()
-    own = _excerpt(pair["text"], pair["runs"], search)
-    source = _excerpt(pair["source_text"], pair["source_runs"], search)
-    digests, source_digests = (run_hashes(side.tokens, search.width) for side in (own, source))
-    latest_source = np.full(len(digests), len(source_digests) - 1)
-    if doc_id == source_id:
-        # Within one document, a source must end before its repeat begins.
-        apart = np.arange(len(digests)) + own.origin - source.origin - search.min_words
-        latest_source = np.minimum(latest_source, apart)
-
-    order = source_digests.argsort(kind="stable")
-    twin = order[source_digests.searchsorted(digests, sorter=order) % len(order)]
-    copied = (source_digests[twin] == digests) & (twin <= latest_source)
-    starts, facing = _facing_passages(own, source)
-    open_starts = np.flatnonzero((np.bincount(starts) > 0) & ~copied)
+def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[dict[str, np.ndarray]]:
+    """The spans that repeat their source, then the candidate passages that have no copy there."""
+    doc_ids, source_ids = pairs["doc_id"].to_numpy(), pairs["source_id"].to_numpy()
+    own = _excerpts(pairs["text"], pairs["runs"], search)
+    source = _excerpts(pairs["source_text"], pairs["source_runs"], search)
+    last_source = source.bounds[1:] - search.min_words
 
-    parts = [(np.flatnonzero(copied), np.flatnonzero(copied) + search.width)]
-    if (tried := ~copied[starts] & (latest_source[starts] >= 0)).any():
-        facing = np.minimum(np.maximum(facing, 0), latest_source[starts])
-        parts.append(_similar_parts(own, source, starts[tried], facing[tried], search))
-    repeated = _joined_ranges(*map(np.concatenate, zip(*parts)), len(own.tokens)) + own.origin
-    return {
-        "doc_id": doc_id,
-        "spans": [
-            (start, stop + search.shingle_words - 1, source_id)
-            for start, stop in repeated.tolist()
-            if stop - start >= search.width
-        ],
-        "open_starts": open_starts + own.origin,
-        "open_digests": digests[open_starts].view(np.int64),
+    def precedes(places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Within one document, a source must end before its repeat begins."""
+        pair = own.owners[starts]
+        distance = starts + own.to_word[pair] - places - source.to_word[pair]
+        return (doc_ids != source_ids)[pair] | (distance >= search.min_words)
+
+    starts, facing = _facing_passages(own, source)
+    candidates = np.flatnonzero(np.bincount(starts))
+    pair = own.owners[candidates]
+    digests = run_hashes(own.tokens, search.width).view(np.int64)[candidates]
+    offered = run_hashes(source.tokens, search.width).view(np.int64)
+    keys, places = np.unique(offered ^ source.owners[: len(offered)], return_index=True)
+    twin = places[np.searchsorted(keys, digests ^ pair) % len(keys)]
+    has_twin = (offered[twin] == digests) & (source.owners[twin] == pair)
+    copied = np.zeros(len(own.tokens), bool)
+    copied[candidates] = has_twin & (twin <= last_source[pair]) & precedes(twin, candidates)
+
+    starts, facing = starts[~copied[starts]], facing[~copied[starts]]
+    facing = facing.clip(source.bounds[own.owners[starts]], last_source[own.owners[starts]])
+    tried = precedes(facing, starts)
+    exact = np.flatnonzero(copied), np.flatnonzero(copied) + search.width
+    near = _similar_parts(own, source, starts[tried], facing[tried], search)
+    spans = _joined_ranges(*map(np.concatenate, zip(exact, near)), len(own.tokens))
+    begin, end = spans[spans[:, 1] - spans[:, 0] >= search.width].T
+    yield {
+        "doc_id": doc_ids[own.owners[begin]],
+        "start": begin + own.to_word[own.owners[begin]],
+        "stop": end + own.to_word[own.owners[begin]] + search.shingle_words - 1,
+        "source_id": source_ids[own.owners[begin]],
+    }
+    is_open = ~copied[candidates]
+    yield {
+        "doc_id": doc_ids[pair][is_open],
+        "start": (candidates + own.to_word[pair])[is_open],
+        "digest": digests[is_open],
     }
 
 
 def _copies_among_open(verdicts: DataFrame, min_words: int) -> DataFrame:
     """The spans of candidate passages that are identical to an earlier candidate."""
-    passages = verdicts.select("doc_id", F.inline(F.arrays_zip("open_starts", "open_digests")))
-    passages = passages.toDF("doc_id", "start", "digest")
+    passages = verdicts.where("digest IS NOT NULL").select("doc_id", "start", "digest")
     earliest = (
         passages.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "start")).alias("source"), F.count("*").alias("holders"))
@@ -274,9 +307,10 @@ def _repeated_spans(texts: DataFrame, search: PassageSearch) -> DataFrame:
     schema = arrow_schema(_VERDICT_SCHEMA)
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _TEXT_BYTES_PER_SLICE):
-            rows = [_verify(pair, search) for pair in batch.to_struct_array()]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        for pairs in slices(batches, "text", _VERIFIED_BYTES_AT_ONCE):
+            for columns in _verify(pairs, search):
+                absent = pa.nulls(len(columns["doc_id"]), pa.int64())
+                yield pa.record_batch([columns.get(name, absent) for name in schema.names], schema)
 
     segments = _segments(texts, search)
     shared = scratch(_shared_runs(segments, search), "shared-runs")
@@ -285,11 +319,11 @@ def _repeated_spans(texts: DataFrame, search: PassageSearch) -> DataFrame:
     involved = scratch(_involved_segments(pairs, segments), "segments")
     verdicts = scratch(_with_texts(pairs, involved).mapInArrow(verify, _VERDICT_SCHEMA), "verdicts")
     release(pairs, involved)
-    verified = verdicts.select("doc_id", F.inline("spans"))
+    verified = verdicts.where("digest IS NULL").drop("digest")
     return verified.unionByName(_copies_among_open(verdicts, search.min_words))
 
 
-def _cut(text: str, spans: list[dict]) -> dict:
+def _cut(text: bytes, spans: list[dict]) -> dict:
     """Merge sorted spans of words, and remove them with the white space that follows."""
     merged = []
     for span in spans:
@@ -297,11 +331,13 @@ def _cut(text: str, spans: list[dict]) -> dict:
             merged[-1]["stop"] = max(merged[-1]["stop"], span["stop"])
         else:
             merged.append(span)
-    places = [*(word.start() for word in re.finditer(WORD, text)), len(text)]
+    data = np.frombuffer(b" " + text, np.uint8)
+    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    places = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
     starts = [0, *(places[span["stop"]] for span in merged)]
     stops = [*(places[span["start"]] for span in merged), len(text)]
     return {
-        "text": "".join(text[start:stop] for start, stop in zip(starts, stops)),
+        "text": b"".join(text[start:stop] for start, stop in zip(starts, stops)),
         "removed_words": sum(span["stop"] - span["start"] for span in merged),
         "spans": merged,
     }
@@ -320,8 +356,8 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
     @F.arrow_udf(_CUT_SCHEMA)
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = (_cut(text.as_py() or "", own.as_py() or []) for text, own in zip(texts, spans))
-        return pa.array(rows, cut_type)
+        rows = zip(texts.to_pylist(), spans.to_pylist())
+        return pa.array([_cut(text, own) if own else _UNCUT for text, own in rows], cut_type)
 
     texts = document_texts(docs)
     span_list = F.sort_array(F.collect_set(F.struct("start", "stop", "source_id")))
@@ -329,7 +365,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     affected = F.isnotnull("found")
     return (
         texts.join(spans, "doc_id", "left")
-        .withColumn("cut", cut(F.when(affected, F.col("text")), "found"))
+        .withColumn("cut", cut(F.when(affected, F.col("text").cast("binary")), "found"))
         .withColumn("text", F.when(affected, F.col("cut.text")).otherwise(F.col("text")))
         .select("doc_id", "text", "cut.removed_words", "cut.spans")
     )
