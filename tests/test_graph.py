@@ -271,6 +271,24 @@ def test_values_do_not_oscillate_along_a_chain(spark):
     assert_denser_within_than_across(clustering.cluster_patients(sets_frame(spark, sets)), sets)
 
 
+def test_thousands_of_patients_are_clustered_by_their_exact_similarities(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    subjects, clusters = map(np.array, zip(*rows_of(similarity.pic_clusters(spark, data_dir))))
+    sets, holders = sets_in(data_dir), defaultdict(list)
+    for row, subject in enumerate(subjects):
+        for code in sets[subject]:
+            holders[code].append(row)
+    shared = np.zeros((len(subjects),) * 2, np.int16)
+    for rows in holders.values():
+        shared[np.ix_(rows, rows)] += 1
+    affinity = shared / (shared.diagonal()[:, None] + shared.diagonal() - shared)
+    np.fill_diagonal(affinity, 0)
+    values = degrees = affinity.sum(1)
+    for _ in range(3):
+        values = affinity @ values / degrees
+    assert np.count_nonzero(np.diff(clusters[np.argsort(values)])) == 2
+
+
 def test_estimated_clusters_are_denser_within_than_across(spark, medium_dir):
     found = similarity.pic_clusters_approx(spark, medium_dir)
     assert_denser_within_than_across(found, sets_in(medium_dir))
