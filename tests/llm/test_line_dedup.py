@@ -3,12 +3,16 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tests.helpers import frame, rows_of
+from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, invented_words, prose
 from wardflow.llm import line_dedup
-from wardflow.llm.line_dedup import LineMatching, band_keys, remove_repeated_lines
+from wardflow.llm.line_dedup import remove_repeated_lines
+from wardflow.llm.line_shingles import LineMatching
 
 
 def similarity(one: set, other: set) -> float:
@@ -45,7 +49,8 @@ def test_crowds_chains_and_odd_rows(spark, monkeypatch):
         # Lines that share buckets through their core, but match only their own variant.
         line = f"{core} {prose(rng, 18)}"
         lines += [line, f"{line} again", f"{core} {prose(rng, 1)}", "Subscribe now", prose(rng, 9)]
-    lines += ["All rights reserved", "  All rights reserved.\r", "🙂" * 30, "🙂" * 31, "ab", "ac"]
+    lines += ["All rights reserved", "  All rights reserved.\r", "ab", "ac"]
+    lines += ["🙂" * 30, "🙂" * 31]
     rng.shuffle(lines)
     listed = ["\n\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
     texts = dict(enumerate([*listed, *ODD_TEXTS, "x\nx", long, f"{long} more"], -4))
@@ -53,16 +58,23 @@ def test_crowds_chains_and_odd_rows(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("n_shingles", [5, 20, 60, 300])
-def test_recall_at_the_threshold(spark, n_shingles):
-    rng = random.Random(n_shingles)
+def test_recall_at_the_threshold(n_shingles):
+    rng, matching = random.Random(n_shingles), LineMatching()
     longer = [prose(rng, 60)[: n_shingles + 6] for _ in range(1000)]
-    rows = [(n, 0, line) for n, line in enumerate(longer)]
-    rows += [(n, 1, line[: -n_shingles // 5]) for n, line in enumerate(longer)]
-    assert similarity(shingles(rows[0][2]), shingles(rows[1000][2])) == 0.8
-    lines = frame(spark, "doc_id bigint, line_no int, content string", rows)
-    members = band_keys(lines, LineMatching()).selectExpr("doc_id", "explode(buckets) AS bucket")
-    met = members.groupBy("doc_id", "bucket").count().where("count > 1")
-    assert met.select("doc_id").distinct().count() >= 950
+    shorter = [line[: -n_shingles // 5] for line in longer]
+    assert similarity(shingles(longer[0]), shingles(shorter[0])) == 0.8
+    assert (matching.buckets(longer) == matching.buckets(shorter)).any(axis=1).sum() >= 980
+    assert len(np.unique(matching.buckets(longer))) == 1000 * matching.bands
+
+
+@settings(deadline=None)
+@given(st.text("ab🙂\0", min_size=1, max_size=60), st.text("ab🙂\0", max_size=9))
+def test_similarity_is_exact_and_sketches_never_overstate_a_difference(line, ending):
+    matching, other = LineMatching(), line + ending
+    assert matching.similarity(line, other) == similarity(shingles(line), shingles(other))
+    (size, sketch), (_, other_sketch) = matching.sketch(line), matching.sketch(other)
+    flipped = np.bitwise_count((sketch ^ other_sketch).view(np.uint64)).sum()
+    assert size == len(shingles(line)) and flipped <= len(shingles(line) ^ shingles(other))
 
 
 def test_no_documents(spark):

@@ -1,6 +1,6 @@
-"""Removing lines that repeat, exactly or nearly, with DataFrame functions only.
+"""Removing lines that repeat, exactly or nearly.
 
-1. Copies of a line are set aside, so that boilerplate is hashed and compared once.
+1. Copies of a line are set aside, so that boilerplate is searched for and compared once.
 2. Each distinct line gets a MinHash signature of its character shingles, cut into bands. Lines
    that agree on a band share a bucket.
 3. Every member of a bucket is verified against the bucket's most central line by exact Jaccard
@@ -11,176 +11,118 @@
 5. Union-find joins the links, and the first line of each component stays.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
+from wardflow.llm.batches import arrow_schema, slices
 from wardflow.llm.corpus import document_texts, scratch
+from wardflow.llm.exact_dedup import repeated_fingerprints
+from wardflow.llm.line_shingles import BUCKET_BITS, SKETCH_WORDS, LineMatching
 from wardflow.llm.union_find import add_links, component_roots, with_root
 from wardflow.operators.joins import lookup
-from wardflow.session import temporary_settings
 from wardflow.sources.workspace import release
 
-_BYTES_PER_CHARACTER = 4
-_FEW_SHINGLES = 48
-_SKETCH_WORDS = 16
+_MARGIN = " \t\r\v\f"
+_SIGNATURE_SCHEMA = "doc_id bigint, line_no int, digest binary, buckets array<bigint>"
+_SKETCH_SCHEMA = "size bigint, sketch array<bigint>"
+_TEXT_BYTES_PER_SLICE = 1 << 16
 _LINES_PER_TILE = 256
-# A task aggregates several groups per line, and Spark's fast map holds only 65,536 by default.
-_ROOMY_AGGREGATES = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
-
-
-@dataclass(frozen=True)
-class LineMatching:
-    """Lines match if their sets of shingles have a Jaccard similarity of at least `threshold`.
-
-    At similarity s two lines share one of `bands` buckets with a probability of about
-    `1 - (1 - s ** band_hashes) ** bands`: by default 0.99 at the threshold and 0.999 from 0.85.
-    """
-
-    shingle_chars: int = 7
-    threshold: float = 0.8
-    bands: int = 12
-    band_hashes: int = 5
-
-    def shingle_starts(self, wide: str) -> Column:
-        """Where the shingles of a `_wide` line start. A shorter line is a single shingle."""
-        last = F.length(wide) - self.shingle_chars * _BYTES_PER_CHARACTER + 1
-        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_BYTES_PER_CHARACTER))
-
-    def shingle(self, wide: str, start: Column) -> Column:
-        return F.substring(wide, start, self.shingle_chars * _BYTES_PER_CHARACTER)
-
-    def shingles(self, wide: str) -> Column:
-        """The 64-bit hashes of all shingles of a `_wide` line."""
-        return F.transform(self.shingle_starts(wide), lambda at: F.xxhash64(self.shingle(wide, at)))
-
-
-def _wide(content: Column | str) -> Column:
-    """Text at a fixed width per character, where a substring needs no scan from the start."""
-    return F.encode(content, "UTF-32")
 
 
 def _with_lines(texts: DataFrame) -> DataFrame:
     return texts.withColumn("lines", F.split("text", "\n"))
 
 
-def _content() -> Column:
-    """Line `line_no` of `lines`, without the white space around it."""
-    return F.btrim(F.col("lines")[F.col("line_no")], F.lit(" \t\r\v\f"))
-
-
 def _line() -> Column:
     """The id of a line, which also orders the lines of the corpus."""
     return F.struct("doc_id", "line_no")
 
 
-def _with_dropped(texts: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Add `lines`, and the numbers of those that are listed as `dropped`."""
-    numbers = dropped.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped"))
-    return _with_lines(texts.join(numbers, "doc_id", "left"))
-
-
-def _line_numbers() -> Column:
-    return F.sequence(F.lit(0), F.size("lines") - 1)
-
-
-def _remaining_numbers() -> Column:
-    return F.array_except(_line_numbers(), F.coalesce("dropped", F.array()))
-
-
-def _exact_repeats(texts: DataFrame) -> DataFrame:
-    """The `doc_id` and `line_no` of every non-blank line that equals an earlier one."""
-    digests = scratch(
-        _with_lines(texts)
-        .withColumn("line_no", F.explode(_line_numbers()))
-        .where(_content() != "")
-        .select("doc_id", "line_no", F.unhex(F.md5(_content())).alias("digest")),
-        "line-digests",
+def _signatures(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The 128-bit `digest` and the `buckets` of every non-blank line."""
+    schema = arrow_schema(_SIGNATURE_SCHEMA)
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _TEXT_BYTES_PER_SLICE):
+            lines = pc.split_pattern(batch["text"], "\n")
+            contents = pc.ascii_trim(lines.flatten(), _MARGIN)
+            filled = np.flatnonzero(pc.binary_length(contents))
+            rows = lines.value_parent_indices().to_numpy()[filled]
+            contents = contents.take(filled).to_pylist()
+            buckets = matching.buckets(contents).ravel()
+            columns = [
+                batch["doc_id"].take(rows),
+                filled - lines.offsets.to_numpy()[rows],
+                [xxh3_128_digest(content.encode()) for content in contents],
+                pa.FixedSizeListArray.from_arrays(buckets, matching.bands),
+            ]
+            yield pa.record_batch(columns, schema)
+
+    return texts.mapInArrow(sign, _SIGNATURE_SCHEMA)
+
+
+def _distinct_lines(texts: DataFrame, matching: LineMatching) -> tuple[DataFrame, DataFrame]:
+    """The first occurrence of each line with its `buckets`, and the places of all later ones."""
+    signatures = scratch(_signatures(texts, matching), "line-signatures")
+    first = F.min(F.struct("doc_id", "line_no", "buckets")).alias("first")
+    distinct = scratch(
+        signatures.groupBy("digest")
+        .agg(first, F.count("*").alias("copies"))
+        .selectExpr("first.*", "if(copies > 1, digest, NULL) AS digest"),
+        "distinct-lines",
     )
-    firsts = digests.groupBy("digest").agg(F.min(_line()).alias("first"), F.count("*").alias("n"))
-    later = lookup(digests, firsts.where("n > 1"), "digest").where(_line() != F.col("first"))
+    copies = lookup(signatures, distinct.select("digest", _line().alias("first")), "digest")
+    later = copies.where(_line() != F.col("first"))
     repeats = scratch(later.select("doc_id", "line_no"), "repeated-lines")
-    release(digests)
-    return repeats
-
+    release(signatures)
+    return distinct, repeats
 
-def band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The `buckets` of rows of `doc_id`, `line_no` and `content`; short lines get two rows.
 
-    As in one-permutation hashing, a shingle is hashed once and falls into one of `band_hashes`
-    bins. A band consists of the minimum of each bin under that band's order of the hashes. Few
-    shingles would fill the bins unevenly, so short lines get a second, classic signature in which
-    every shingle enters every bin.
-    """
-    n_bins = matching.band_hashes
-    is_short = F.length("wide") < (_FEW_SHINGLES + matching.shingle_chars) * _BYTES_PER_CHARACTER
-    seeds = F.sequence(F.lit(0), F.when(is_short, n_bins).otherwise(0))
-    bin_of = f"if(seed = 0, shiftright((hash & 65535) * {n_bins}, 16), -seed)"
-    orders = [(band << 64) // matching.bands - (1 << 63) for band in range(matching.bands)]
-    minima = {f"band_{n}": F.min(F.col("hash").bitwiseXOR(order)) for n, order in enumerate(orders)}
-    buckets = F.array(*(F.bit_xor(F.xxhash64(F.lit(band), band)) for band in minima))
-    return (
-        lines.withColumn("wide", _wide("content"))
-        .withColumn("seed", F.explode(seeds))
-        .withColumn("start", F.explode(matching.shingle_starts("wide")))
-        .withColumn("hash", F.xxhash64("seed", matching.shingle("wide", F.col("start"))))
-        .groupBy("doc_id", "line_no", F.expr(bin_of).alias("bin"))
-        .agg(*(minimum.alias(band) for band, minimum in minima.items()))
-        .groupBy("doc_id", "line_no", F.col("bin") < 0)
-        .agg(buckets.alias("buckets"))
-        .select("doc_id", "line_no", "buckets")
-    )
-
-
-def _suspects(texts: DataFrame, repeats: DataFrame, matching: LineMatching) -> DataFrame:
+def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """The `line`, `content` and shared `buckets` of each distinct line that shares any.
 
     `company` adds up the sizes of those buckets, so it is highest in the middle of a crowd.
     """
-    # Partitioned by document, the shingles of a line are aggregated without being shuffled.
-    distinct_lines = (
-        _with_dropped(texts.repartition("doc_id"), repeats)
-        .withColumn("line_no", F.explode(_remaining_numbers()))
-        .select("doc_id", "line_no", _content().alias("content"))
-        .where("content != ''")
-    )
-    with temporary_settings(texts.sparkSession, _ROOMY_AGGREGATES):
-        signatures = scratch(band_keys(distinct_lines, matching), "line-signatures")
-    members = signatures.select("doc_id", "line_no", F.explode("buckets").alias("bucket"))
-    shared = scratch(members.groupBy("bucket").count().where("count > 1"), "shared-buckets")
+    entries = distinct.select("doc_id", "line_no", F.explode("buckets").alias("fingerprint"))
+    shared = scratch(repeated_fingerprints(entries, BUCKET_BITS), "shared-buckets")
+    members = scratch(entries.join(shared, "fingerprint", "left_semi"), "bucket-members")
     wanted = (
-        members.join(shared, "bucket")
+        lookup(members, members.groupBy("fingerprint").count(), "fingerprint")
         .groupBy("doc_id", "line_no")
-        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
+        .agg(F.collect_list("fingerprint").alias("buckets"), F.sum("count").alias("company"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("line_no", "buckets", "company")).alias("wanted"))
     )
-    suspects = scratch(
+    content = F.btrim(F.col("lines")[F.col("line_no")], F.lit(_MARGIN))
+    return (
         _with_lines(texts.join(wanted, "doc_id"))
         .select("doc_id", "lines", F.inline("wanted"))
-        .select(_line().alias("line"), _content().alias("content"), "buckets", "company"),
-        "suspect-lines",
+        .select(_line().alias("line"), content.alias("content"), "buckets", "company")
     )
-    release(signatures, shared)
-    return suspects
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, matching: LineMatching) -> DataFrame:
     """Those pairs of lines whose exact similarity reaches the threshold."""
+
+    @F.arrow_udf("double")
+    def similarity(ones: pa.Array, others: pa.Array) -> pa.Array:
+        values = map(matching.similarity, ones.to_pylist(), others.to_pylist())
+        return pa.array(values, pa.float64())
+
     contents = suspects.select("line", "content")
-    similarity = F.size(F.array_intersect("of_a", "of_b")) / F.size(F.array_union("of_a", "of_b"))
     return (
         pairs.toDF("a", "b")
         .distinct()
         .join(contents.toDF("a", "of_a"), "a")
         .join(contents.toDF("b", "of_b"), "b")
-        .withColumns({side: _wide(side) for side in ("of_a", "of_b")})
-        .withColumns({side: matching.shingles(side) for side in ("of_a", "of_b")})
-        # Generating the value keeps Spark from copying the shingling into the filter.
-        .select("a", "b", F.explode(F.array(similarity)).alias("similarity"))
-        .where(F.col("similarity") >= matching.threshold)
-        .drop("similarity")
+        .where(similarity("of_a", "of_b") >= matching.threshold)
+        .select("a", "b")
     )
 
 
@@ -195,20 +137,15 @@ def _followers(suspects: DataFrame) -> DataFrame:
     return lookup(members.drop("rank"), centres, "bucket")
 
 
-def _parity_sketches(suspects: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line's number of distinct shingles, and a bitmap in which each of them flips one bit.
+def _sketches(suspects: DataFrame, matching: LineMatching) -> DataFrame:
+    """The `size` and parity `sketch` of each `line`."""
+    sketch_type = pa.struct(arrow_schema(_SKETCH_SCHEMA))
 
-    Shared shingles cancel out, so two bitmaps differ in no more bits than the sets in shingles.
-    """
-    bit, word = "shiftleft(1L, int(shingle & 63))", f"pmod(shiftright(shingle, 6), {_SKETCH_WORDS})"
-    words = (F.expr(f"bit_xor(if({word} = {n}, {bit}, 0L))") for n in range(_SKETCH_WORDS))
-    return (
-        suspects.withColumn("wide", _wide("content"))
-        .select("line.*", F.explode(F.array_distinct(matching.shingles("wide"))).alias("shingle"))
-        .groupBy("doc_id", "line_no")
-        .agg(F.count("*").alias("size"), F.array(*words).alias("sketch"))
-        .select(_line().alias("line"), "size", "sketch")
-    )
+    @F.arrow_udf(_SKETCH_SCHEMA)
+    def sketch(contents: pa.Array) -> pa.Array:
+        return pa.array(map(matching.sketch, contents.to_pylist()), sketch_type)
+
+    return suspects.select("line", sketch("content").alias("sketched")).select("line", "sketched.*")
 
 
 def _unsettled_pairs(
@@ -223,7 +160,7 @@ def _unsettled_pairs(
     placed = with_root(placed, roots, "centre", "centre").selectExpr("*", "root != centre AS stray")
     strays = placed.where("stray").groupBy("bucket").agg(F.count("*").alias("strays"))
     unsettled = scratch(lookup(placed, strays, "bucket"), "unsettled-lines")
-    sketches = _parity_sketches(suspects.join(unsettled, "line", "left_semi"), matching)
+    sketches = _sketches(suspects.join(unsettled, "line", "left_semi"), matching)
     members = scratch(unsettled.join(sketches, "line"), "sketched-lines")
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -231,7 +168,7 @@ def _unsettled_pairs(
         rows = rows.withColumn(f"{own}_tile", F.pmod(F.xxhash64("line"), n_own))
         return rows.withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), n_other - 1)))
 
-    flipped = " + ".join(f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(_SKETCH_WORDS))
+    flipped = " + ".join(f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(SKETCH_WORDS))
     tolerated = (1 - matching.threshold) / (1 + matching.threshold) + 1e-9
     one = tiled(members.where("stray"), "strays", "followers").alias("a")
     other = tiled(members, "followers", "strays").alias("b")
@@ -244,12 +181,11 @@ def _unsettled_pairs(
     )
 
 
-def _near_repeats(texts: DataFrame, repeats: DataFrame, matching: LineMatching) -> DataFrame:
+def _near_repeats(suspects: DataFrame, matching: LineMatching) -> DataFrame:
     """The `doc_id` and `line_no` of every distinct line that is not the first of its component."""
-    suspects = _suspects(texts, repeats, matching)
     followers = scratch(_followers(suspects), "followers")
     links = _verified(followers.select("line", "centre"), suspects, matching)
-    roots = scratch(component_roots(links), "line-roots")
+    roots = component_roots(links)
     unsettled = _unsettled_pairs(followers, roots, suspects, matching)
     return add_links(roots, _verified(unsettled, suspects, matching)).select("vertex.*")
 
@@ -263,10 +199,15 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
     loses all its lines is returned with an empty text.
     """
     texts = document_texts(docs)
-    repeats = _exact_repeats(texts)
-    dropped = repeats.unionByName(_near_repeats(texts, repeats, matching))
-    kept = F.transform(_remaining_numbers(), lambda line_no: F.col("lines")[line_no])
-    return _with_dropped(texts, dropped).select(
+    distinct, repeats = _distinct_lines(texts, matching)
+    suspects = scratch(_suspects(texts, distinct), "suspect-lines")
+    release(distinct)
+    dropped = repeats.unionByName(_near_repeats(suspects, matching))
+    numbers = dropped.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped"))
+    every_line = F.sequence(F.lit(0), F.size("lines") - 1)
+    remaining = F.array_except(every_line, F.coalesce("dropped", F.array()))
+    kept = F.transform(remaining, lambda line_no: F.col("lines")[line_no])
+    return _with_lines(texts.join(numbers, "doc_id", "left")).select(
         "doc_id",
         F.array_join(kept, "\n").alias("text"),
         F.size("lines").alias("n_lines"),
