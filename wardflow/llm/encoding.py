@@ -36,6 +36,7 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and all(
             token.content.isascii()
+            and not _word_starts(np.frombuffer(token.content.encode(), np.uint8)).any()
             and not (" " in token.content or token.lstrip or token.rstrip or token.single_word)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
@@ -43,15 +44,18 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Mark each space in UTF-8 bytes that follows a character which is surely not white space.
+    """For each of some UTF-8 bytes and their end, whether a byte-level tokenizer must split there.
 
-    Those are visible ASCII and the two-byte characters from U+00C0. There is one more place than
-    bytes, for the end.
+    It must at a space after visible ASCII or a two-byte character from U+00C0, none of which is
+    white space, and at a comma or full stop after a letter from a to z.
     """
-    after_word = np.zeros(len(data) + 1, bool)
-    after_word[1:] = (data > 0x20) & (data < 0x7F)
+    after_word, after_letter = np.zeros((2, len(data) + 1), bool)
+    after_word[1:] = (data > ord(" ")) & (data <= ord("~"))
     after_word[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return after_word & np.append(data == 0x20, False)
+    after_letter[1:] = (data >= ord("a")) & (data <= ord("z"))
+    here = np.append(data, np.uint8(0))
+    is_stop = (here == ord(",")) | (here == ord("."))
+    return after_word & (here == ord(" ")) | after_letter & is_stop
 
 
 def _bytes_and_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardflow.llm.batches import arrow_schema, slices
+from wardflow.llm.batches import arrow_schema, slices, sorted_distinct
 from wardflow.llm.corpus import or_empty, with_id_range
 from wardflow.llm.encoding import Encoder
 
@@ -90,10 +90,10 @@ class _SentenceEnds:
 def _choose_cuts(doc_bounds: np.ndarray, sentence_ends: np.ndarray, packing: Packing) -> np.ndarray:
     """The cheapest cuts of a stream. Long sentences offer evenly spaced cuts as a last resort."""
     spacing = max(packing.capacity // _FORCED_CUTS_PER_SEQUENCE, 1)
-    natural = np.union1d(doc_bounds, sentence_ends)
+    natural = sorted_distinct(doc_bounds, sentence_ends)
     grid = np.arange(0, doc_bounds[-1], spacing)
     sentence_lengths = np.diff(natural)[np.searchsorted(natural, grid, "right") - 1]
-    places = np.union1d(natural, grid[sentence_lengths > spacing])
+    places = sorted_distinct(natural, grid[sentence_lengths > spacing])
     penalties = np.full(len(places), packing.inside_sentence)
     penalties[np.searchsorted(places, sentence_ends)] = packing.between_sentences
     penalties[np.searchsorted(places, doc_bounds)] = 0
@@ -124,7 +124,7 @@ def _streams(
 
 def _pieces(docs: pa.RecordBatch, doc_bounds: np.ndarray, cuts: np.ndarray) -> pa.Array:
     """For each window between two cuts, the list of the parts of documents in it."""
-    bounds = np.union1d(doc_bounds, cuts)
+    bounds = sorted_distinct(doc_bounds, cuts)
     starts = bounds[:-1]
     doc = np.searchsorted(doc_bounds, starts, "right") - 1
     columns = {
