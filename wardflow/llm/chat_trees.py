@@ -11,7 +11,7 @@ a control string gets a backslash after its first character.
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +34,7 @@ TREE_SCHEMA = (
 )
 _READ_BACK_SCHEMA = "conv_id bigint, formatted string, loss_text string"
 _TURNS_PER_SLICE = 4096
-_TOKENS_PER_SLICE = 1 << 18
+_DECODED_PER_BATCH = 256
 
 
 def _escaper(tokenizer: Tokenizer) -> Callable[[str], str]:
@@ -217,9 +217,9 @@ def read_conversations(trees: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             }
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "input_ids", _TOKENS_PER_SLICE):
-            rows = [row for tree in batch.to_struct_array() for row in members(tree)]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        rows = (row for batch in batches for t in batch.to_struct_array() for row in members(t))
+        while some := list(islice(rows, _DECODED_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
     decoded = trees.drop("position_ids").mapInArrow(decode, _READ_BACK_SCHEMA)
     return decoded.withColumns(
