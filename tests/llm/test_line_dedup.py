@@ -12,7 +12,7 @@ from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, invented_words, prose
 from wardflow.llm import line_dedup
 from wardflow.llm.line_dedup import remove_repeated_lines
-from wardflow.llm.line_shingles import LineMatching
+from wardflow.llm.line_shingles import LineMatching, jaccard
 
 
 def similarity(one: set, other: set) -> float:
@@ -63,7 +63,7 @@ def test_recall_at_the_threshold(n_shingles):
     longer = [prose(rng, 60)[: n_shingles + 6] for _ in range(1000)]
     shorter = [line[: -n_shingles // 5] for line in longer]
     assert similarity(shingles(longer[0]), shingles(shorter[0])) == 0.8
-    assert (matching.buckets(longer) == matching.buckets(shorter)).any(axis=1).sum() >= 980
+    assert np.equal(*np.split(matching.buckets(longer + shorter), 2)).any(axis=1).sum() >= 980
     assert len(np.unique(matching.buckets(longer))) == 1000 * matching.bands
 
 
@@ -71,7 +71,8 @@ def test_recall_at_the_threshold(n_shingles):
 @given(st.text("ab🙂\0", min_size=1, max_size=60), st.text("ab🙂\0", max_size=9))
 def test_similarity_is_exact_and_sketches_never_overstate_a_difference(line, ending):
     matching, other = LineMatching(), line + ending
-    assert matching.similarity(line, other) == similarity(shingles(line), shingles(other))
+    sets = map(matching.shingle_set, (line, other))
+    assert jaccard(*sets) == similarity(shingles(line), shingles(other))
     (size, sketch), (_, other_sketch) = matching.sketch(line), matching.sketch(other)
     flipped = np.bitwise_count((sketch ^ other_sketch).view(np.uint64)).sum()
     assert size == len(shingles(line)) and flipped <= len(shingles(line) ^ shingles(other))

@@ -12,6 +12,7 @@
 """
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from xxhash import xxh3_128_digest
 from wardflow.llm.batches import arrow_schema, slices
 from wardflow.llm.corpus import document_texts, scratch
 from wardflow.llm.exact_dedup import repeated_fingerprints
-from wardflow.llm.line_shingles import BUCKET_BITS, SKETCH_WORDS, LineMatching
+from wardflow.llm.line_shingles import BUCKET_BITS, SKETCH_WORDS, LineMatching, jaccard
 from wardflow.llm.union_find import add_links, component_roots, with_root
 from wardflow.operators.joins import lookup
 from wardflow.sources.workspace import release
@@ -31,7 +32,7 @@ from wardflow.sources.workspace import release
 _MARGIN = " \t\r\v\f"
 _SIGNATURE_SCHEMA = "doc_id bigint, line_no int, digest binary, buckets array<bigint>"
 _SKETCH_SCHEMA = "size bigint, sketch array<bigint>"
-_TEXT_BYTES_PER_SLICE = 1 << 16
+_TEXT_BYTES_PER_SLICE = 1 << 17
 _LINES_PER_TILE = 256
 
 
@@ -84,14 +85,15 @@ def _distinct_lines(texts: DataFrame, matching: LineMatching) -> tuple[DataFrame
     return distinct, repeats
 
 
-def _suspects(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+def _suspects(texts: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """The `line`, `content` and shared `buckets` of each distinct line that shares any.
 
     `company` adds up the sizes of those buckets, so it is highest in the middle of a crowd.
     """
     entries = distinct.select("doc_id", "line_no", F.explode("buckets").alias("fingerprint"))
-    shared = scratch(repeated_fingerprints(entries, BUCKET_BITS), "shared-buckets")
-    members = scratch(entries.join(shared, "fingerprint", "left_semi"), "bucket-members")
+    buckets, n_entries = distinct.select("buckets"), distinct.count() * matching.bands
+    shared = scratch(repeated_fingerprints(buckets, n_entries, BUCKET_BITS), "shared-buckets")
+    members = scratch(entries.join(shared.hint("shuffle_hash"), "fingerprint"), "bucket-members")
     wanted = (
         lookup(members, members.groupBy("fingerprint").count(), "fingerprint")
         .groupBy("doc_id", "line_no")
@@ -112,8 +114,9 @@ def _verified(pairs: DataFrame, suspects: DataFrame, matching: LineMatching) ->
 
     @F.arrow_udf("double")
     def similarity(ones: pa.Array, others: pa.Array) -> pa.Array:
-        values = map(matching.similarity, ones.to_pylist(), others.to_pylist())
-        return pa.array(values, pa.float64())
+        shingle_set = lru_cache(matching.shingle_set)
+        sets = (map(shingle_set, side.to_pylist()) for side in (ones, others))
+        return pa.array(map(jaccard, *sets), pa.float64())
 
     contents = suspects.select("line", "content")
     return (
@@ -200,7 +203,7 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
     """
     texts = document_texts(docs)
     distinct, repeats = _distinct_lines(texts, matching)
-    suspects = scratch(_suspects(texts, distinct), "suspect-lines")
+    suspects = scratch(_suspects(texts, distinct, matching), "suspect-lines")
     release(distinct)
     dropped = repeats.unionByName(_near_repeats(suspects, matching))
     numbers = dropped.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped"))

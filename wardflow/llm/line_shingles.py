@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -9,6 +10,8 @@ from wardflow.llm.batches import mixed, offsets, run_hashes, sorted_distinct
 
 BUCKET_BITS = 60
 SKETCH_WORDS = 16
+_LINES_AT_ONCE = 1024
+_EMPTY = np.uint64(2**64 - 1)
 
 
 @dataclass(frozen=True)
@@ -35,12 +38,6 @@ class LineMatching:
         """The sorted hashes of a line's distinct shingles."""
         return sorted_distinct(self._hashes([line])[0])
 
-    def similarity(self, one: str, other: str) -> float:
-        """The exact Jaccard similarity of two lines."""
-        sets = self.shingle_set(one), self.shingle_set(other)
-        n_either = len(sorted_distinct(*sets))
-        return (sum(map(len, sets)) - n_either) / n_either
-
     def sketch(self, line: str) -> tuple[int, np.ndarray]:
         """A line's number of distinct shingles, and a bitmap in which each of them flips one bit.
 
@@ -50,20 +47,43 @@ class LineMatching:
         flips = np.bincount(bits, minlength=64 * SKETCH_WORDS)
         return len(bits), np.packbits(flips & 1).view(np.int64)
 
+    @cached_property
+    def _lenders(self) -> np.ndarray:
+        """For each cell of a signature, a fixed random rank from 1 of each cell as its lender."""
+        n_cells = self.bands * self.band_hashes
+        return np.random.default_rng(0).random((n_cells, n_cells)).argsort().astype(np.uint16) + 1
+
     def signatures(self, lines: Sequence[str]) -> np.ndarray:
-        """For each of `bands * band_hashes` permutations, the min-hash of each line."""
+        """A row of `bands * band_hashes` min-hashes per line, by one-permutation hashing.
+
+        Each shingle is hashed once and falls into one cell, which keeps its smallest hash. A cell
+        that stays empty borrows from a filled one (optimal densification; Shrivastava, 2017).
+        """
         hashes, bounds = self._hashes(lines)
-        shingles = np.append(hashes.astype(np.uint32), np.uint32(0))
-        # Every second range is a line's own; the others hold the shingles that straddle two lines.
-        ranges = np.column_stack([bounds[:-1], bounds[1:] - self.shingle_chars + 1]).ravel()
-        factors = np.random.default_rng(0).integers(1 << 32, size=self.bands * self.band_hashes)
-        return np.array(
-            [np.minimum.reduceat(shingles * np.uint32(odd), ranges)[::2] for odd in factors | 1]
-        )
+        straddling = bounds[1:-1, None] - np.arange(1, self.shingle_chars)
+        hashes[straddling] = _EMPTY
+        n_cells = len(self._lenders)
+        cells = np.repeat(np.arange(len(lines)) * n_cells, np.diff(bounds))[: len(hashes)]
+        cells += hashes.astype(np.uint16).astype(np.uint32) * n_cells >> 16
+        minima = np.full((len(lines), n_cells), _EMPTY)
+        np.minimum.at(minima.ravel(), cells, hashes)
+
+        filled = minima != _EMPTY
+        line, cell = np.nonzero(~filled)
+        minima[line, cell] = minima[line, (self._lenders[cell] * filled[line]).argmax(axis=1)]
+        return minima
 
     def buckets(self, lines: Sequence[str]) -> np.ndarray:
         """For each line, a hash below `2 ** BUCKET_BITS` of each band of its signature."""
-        keys = np.arange(self.bands, dtype=np.uint64)[:, None] << 32
-        for minima in self.signatures(lines).reshape(self.band_hashes, self.bands, len(lines)):
-            keys = mixed(keys + minima)
-        return (keys.T >> 64 - BUCKET_BITS).astype(np.int64)
+        keys = np.tile(np.arange(self.bands, dtype=np.uint64), (len(lines), 1))
+        for start in range(0, len(lines), _LINES_AT_ONCE):
+            some = slice(start, start + _LINES_AT_ONCE)
+            for minima in np.hsplit(self.signatures(lines[some]), self.band_hashes):
+                keys[some] = mixed(keys[some] + minima)
+        return (keys >> 64 - BUCKET_BITS).view(np.int64)
+
+
+def jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    """The similarity of two non-empty sets, given as arrays of distinct values."""
+    n_either = len(sorted_distinct(one, other))
+    return (len(one) + len(other) - n_either) / n_either
