@@ -23,14 +23,14 @@ from xxhash import xxh3_128_digest
 
 from wardflow.llm.batches import arrow_schema, slices
 from wardflow.llm.corpus import document_texts, scratch
-from wardflow.llm.exact_dedup import repeated_fingerprints
-from wardflow.llm.line_shingles import BUCKET_BITS, SKETCH_WORDS, LineMatching, jaccard
+from wardflow.llm.line_buckets import shared_buckets
+from wardflow.llm.line_shingles import SKETCH_WORDS, LineMatching, jaccard
 from wardflow.llm.union_find import add_links, component_roots, with_root
 from wardflow.operators.joins import lookup
 from wardflow.sources.workspace import release
 
 _MARGIN = " \t\r\v\f"
-_SIGNATURE_SCHEMA = "doc_id bigint, line_no int, digest binary, buckets array<bigint>"
+_SIGNATURE_SCHEMA = "doc_id bigint, line_no int, digest binary, buckets binary"
 _SKETCH_SCHEMA = "size bigint, sketch array<bigint>"
 _TEXT_BYTES_PER_SLICE = 1 << 17
 _LINES_PER_TILE = 256
@@ -46,7 +46,7 @@ def _line() -> Column:
 
 
 def _signatures(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The 128-bit `digest` and the `buckets` of every non-blank line."""
+    """The 128-bit `digest` and the packed `buckets` of every non-blank line."""
     schema = arrow_schema(_SIGNATURE_SCHEMA)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,12 +56,12 @@ def _signatures(texts: DataFrame, matching: LineMatching) -> DataFrame:
             filled = np.flatnonzero(pc.binary_length(contents))
             rows = lines.value_parent_indices().to_numpy()[filled]
             contents = contents.take(filled).to_pylist()
-            buckets = matching.buckets(contents).ravel()
+            buckets = pa.py_buffer(matching.buckets(contents).astype("<i8").tobytes())
             columns = [
                 batch["doc_id"].take(rows),
                 filled - lines.offsets.to_numpy()[rows],
                 [xxh3_128_digest(content.encode()) for content in contents],
-                pa.FixedSizeListArray.from_arrays(buckets, matching.bands),
+                pa.Array.from_buffers(pa.binary(8 * matching.bands), len(rows), [None, buckets]),
             ]
             yield pa.record_batch(columns, schema)
 
@@ -90,14 +90,11 @@ def _suspects(texts: DataFrame, distinct: DataFrame, matching: LineMatching) ->
 
     `company` adds up the sizes of those buckets, so it is highest in the middle of a crowd.
     """
-    entries = distinct.select("doc_id", "line_no", F.explode("buckets").alias("fingerprint"))
-    buckets, n_entries = distinct.select("buckets"), distinct.count() * matching.bands
-    shared = scratch(repeated_fingerprints(buckets, n_entries, BUCKET_BITS), "shared-buckets")
-    members = scratch(entries.join(shared.hint("shuffle_hash"), "fingerprint"), "bucket-members")
+    members = scratch(shared_buckets(distinct, matching.bands), "bucket-members")
     wanted = (
-        lookup(members, members.groupBy("fingerprint").count(), "fingerprint")
+        lookup(members, members.groupBy("bucket").count(), "bucket")
         .groupBy("doc_id", "line_no")
-        .agg(F.collect_list("fingerprint").alias("buckets"), F.sum("count").alias("company"))
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("line_no", "buckets", "company")).alias("wanted"))
     )
