@@ -35,3 +35,10 @@ def test_a_crowded_bucket_reaches_its_shard_once_per_chunk():
         for shard, entries in parcels(chunk, shard_bits=4):
             received[shard] += len(entries) // ENTRY.itemsize
     assert received.pop(0) == 5 and list(received.values()) == [999] * 5
+
+
+def test_parcels_do_not_depend_on_the_order_of_ties():
+    rng, chunk = np.random.default_rng(0), np.zeros(1000, ENTRY)
+    chunk["bucket"] = rng.choice(rng.integers(1 << BUCKET_BITS, size=400), len(chunk))
+    chunk["doc_id"], chunk["line_no"] = np.divmod(np.arange(len(chunk)), 50)
+    assert list(parcels(chunk, 4)) == list(parcels(rng.permutation(chunk), 4))

@@ -55,6 +55,10 @@ def _marked(entries: np.ndarray) -> np.ndarray:
 def parcels(chunk: np.ndarray, shard_bits: int) -> Iterator[tuple[int, bytes]]:
     """Pairs of a shard and its packed entries. Those that travel apart get a negative shard."""
     entries = _marked(chunk)
+    # A task that is run again must send the same parcels, but NumPy's order of ties varies by CPU.
+    places = np.flatnonzero(entries["shared"])
+    tied = entries.take(places)
+    entries[places] = tied.take(np.lexsort((tied["line_no"], tied["doc_id"], tied["bucket"])))
     is_first = np.diff(entries["bucket"], prepend=-1) != 0
     if further := entries.compress(~is_first).tobytes():
         yield ~xxh32_intdigest(further), further
