@@ -24,16 +24,16 @@ _MIN_SHARD_BITS = 4
 _BATCHES_AT_ONCE = 256
 
 
-def repeated_fingerprints(lists: DataFrame, n_fingerprints: int, bits: int) -> DataFrame:
-    """Each `fingerprint` that occurs more than once in a single column of arrays.
+def _repeated_fingerprints(rows: DataFrame, bits: int) -> DataFrame:
+    """Each `fingerprint` that occurs in more than one of the stored rows.
 
     Fingerprints lie below `2 ** bits`. Their number decides how many shards there are.
     """
-    needed = (n_fingerprints // _FINGERPRINTS_PER_SHARD).bit_length()
+    needed = (rows.count() // _FINGERPRINTS_PER_SHARD).bit_length()
     key_bits = max(bits - max(needed, _MIN_SHARD_BITS), 0)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while columns := [batch[0].flatten() for batch in islice(batches, _BATCHES_AT_ONCE)]:
+        while columns := [batch[0] for batch in islice(batches, _BATCHES_AT_ONCE)]:
             values, counts = np.unique(np.concatenate(columns), return_counts=True)
             shards, keys = np.divmod(values, 1 << key_bits)
             starts = np.flatnonzero(np.diff(shards, prepend=-1))
@@ -51,7 +51,7 @@ def repeated_fingerprints(lists: DataFrame, n_fingerprints: int, bits: int) -> D
 
     schema = f"{FILTER_SCHEMA}, shard bigint"
     filter_schema = arrow_schema(schema)
-    filters = lists.mapInArrow(build, schema)
+    filters = rows.select("fingerprint").mapInArrow(build, schema)
     return filters.groupBy("shard").applyInArrow(merge, "fingerprint bigint")
 
 
@@ -73,8 +73,7 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 56) -> DataFrame:
         texts.select("doc_id", F.sha2(normalised, 256).alias("text_sha256")), "digests"
     ).withColumn("fingerprint", F.shiftright(leading_bits, _DIGEST_BITS - fingerprint_bits))
 
-    lists = digests.select(F.array("fingerprint"))
-    repeated = scratch(repeated_fingerprints(lists, digests.count(), fingerprint_bits), "repeated")
+    repeated = scratch(_repeated_fingerprints(digests, fingerprint_bits), "repeated")
     suspect_ids = digests.join(repeated, "fingerprint", "left_semi").select("doc_id")
     suspects = scratch(
         texts.join(suspect_ids, "doc_id", "left_semi").select(
