@@ -1,6 +1,7 @@
 """Compact windows and the removal of repeated passages."""
 
 import random
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, invented_words, prose, stored_texts, words_of
 from wardflow.llm import jobs, passage_dedup
-from wardflow.llm.compact_windows import Texts
+from wardflow.llm.compact_windows import Texts, shingle_tokens
 from wardflow.llm.passage_dedup import PassageSearch, remove_repeated_passages
 
 WIDTH = 4
@@ -98,6 +99,73 @@ def test_near_repeats_are_found_and_distant_ones_are_not(spark):
     assert not any(removed[n] for n in [*range(100), *range(200, 300)])
 
 
+def test_a_near_repeat_is_found_behind_earlier_partial_holders(spark):
+    rng, pairs, partial = random.Random(2), {}, {}
+    for n in range(60):
+        # Made up for the test: a passage, a copy with one word changed, and two parts of it.
+        words = invented_words(rng, 50)
+        partial[n] = " ".join(words[:44] + invented_words(rng, 30))
+        partial[100 + n] = " ".join(invented_words(rng, 30) + words[6:])
+        pairs[200 + n] = " ".join(words)
+        pairs[300 + n] = " ".join([*words[:25], "changed", *words[26:]])
+    alone, behind = (
+        removed_words(remove_repeated_passages(documents(spark, texts)), texts)
+        for texts in (pairs, partial | pairs)
+    )
+    assert sum(len(alone[300 + n]) == 50 for n in range(60)) >= 52
+    assert behind == alone | dict.fromkeys(partial, set())
+
+
+def nearly_repeated(texts: dict, search: PassageSearch) -> list[dict[int, set]]:
+    """The words cut by comparing all passages that share a signature, and all passages at all."""
+    earlier, found = {}, [{n: set() for n in texts} for _ in range(2)]
+    bands = np.arange(search.bands * search.band_hashes).reshape(search.bands, -1).tolist()
+    for n in sorted(texts):
+        tokens = shingle_tokens(texts[n].encode().split(), search.shingle_words)
+        runs = map(Texts([tokens], search.width).runs, bands)
+        for start, signatures in enumerate(zip(*(np.repeat(r.signature, r.count) for r in runs))):
+            passage = tokens[start : start + search.width].tolist()
+            own, signatures = frozenset(passage), set(signatures)
+            for other, (source, place, theirs) in earlier.items():
+                both = own & other
+                if len(both) / (len(own) + len(other) - len(both)) < search.threshold:
+                    continue
+                if source != n or place + search.min_words <= start:
+                    common = [word for word, token in enumerate(passage, start) if token in both]
+                    for words in found[signatures.isdisjoint(theirs) :]:
+                        words[n].update(range(common[0], common[-1] + search.shingle_words))
+            earlier.setdefault(own, (n, start, signatures))
+
+    def long_stretches(words: set) -> set:
+        parts = groupby(range(max(words, default=0) + 1), words.__contains__)
+        stretches = [list(part) for inside, part in parts if inside]
+        return {word for part in stretches if len(part) >= search.min_words for word in part}
+
+    return [{n: long_stretches(words[n]) for n in texts} for words in found]
+
+
+@pytest.mark.parametrize("segment_passages, runs_per_tile", [(32, 5), (4096, 2048)])
+def test_every_match_within_a_bucket_is_cut(spark, monkeypatch, segment_passages, runs_per_tile):
+    monkeypatch.setattr(passage_dedup, "_RUNS_PER_TILE", runs_per_tile)
+    rng = random.Random(3)
+    # Boilerplate made up for the test, in variants with words changed, added and left out.
+    templates = [invented_words(rng, 85), invented_words(rng, 58), invented_words(rng, 30) * 3]
+
+    def variant() -> str:
+        words = rng.choice(templates)[rng.randrange(8) :]
+        for _ in range(rng.randrange(1, 4)):
+            place = rng.randrange(len(words))
+            words[place : place + rng.randrange(2)] = rng.choices("ab", k=rng.randrange(2))
+        return " ".join(invented_words(rng, rng.randrange(5)) + words + invented_words(rng, 3))
+
+    texts = {n: " ".join(variant() for _ in range(1 if n % 10 else 3)) for n in range(50)}
+    search = PassageSearch(segment_passages=segment_passages)
+    removed = removed_words(remove_repeated_passages(documents(spark, texts), search), texts)
+    certain, possible = nearly_repeated(texts, search)
+    assert sum(map(bool, certain.values())) >= 20
+    assert [n for n in texts if not certain[n] <= removed[n] <= possible[n]] == []
+
+
 def test_job_removes_every_exact_repeat_and_spares_unrelated_documents(spark, small_dir):
     texts = stored_texts(small_dir)
     removed = removed_words(jobs.without_repeated_passages(spark, small_dir), texts)

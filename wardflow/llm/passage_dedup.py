@@ -6,6 +6,9 @@
    passage. Work thus grows with the number of copies, not with its square.
 3. A passage that is not identical to that earliest one may still be a copy of another candidate.
    All such passages are grouped by a digest, so no exact repeat is ever missed.
+4. A run with words left may still resemble any other earlier run of its bucket, the runs with its
+   signature. Unless a lossless bound shows that no match could cut more of it, it is a stray and
+   meets all distinct passages of the bucket, in tiles. So no match within a bucket is missed.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,10 +26,14 @@ from pyspark.sql import functions as F
 from wardflow.llm.batches import arrow_schema, offsets, run_hashes, slices, sorted_distinct
 from wardflow.llm.compact_windows import MAX_TOKENS, Texts, shingle_tokens
 from wardflow.llm.corpus import WORD, document_texts, scratch
+from wardflow.llm.passage_tiles import tile_spans
 from wardflow.operators.joins import lookup
 from wardflow.sources.workspace import release
 
-_VERDICT_SCHEMA = "doc_id bigint, start bigint, stop bigint, source_id bigint, digest bigint"
+_SPAN_SCHEMA = "doc_id bigint, start bigint, stop bigint, source_id bigint"
+_VERDICT_SCHEMA = f"{_SPAN_SCHEMA}, digest bigint, source_run bigint"
+_MEMBER_SCHEMA = "bucket bigint, doc_id bigint, start bigint, tokens array<int>"
+_STRAY_SCHEMA = f"{_MEMBER_SCHEMA}, wanted array<bigint>, run bigint"
 _CUT_SCHEMA = (
     "text string, removed_words bigint, "
     "spans array<struct<start: bigint, stop: bigint, source_id: bigint>>"
@@ -35,9 +42,11 @@ _UNCUT = {"text": None, "removed_words": 0, "spans": []}
 _SEGMENT_KEY = ["doc_id", "segment"]
 _SIGNED_BYTES_AT_ONCE = 1 << 20
 _VERIFIED_BYTES_AT_ONCE = 1 << 17
+_COMPARED_RUNS_AT_ONCE = 256
 _HOT_SAMPLE_ONE_IN = 256
 _MAX_HOT_SIGNATURES = 100_000
 _SALTS = 65_521
+_RUNS_PER_TILE = 2048
 
 
 @dataclass(frozen=True)
@@ -140,21 +149,21 @@ def _shared_runs(segments: DataFrame, search: PassageSearch) -> DataFrame:
     return shared.selectExpr("key ^ salt AS signature", "doc_id", "run")
 
 
+def _segment_of(word: Column, search: PassageSearch) -> Column:
+    return F.floor(word / search.segment_passages).cast("int").alias("segment")
+
+
 def _segment_pairs(shared: DataFrame, search: PassageSearch) -> DataFrame:
     """Pairs of a segment and an earlier source segment, with the runs that they share."""
     earliest = shared.groupBy("signature").agg(F.min(F.struct("doc_id", "run")).alias("source"))
-
-    def segment_of(run: str) -> Column:
-        return F.floor(F.shiftright(run, 32) / search.segment_passages).cast("int")
-
     return (
         lookup(shared, earliest, "signature")
         .where(F.struct("doc_id", "run") != F.col("source"))
         .groupBy(
             "doc_id",
-            segment_of("run").alias("segment"),
+            _segment_of(F.shiftright("run", 32), search),
             F.col("source.doc_id").alias("source_id"),
-            segment_of("source.run").alias("source_segment"),
+            _segment_of(F.shiftright("source.run", 32), search).alias("source_segment"),
         )
         .agg(F.collect_list(F.struct("run", F.col("source.run").alias("source"))).alias("matches"))
         .withColumns({"runs": F.col("matches.run"), "source_runs": F.col("matches.source")})
@@ -242,8 +251,17 @@ def _joined_ranges(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarr
     return np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
 
 
+def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Whether each position below `size` lies in one of some half-open ranges."""
+    opened, closed = (np.bincount(edges, minlength=size + 1) for edges in (starts, stops))
+    return (opened - closed).cumsum()[:size] > 0
+
+
 def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[dict[str, np.ndarray]]:
-    """The spans that repeat their source, then the candidate passages that have no copy there."""
+    """The spans that repeat their source, then the candidate passages that have no copy there.
+
+    Last come the open buckets, by their earliest run: those of the runs that no span covers.
+    """
     doc_ids, source_ids = pairs["doc_id"].to_numpy(), pairs["source_id"].to_numpy()
     own = _excerpts(pairs["text"], pairs["runs"], search)
     source = _excerpts(pairs["source_text"], pairs["source_runs"], search)
@@ -285,6 +303,13 @@ def _verify(pairs: pa.RecordBatch, search: PassageSearch) -> Iterator[dict[str,
         "start": (candidates + own.to_word[pair])[is_open],
         "digest": digests[is_open],
     }
+    cut_until = np.append(0, end)[np.searchsorted(begin, own.first, "right")]
+    is_open = cut_until < own.first + own.count + search.width - 1
+    yield {
+        "doc_id": doc_ids[own.owners[own.first[is_open]]],
+        "source_id": source_ids[own.owners[own.first[is_open]]],
+        "source_run": pairs["source_runs"].flatten().to_numpy()[is_open],
+    }
 
 
 def _copies_among_open(verdicts: DataFrame, min_words: int) -> DataFrame:
@@ -302,8 +327,205 @@ def _copies_among_open(verdicts: DataFrame, min_words: int) -> DataFrame:
     )
 
 
+def _open_members(pairs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The `bucket`, `doc_id` and `run` of every member of the open buckets."""
+    bucket = F.xxhash64("source_id", "source_run").alias("bucket")
+    earliest = (
+        verdicts.where("source_run IS NOT NULL")
+        .select(bucket, F.col("source_id").alias("doc_id"), F.col("source_run").alias("run"))
+        .distinct()
+    )
+    matches = "inline(arrays_zip(runs, source_runs)) AS (run, source_run)"
+    later = pairs.selectExpr("doc_id", "source_id", matches).select(bucket, "doc_id", "run")
+    return lookup(later, earliest.select("bucket"), "bucket", "left_semi").unionByName(earliest)
+
+
+def _by_segment(members: DataFrame, segments: DataFrame, search: PassageSearch) -> DataFrame:
+    """The segments that hold any of the members, with those `runs` and their `buckets`."""
+    return (
+        members.groupBy("doc_id", _segment_of(F.shiftright("run", 32), search))
+        .agg(F.collect_list(F.struct("bucket", "run")).alias("held"))
+        .selectExpr(*_SEGMENT_KEY, "held.bucket AS buckets", "held.run AS runs")
+        .join(segments, _SEGMENT_KEY)
+    )
+
+
+def _novel_shingles(holders: DataFrame, search: PassageSearch) -> DataFrame:
+    """For each segment, where its runs have `novel` shingles, which no run has any earlier."""
+
+    def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _SIGNED_BYTES_AT_ONCE):
+            own = _excerpts(batch["text"], batch["runs"], search)
+            stops = own.first + own.count + search.width - 1
+            places = np.flatnonzero(_covered(own.first, stops, len(own.tokens)))
+            yield pa.record_batch(
+                {
+                    "token": own.tokens[places].view(np.int64),
+                    "doc_id": batch["doc_id"].to_numpy()[own.owners[places]],
+                    "word": places + own.to_word[own.owners[places]],
+                }
+            )
+
+    return (
+        holders.select("doc_id", "text", "runs")
+        .mapInArrow(shingles, "token bigint, doc_id bigint, word bigint")
+        .groupBy("token")
+        .agg(F.min(F.struct("doc_id", "word")).alias("first"))
+        .select("first.*")
+        .groupBy("doc_id", _segment_of(F.col("word"), search))
+        .agg(F.collect_list("word").alias("novel"))
+    )
+
+
+def _stretch_lengths(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """For each range, the length of the unbroken stretch that it forms with the others."""
+    opened, closed = np.sort(starts), np.sort(stops)
+    has_gap = opened[1:] > closed[:-1]
+    begins, ends = opened[np.append(True, has_gap)], closed[np.append(has_gap, True)]
+    return (ends - begins)[np.searchsorted(begins, starts, "right") - 1]
+
+
+def _find_strays(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[tuple]:
+    """The parts of runs in which a match could still cut some `wanted` words.
+
+    A novel shingle is in no earlier passage of a bucket. That bounds both the similarity of a
+    passage and the reach of its matches, so the fringes of common boilerplate need no comparison.
+    """
+    own = _excerpts(batch["text"], batch["runs"], search)
+    rows, size = np.arange(batch.num_rows), own.bounds[-1]
+
+    def listed(name: str) -> tuple[np.ndarray, np.ndarray]:
+        lengths = batch[name].value_lengths().fill_null(0).to_numpy()
+        return np.repeat(rows, lengths), batch[name].flatten().to_numpy()
+
+    def marked(row: np.ndarray, *edges: np.ndarray) -> np.ndarray:
+        limits = own.bounds[row], own.bounds[row + 1]
+        return _covered(*((words - own.to_word[row]).clip(*limits) for words in edges), size)
+
+    novel_rows, novel = listed("novel")
+    seen = np.flatnonzero(~marked(novel_rows, novel, novel + 1))
+    starts, run = _facing_passages(own, own)[0], np.repeat(np.arange(len(own.count)), own.count)
+    low, high = np.searchsorted(seen, starts), np.searchsorted(seen, starts + search.width)
+    possible = (high - low) / search.width >= search.threshold
+    starts, run = starts[possible], run[possible]
+    begins, ends = seen[low[possible]], seen[high[possible] - 1] + search.shingle_words
+
+    # A short match counts only beside other matches, cuts, or what a neighbouring segment may cut.
+    (cut_rows, cut_starts), (_, cut_stops) = listed("starts"), listed("stops")
+    row, origins = own.owners[starts], batch["segment"].to_numpy() * search.segment_passages
+    before, after = origins[origins > 0] - 1, origins + search.segment_passages
+    apart = np.concatenate([row, cut_rows, rows[origins > 0], rows]) << 32
+    borders, shift = np.append(before, after), own.to_word[row]
+    longest = _stretch_lengths(
+        apart + np.concatenate([begins + shift, cut_starts, borders]),
+        apart + np.concatenate([ends + shift, cut_stops, borders + search.min_words]),
+    )[: len(starts)]
+    left = np.flatnonzero(~marked(cut_rows, cut_starts, cut_stops))
+    low, high = np.searchsorted(left, begins), np.searchsorted(left, ends)
+    live = np.flatnonzero((longest >= search.min_words) & (low < high))
+
+    doc_ids, buckets, runs = batch["doc_id"].to_numpy(), listed("buckets")[1], listed("runs")[1]
+    firsts = live[np.diff(run[live], prepend=-1) != 0]
+    lasts = live[np.diff(run[live], append=-1) != 0]
+    for first, last in zip(firsts, lasts):
+        yield (
+            buckets[run[first]],
+            doc_ids[row[first]],
+            starts[first] + shift[first],
+            own.tokens[starts[first] : starts[last] + search.width].astype(np.int32),
+            left[low[first] : high[last]] + shift[first],
+            runs[run[first]],
+        )
+
+
+def _strays(holders: DataFrame, spans: DataFrame, search: PassageSearch) -> DataFrame:
+    """The runs, other than the earliest of a bucket, that may lose more than the given spans."""
+    stray_type = pa.struct(arrow_schema(_STRAY_SCHEMA))
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _VERIFIED_BYTES_AT_ONCE):
+            if found := list(_find_strays(batch, search)):
+                yield pa.RecordBatch.from_struct_array(pa.array(found, stray_type))
+
+    cuts = (
+        spans.groupBy("doc_id", _segment_of(F.col("start"), search))
+        .agg(F.collect_set(F.struct("start", "stop")).alias("cut"))
+        .selectExpr(*_SEGMENT_KEY, "cut.start AS starts", "cut.stop AS stops")
+    )
+    return (
+        holders.join(_novel_shingles(holders, search), _SEGMENT_KEY, "left")
+        .join(cuts, _SEGMENT_KEY, "left")
+        .mapInArrow(find, _STRAY_SCHEMA)
+        .where("bucket != xxhash64(doc_id, run)")
+        .drop("run")
+    )
+
+
+def _distinct_runs(holders: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each bucket's distinct `tokens` of a run, with the `doc_id` and `start` of the earliest."""
+    schema = arrow_schema(_MEMBER_SCHEMA)
+
+    def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _VERIFIED_BYTES_AT_ONCE):
+            own = _excerpts(batch["text"], batch["runs"], search)
+            row, lengths = own.owners[own.first], own.count + search.width - 1
+            bounds = offsets(lengths)
+            places = np.arange(bounds[-1]) + np.repeat(own.first - bounds[:-1], lengths)
+            tokens = pa.ListArray.from_arrays(bounds, own.tokens[places].astype(np.int32))
+            doc_ids, starts = batch["doc_id"].take(row), own.first + own.to_word[row]
+            yield pa.record_batch([batch["buckets"].flatten(), doc_ids, starts, tokens], schema)
+
+    return (
+        holders.mapInArrow(spell, _MEMBER_SCHEMA)
+        .groupBy("bucket", "tokens")
+        .agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        .select("bucket", "first.*", "tokens")
+    )
+
+
+def _tiled_spans(strays: DataFrame, sources: DataFrame, search: PassageSearch) -> DataFrame:
+    """The matches of strays with the sources of their bucket, which tiles share among tasks."""
+    span_type = pa.struct(arrow_schema(_SPAN_SCHEMA))
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in slices(batches, "runs", _COMPARED_RUNS_AT_ONCE):
+            spans = tile_spans(tiles["runs"], search.width, search.min_words, search.threshold)
+            yield pa.RecordBatch.from_struct_array(pa.array(list(spans), span_type))
+
+    runs = strays.unionByName(sources, allowMissingColumns=True)
+    is_stray = F.isnotnull("wanted")
+    grids = runs.groupBy("bucket").agg(
+        F.ceil(F.count_if(is_stray) / _RUNS_PER_TILE).alias("n_rows"),
+        F.ceil(F.count_if(~is_stray) / _RUNS_PER_TILE).alias("n_columns"),
+    )
+    # A stray goes to every tile in one row of its bucket's grid, a source to those of one column.
+    salt, n_rows, n_columns = F.xxhash64("doc_id", "start"), F.col("n_rows"), F.col("n_columns")
+    row_start = F.pmod(salt, n_rows) * n_columns
+    row = F.sequence(row_start, row_start + n_columns - 1)
+    column = F.sequence(F.pmod(salt, n_columns), n_rows * n_columns - 1, n_columns)
+    return (
+        lookup(runs, grids, "bucket")
+        .select(*runs.columns, F.explode(F.when(is_stray, row).otherwise(column)).alias("tile"))
+        .groupBy("bucket", "tile")
+        .agg(F.collect_list(F.struct("doc_id", "start", "tokens", "wanted")).alias("runs"))
+        .mapInArrow(compare, _SPAN_SCHEMA)
+    )
+
+
+def _remaining_spans(
+    members: DataFrame, segments: DataFrame, spans: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """What the matches among all members of a bucket add to the given spans."""
+    holders = scratch(_by_segment(members, segments, search), "open-segments")
+    strays = scratch(_strays(holders, spans, search), "stray-runs")
+    release(holders)
+    needed = lookup(members, strays.select("bucket").distinct(), "bucket", "left_semi")
+    sources = scratch(_distinct_runs(_by_segment(needed, segments, search), search), "source-runs")
+    return _tiled_spans(strays, sources, search)
+
+
 def _repeated_spans(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Rows of `doc_id`, `start`, `stop` and `source_id`. They may overlap."""
+    """Rows of `doc_id`, `start`, `stop` and `source_id`. They may overlap, or be too short."""
     schema = arrow_schema(_VERDICT_SCHEMA)
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,19 +540,24 @@ def _repeated_spans(texts: DataFrame, search: PassageSearch) -> DataFrame:
     release(shared)
     involved = scratch(_involved_segments(pairs, segments), "segments")
     verdicts = scratch(_with_texts(pairs, involved).mapInArrow(verify, _VERDICT_SCHEMA), "verdicts")
-    release(pairs, involved)
-    verified = verdicts.where("digest IS NULL").drop("digest")
-    return verified.unionByName(_copies_among_open(verdicts, search.min_words))
+    members = scratch(_open_members(pairs, verdicts), "open-runs")
+    verified = verdicts.where("stop IS NOT NULL").drop("digest", "source_run")
+    spans = scratch(verified.unionByName(_copies_among_open(verdicts, search.min_words)), "spans")
+    release(pairs, verdicts)
+    remaining = _remaining_spans(members, involved, spans, search)
+    release(members, involved)
+    return spans.unionByName(remaining)
 
 
-def _cut(text: bytes, spans: list[dict]) -> dict:
-    """Merge sorted spans of words, and remove them with the white space that follows."""
+def _cut(text: bytes, spans: list[dict], min_words: int) -> dict:
+    """Merge sorted spans of words, and remove the long ones with the white space that follows."""
     merged = []
     for span in spans:
         if merged and span["start"] <= merged[-1]["stop"]:
             merged[-1]["stop"] = max(merged[-1]["stop"], span["stop"])
         else:
             merged.append(span)
+    merged = [span for span in merged if span["stop"] - span["start"] >= min_words]
     data = np.frombuffer(b" " + text, np.uint8)
     is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
     places = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
@@ -349,6 +576,8 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     The first occurrence of a passage stays, by `doc_id` and then by position. A span counts words
     from `start` up to `stop`, covers at least `min_words`, and names a `source_id` in which its
     beginning occurs earlier. White space and the case of A to Z do not matter for matching.
+    A near repeat reaches from the first to the last shingle that it shares with its source, and
+    repeats that touch form one span, whatever their sources.
 
     A text without repeats, or too short for one, is returned unchanged, and a null text as empty.
     """
@@ -357,7 +586,8 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     @F.arrow_udf(_CUT_SCHEMA)
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([_cut(text, own) if own else _UNCUT for text, own in rows], cut_type)
+        cuts = [_cut(text, own, search.min_words) if own else _UNCUT for text, own in rows]
+        return pa.array(cuts, cut_type)
 
     texts = document_texts(docs)
     span_list = F.sort_array(F.collect_set(F.struct("start", "stop", "source_id")))
