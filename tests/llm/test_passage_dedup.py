@@ -4,14 +4,15 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, invented_words, prose, stored_texts, words_of
-from wardflow.llm import jobs, passage_dedup
-from wardflow.llm.compact_windows import Texts, shingle_tokens
+from wardflow.llm import jobs, passage_dedup, passage_tiles
+from wardflow.llm.compact_windows import Texts, shingle_tokens, split_words
 from wardflow.llm.passage_dedup import PassageSearch, remove_repeated_passages
 
 WIDTH = 4
@@ -174,5 +175,30 @@ def test_job_removes_every_exact_repeat_and_spares_unrelated_documents(spark, sm
     assert all(certain[n] <= removed[n] and (possible[n] or not removed[n]) for n in texts)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aZÉ🙂\0 \t\n\v\f\r\x1c\x85\xa0", max_size=12).map(str.encode), min_size=1))
+def test_words_end_at_ascii_white_space_only(texts):
+    words, bounds = split_words(pa.array([b"sliced off", *texts], pa.binary())[1:])
+    found = [words[start:stop].to_pylist() for start, stop in zip(bounds, bounds[1:])]
+    assert found == [text.lower().split() for text in texts]
+
+
+def test_strays_are_compared_together_and_only_with_earlier_passages(monkeypatch):
+    as_sets, calls = passage_tiles._as_sets, []
+    monkeypatch.setattr(passage_tiles, "_as_sets", lambda rows: calls.append(1) or as_sets(rows))
+
+    def run(doc_id, tokens, wanted=None) -> dict:
+        tokens, wanted = (own and np.array(own, "<u4").tobytes() for own in (tokens, wanted))
+        return {"doc_id": doc_id, "start": 7, "tokens": tokens, "wanted": wanted}
+
+    tiles, original, edited = [], [*range(10)], [*range(5), 99, *range(6, 10)]
+    for n in range(200):
+        holder = n - 1000 if n % 2 else n + 1000
+        tiles.append([run(holder, original), run(n, edited), run(n, edited, [12])])
+    spans = list(passage_tiles.tile_spans(pa.array(tiles), 10, 10, 0.8))
+    assert spans == [(n, 7, 17, n - 1000) for n in range(1, 200, 2)]
+    assert len(calls) < 10
+
+
 def test_no_documents(spark):
     assert rows_of(remove_repeated_passages(documents(spark, {}))) == []

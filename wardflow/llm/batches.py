@@ -36,6 +36,25 @@ def offsets(lengths: Iterable[int]) -> np.ndarray:
     return np.cumsum(np.fromiter((0, *lengths), np.int64))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of integers end to end: the index of the range of each integer, and the integers."""
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    return owners, np.arange(len(owners)) + (starts + lengths - np.cumsum(lengths))[owners]
+
+
+def packed(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Consecutive lists of numbers as bytes, which Spark moves and compares faster than arrays."""
+    bounds = pa.array(np.append(0, np.cumsum(lengths)) * values.itemsize, pa.int32())
+    buffers = [None, bounds.buffers()[1], pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def unpacked(lists: pa.BinaryArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of `packed` lists end to end, and the length of each list."""
+    lengths = pc.binary_length(lists).to_numpy().astype(np.int64) // dtype.itemsize
+    return np.frombuffer(b"".join(lists.to_numpy(zero_copy_only=False)), dtype), lengths
+
+
 def sorted_distinct(*arrays: np.ndarray) -> np.ndarray:
     """The distinct values of some arrays. For integers this is far faster than `np.unique`."""
     values = np.sort(np.concatenate(arrays))

@@ -7,10 +7,12 @@ contains the node has the node as its min-hash. Only windows as wide as a passag
 text has about two of those per passage length.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from wardflow.llm.batches import mixed, run_hashes
@@ -21,9 +23,19 @@ _SCRAMBLE = 40503
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, MAX_TOKENS)
 
 
-def shingle_tokens(words: Iterable[bytes], shingle_words: int) -> np.ndarray:
-    """A 64-bit hash of each shingle of the words."""
-    return run_hashes(np.fromiter(map(xxh3_64_intdigest, words), np.uint64), shingle_words)
+def split_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words of binary texts end to end, A to Z in lower case, and the bounds of each text's."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string(), safe=False)))
+    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    return lists.flatten().cast(pa.binary()), lists.offsets.to_numpy().astype(np.int64)
+
+
+def shingle_tokens(words: pa.BinaryArray | Sequence[bytes], shingle_words: int) -> np.ndarray:
+    """A 64-bit hash of each shingle of the words. Each distinct word is hashed only once."""
+    numbered = pa.array(words, pa.binary()).dictionary_encode()
+    distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return run_hashes(hashes.take(numbered.indices.to_numpy()), shingle_words)
 
 
 class Windows(NamedTuple):

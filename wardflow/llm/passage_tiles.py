@@ -1,14 +1,40 @@
 """Comparing some runs of a bucket with all earlier passages of other runs, inside one task."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from wardflow.llm.batches import offsets, run_hashes
+from wardflow.llm.batches import ranges, run_hashes, unpacked
 
-_PASSAGES_AT_ONCE = 256
+TOKEN_TYPE = np.dtype("<u4")
+WORD_TYPE = np.dtype("<u4")
+_PASSAGES_AT_ONCE = 128
+_STRAYS_AT_ONCE = 64
+_OPENS, _CLOSES = 1, 2
+
+
+class _Sources(NamedTuple):
+    """Distinct passages by tile and then in corpus order, with their `_as_sets` form."""
+
+    doc_ids: np.ndarray
+    starts: np.ndarray
+    sets: np.ndarray
+    sizes: np.ndarray
+
+
+class _Strays(NamedTuple):
+    """Runs whose tokens lie at `places`, and which meet the sources from `heads` up to `stops`."""
+
+    doc_ids: np.ndarray
+    starts: np.ndarray
+    places: np.ndarray
+    lengths: np.ndarray
+    wanted: pa.BinaryArray
+    heads: np.ndarray
+    stops: np.ndarray
 
 
 def _as_sets(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -18,68 +44,100 @@ def _as_sets(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered, np.count_nonzero(ordered, axis=1)
 
 
+def _stray_spans(
+    strays: _Strays, sources: _Sources, numbers: np.ndarray, min_words: int, threshold: float
+) -> Iterator[tuple[int, int, int, int]]:
+    """The matches of a few strays, which all go through their sources in step."""
+    width, shape = sources.sets.shape[1], (len(strays.places), numbers.max() + 1)
+    words, n_words = unpacked(strays.wanted, WORD_TYPE)
+    wisher, wish_stops = np.repeat(np.arange(shape[0]), n_words), np.cumsum(n_words)
+    words = words - strays.starts[wisher]
+    wishes, is_left = (wisher << 32) + words, np.ones(len(words), bool)
+
+    owner, places = ranges(strays.places, strays.lengths)
+    own, position = numbers[places], places - strays.places[owner]
+    slots = np.zeros(shape, np.min_scalar_type(strays.lengths.max()))
+    slots[owner, own] = position + 1
+    passages = sliding_window_view(slots[owner, own], width)
+    origins, n_passages = np.cumsum(strays.lengths) - strays.lengths, strays.lengths - width + 1
+    # To cover a wanted word, a match must open by the last of them and close after the first.
+    roles = np.zeros(shape, np.uint8)
+    opens = position <= words[wish_stops - 1][owner]
+    closes = position + min_words - width >= words[wish_stops - n_words][owner]
+    roles[owner[opens], own[opens]] = _OPENS
+    roles[owner[closes], own[closes]] |= _CLOSES
+
+    n_sources = strays.stops - strays.heads
+    for done in range(0, n_sources.max(), _PASSAGES_AT_ONCE):
+        is_open = np.bincount(wisher[is_left], minlength=shape[0]) > 0
+        n_next = (n_sources - done).clip(0, _PASSAGES_AT_ONCE) * is_open
+        if not n_next.any():
+            break
+        stray, other = ranges(strays.heads + done, n_next)
+        cells = sources.sets.take(other, axis=0) + (stray * shape[1])[:, None]
+        useful = np.bitwise_or.reduce(roles.take(cells), axis=1) == _OPENS | _CLOSES
+        # Within one document, a source must end before its repeat begins.
+        skipped = (sources.starts[other] + min_words - strays.starts[stray]).clip(0)
+        skipped *= sources.doc_ids[other] == strays.doc_ids[stray]
+        kept = np.flatnonzero(useful & (skipped < n_passages[stray]))
+        # No passage has more in common with a source than its whole run has.
+        hits = slots.take(cells[kept])
+        near = np.count_nonzero(hits, axis=1) / sources.sizes[other[kept]] >= threshold
+        if not near.any():
+            continue
+        stray, other, skipped = (column[kept[near]] for column in (stray, other, skipped))
+        held = np.zeros((len(other), strays.lengths.max() + 1), bool)
+        np.put_along_axis(held, hits[near], hits[near] > 0, axis=1)
+        pair, passage = ranges(origins[stray] + skipped, n_passages[stray] - skipped)
+        tried, number = np.unique(passage, return_inverse=True)
+        own_sets, own_sizes = _as_sets(passages[tried].astype(np.int32))
+        rows = (pair * held.shape[1])[:, None]
+        n_both = np.count_nonzero(held.take(own_sets[number] + rows), axis=1)
+        similar = n_both / (own_sizes[number] + sources.sizes[other[pair]] - n_both) >= threshold
+        stray, other, passage = stray[pair[similar]], other[pair[similar]], passage[similar]
+        common = held.take(passages[passage] + rows[similar])
+        begins = position[passage] + common.argmax(axis=1)
+        ends = position[passage] + min_words - common[:, ::-1].argmax(axis=1)
+        low, high = (wishes.searchsorted((stray << 32) + edges) for edges in (begins, ends))
+        firsts = np.sort(np.unique(low << 32 | high, return_index=True)[1])
+        for n in firsts[low[firsts] < high[firsts]]:
+            if is_left[low[n] : high[n]].any():
+                is_left[low[n] : high[n]] = False
+                doc_id, start = strays.doc_ids[stray[n]], strays.starts[stray[n]]
+                yield doc_id, start + begins[n], start + ends[n], sources.doc_ids[other[n]]
+
+
 def tile_spans(
     tiles: pa.ListArray, width: int, min_words: int, threshold: float
 ) -> Iterator[tuple[int, int, int, int]]:
     """The `doc_id`, `start`, `stop` and `source_id` of the matches that cover a wanted word.
 
-    A tile lists runs with their `doc_id`, `start` and `tokens`. A run is a stray if it has `wanted`
-    words, and else a source. A match reaches from the first to the last shingle that a stray's
-    passage has in common with a similar, earlier one. The search for a stray ends early only when
-    none of its wanted words is left.
+    A tile lists runs with their `doc_id`, `start` and packed `tokens`. A run is a stray if it has
+    `wanted` words, packed in ascending order, and else a source. A match reaches from the first to
+    the last shingle that a stray's passage has in common with a similar, earlier one. The search
+    for a stray ends early only when none of its wanted words is left.
     """
     runs = pa.RecordBatch.from_struct_array(tiles.flatten())
-    tokens, wishes = runs["tokens"].flatten().to_numpy().astype(np.uint64), runs["wanted"]
-    lengths = runs["tokens"].value_lengths().to_numpy()
-    bounds, owners = offsets(lengths), np.repeat(np.arange(len(lengths)), lengths)
-    places, is_stray = np.arange(len(tokens)), wishes.is_valid().to_numpy(zero_copy_only=False)
-    tile_of = np.repeat(np.arange(len(tiles)), tiles.value_lengths().to_numpy())[owners]
-    docs = runs["doc_id"].to_numpy()[owners]
-    words = places + (runs["start"].to_numpy() - bounds[:-1])[owners]
-    numbers = np.unique(tokens, return_inverse=True)[1] + 1
-
-    sources = places[~is_stray[owners] & (places + width <= bounds[owners + 1])]
-    sources = sources[np.lexsort((words[sources], docs[sources], tile_of[sources]))]
-    digests = run_hashes(tokens, width).view(np.int64)[sources] ^ tile_of[sources]
-    sources = sources[np.sort(np.unique(digests, return_index=True)[1])]
-    tile_bounds = np.searchsorted(tile_of[sources], np.arange(len(tiles) + 1))
-    source_ids, source_starts = docs[sources], words[sources]
-    windows = sliding_window_view(numbers, width)
-    sets, sizes = _as_sets(windows[sources])
-
-    for row in np.flatnonzero(is_stray):
-        doc_id, start, wanted = docs[bounds[row]], words[bounds[row]], wishes[row].values.to_numpy()
-        own = numbers[bounds[row] : bounds[row + 1]]
-        slots = np.zeros(len(tokens) + 1, np.min_scalar_type(len(own)))
-        slots[own] = np.arange(1, len(own) + 1)
-        passages = slots[windows[bounds[row] : bounds[row + 1] - width + 1]]
-        own_sets, own_sizes = _as_sets(passages)
-        first, stop = tile_bounds[tile_of[bounds[row]] :][:2]
-        stop = first + source_ids[first:stop].searchsorted(doc_id, "right")
-        for head in range(first, stop, _PASSAGES_AT_ONCE):
-            # No passage has more in common with a source than its whole run has.
-            hits = slots[sets[head : min(head + _PASSAGES_AT_ONCE, stop)]]
-            most = np.count_nonzero(hits, axis=1)
-            near = most / (own_sizes.min() + sizes[head : head + len(hits)] - most) >= threshold
-            if not near.any():
-                continue
-            others = head + np.flatnonzero(near)
-            held = np.zeros((len(others), len(own) + 1), bool)
-            np.put_along_axis(held, hits[near], hits[near] > 0, axis=1)
-            n_both = held[:, own_sets].sum(axis=2)
-            similar = n_both / (own_sizes + sizes[others, None] - n_both) >= threshold
-            if not similar.any():
-                continue
-            distance = start + np.arange(len(passages)) - source_starts[others, None]
-            precedes = (source_ids[others, None] == doc_id) & (distance >= min_words)
-            other, passage = np.nonzero(similar & (precedes | (source_ids[others, None] < doc_id)))
-            common = held[other[:, None], passages[passage]]
-            begins = start + passage + common.argmax(axis=1)
-            ends = start + passage + min_words - common[:, ::-1].argmax(axis=1)
-            for n in np.sort(np.unique(begins << 32 | ends, return_index=True)[1]):
-                covered = (begins[n] <= wanted) & (wanted < ends[n])
-                if covered.any():
-                    wanted = wanted[~covered]
-                    yield doc_id, begins[n], ends[n], source_ids[others[other[n]]]
-            if not len(wanted):
-                break
+    tokens, lengths = unpacked(runs["tokens"], TOKEN_TYPE)
+    numbers = pa.array(tokens).dictionary_encode().indices.to_numpy() + 1
+    doc_ids, starts = runs["doc_id"].to_numpy(), runs["start"].to_numpy()
+    origins = np.cumsum(lengths) - lengths
+    is_stray = runs["wanted"].is_valid().to_numpy(zero_copy_only=False)
+    tile_of = np.repeat(np.arange(len(tiles)), tiles.value_lengths().to_numpy())
+    ranks = tile_of << 32 | np.unique(doc_ids, return_inverse=True)[1]
+
+    run, words = ranges(starts, (lengths - width + 1) * ~is_stray)
+    places = words + (origins - starts)[run]
+    digests = run_hashes(tokens.astype(np.uint64), width).view(np.int64)[places] ^ tile_of[run]
+    order = np.lexsort((words, ranks[run]))
+    order = order[np.sort(np.unique(digests[order], return_index=True)[1])]
+    run, passages = run[order], sliding_window_view(numbers, width)[places[order]]
+    sources = _Sources(doc_ids[run], words[order], *_as_sets(passages))
+
+    heads, stops = ranks[run].searchsorted(tile_of << 32), ranks[run].searchsorted(ranks, "right")
+    rows = np.flatnonzero(is_stray)
+    for first in range(0, len(rows), _STRAYS_AT_ONCE):
+        some = rows[first : first + _STRAYS_AT_ONCE]
+        columns = (doc_ids, starts, origins, lengths, runs["wanted"], heads, stops)
+        strays = _Strays(*(column.take(some) for column in columns))
+        yield from _stray_spans(strays, sources, numbers, min_words, threshold)
