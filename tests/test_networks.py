@@ -1,5 +1,6 @@
 """The sequence networks: their arithmetic, their training on Spark, and the jobs around them."""
 
+import tracemalloc
 from itertools import product
 from math import inf
 
@@ -12,7 +13,7 @@ from tests.helpers import assert_same_rows, frame, rows_of, sql_result
 from tests.messy_data import messy_tables
 from wardflow.models import sequence
 from wardflow.models.experiments import sequence_experiment
-from wardflow.models.networks import FEED_FORWARD, Network
+from wardflow.models.networks import FEED_FORWARD, RECURRENT, Network
 from wardflow.plans import modelling
 from wardflow.plans.grids import hourly_grid
 
@@ -71,6 +72,18 @@ def test_gradients_match_finite_differences(network):
         assert (gradients[name] * nudge).sum() == pytest.approx((up - down) / 2, rel=1e-5)
 
 
+def test_a_training_step_works_in_little_memory():
+    weights = {name: t.astype(np.float32) for name, t in RECURRENT.initial_weights(0).items()}
+    steps = np.random.default_rng(0).normal(size=(48, 32, 13)).astype(np.float32)
+    tracemalloc.start()
+    try:
+        RECURRENT.loss_and_gradients(weights, steps, np.full(32, 48), np.arange(32) % 2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 12e6
+
+
 @SMALL_NETWORKS
 def test_padding_does_not_change_a_short_sequence(spark, network):
     short, long = [[1.0, 2.0]], [[3.0, None], [0.5, 1.0], [2.0, 2.0]]

@@ -16,6 +16,8 @@ from wardflow.sources.tensors import Shapes, Tensors
 Backward = Callable[[np.ndarray, Tensors], np.ndarray]
 Layer = tuple[np.ndarray, Backward]
 
+_FEW_SUBJECTS = 6  # up to here, BLAS multiplies by a transposed matrix without copying it
+
 
 def _record(
     gradients: Tensors, weight: str, bias: str, inputs: np.ndarray, d_outputs: np.ndarray
@@ -31,40 +33,87 @@ def _linear(weights: Tensors, weight: str, bias: str, inputs: np.ndarray) -> Lay
         _record(gradients, weight, bias, inputs, d_outputs)
         return np.tensordot(d_outputs, weights[weight], 1)
 
-    return np.tensordot(inputs, weights[weight].T, 1) + weights[bias], backward
+    outputs = np.tensordot(inputs, weights[weight].T, 1)
+    outputs += weights[bias]
+    return outputs, backward
 
 
 def _tanh(inputs: np.ndarray) -> Layer:
-    outputs = np.tanh(inputs)
-    return outputs, lambda d_outputs, _: d_outputs * (1 - outputs**2)
-
-
-def _gated_recurrence(weights: Tensors, weight: str, bias: str, drive: np.ndarray) -> Layer:
-    """The states of a GRU whose input has been projected to reset, update and candidate thirds."""
-    n_steps, n_subjects, width = drive.shape[0], drive.shape[1], drive.shape[2] // 3
-    states = np.zeros((n_steps + 1, n_subjects, width), drive.dtype)
-    history = []
-    for step in range(n_steps):
-        feedback = states[step] @ weights[weight].T + weights[bias]
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[step, :, :-width] + feedback[:, :-width]))
-        reset, update, recalled = gates[:, :width], gates[:, width:], feedback[:, -width:]
-        candidate = np.tanh(drive[step, :, -width:] + reset * recalled)
-        states[step + 1] = candidate + update * (states[step] - candidate)
-        history.append((reset, update, recalled, candidate))
+    """The tanh of the inputs, which it overwrites."""
+    outputs = np.tanh(inputs, out=inputs)
+
+    def backward(d_outputs: np.ndarray, _: Tensors) -> np.ndarray:
+        slope = np.square(outputs)
+        return np.multiply(d_outputs, np.subtract(1, slope, out=slope), out=slope)
+
+    return outputs, backward
+
+
+def _gated_recurrence(weights: Tensors, name: str, inputs: np.ndarray) -> Layer:
+    """The states of a GRU layer.
+
+    The arrays of a step are so small that strided access and temporaries would cost more than the
+    arithmetic. The reset, update and candidate thirds are thus kept apart, and updated in place.
+    """
+    weight_x, weight_h = weights[f"{name}.weight_x"], weights[f"{name}.weight_h"]
+    n_steps, n_subjects, width = *inputs.shape[:2], weight_h.shape[1]
+    from_x, from_h = (weight.reshape(3, width, -1).mT for weight in (weight_x, weight_h))
+    if n_subjects > _FEW_SUBJECTS:
+        from_h = from_h.copy()
+    projected = (inputs.reshape(n_steps * n_subjects, -1) @ from_x).reshape(3, n_steps, -1, width)
+    bias_x, bias_h = (
+        weights[f"{name}.bias_{side}"].reshape(3, 1, width).repeat(n_subjects, 1) for side in "xh"
+    )
+    states = np.zeros((n_steps + 1, n_subjects, width), inputs.dtype)
+    history = np.empty((n_steps, 4, n_subjects, width), inputs.dtype)
+    drive = np.empty((3, n_subjects, width), inputs.dtype)
+    gate_drive, candidate_drive = drive[:2], drive[2]
+    half, one = np.array(0.5, inputs.dtype), np.array(1, inputs.dtype)
+    steps = [
+        (own[:2], own[0], own[1], own[2], own[3], before) for own, before in zip(history, states)
+    ]
+    for step, (feedback, state) in enumerate(zip(history[:, :3], states[1:])):
+        gates, reset, update, recalled, candidate, before = steps[step]
+        np.add(projected[:, step], bias_x, out=drive)
+        np.matmul(before, from_h, out=feedback)
+        feedback += bias_h
+        gates += gate_drive
+        gates *= half
+        np.tanh(gates, out=gates)
+        gates *= half
+        gates += half
+        np.multiply(reset, recalled, out=candidate)
+        candidate += candidate_drive
+        np.tanh(candidate, out=candidate)
+        np.subtract(before, candidate, out=state)
+        state *= update
+        state += candidate
 
     def backward(d_states: np.ndarray, gradients: Tensors) -> np.ndarray:
-        d_drive, d_feedback, d_later = np.empty_like(drive), np.empty_like(drive), 0
+        d_thirds = np.empty((n_steps, n_subjects, 3, width), inputs.dtype)
+        d_joined = d_thirds.reshape(n_steps, n_subjects, -1)
+        d_candidates, d_step, closed = map(np.empty_like, (states[1:], drive, gate_drive))
+        d_gates, (d_reset, d_update, d_recalled), renewal = d_step[:2], d_step, closed[1]
+        d_state, spare = np.zeros_like(states[:2])
         for step in reversed(range(n_steps)):
-            reset, update, recalled, candidate = history[step]
-            d_state = d_states[step] + d_later
-            d_candidate = d_state * (1 - update) * (1 - candidate**2)
-            d_reset = d_candidate * recalled * reset * (1 - reset)
-            d_update = d_state * (states[step] - candidate) * update * (1 - update)
-            np.concatenate([d_reset, d_update, d_candidate], axis=1, out=d_drive[step])
-            np.concatenate([d_reset, d_update, d_candidate * reset], axis=1, out=d_feedback[step])
-            d_later = d_state * update + d_feedback[step] @ weights[weight]
-        _record(gradients, weight, bias, states[:-1], d_feedback)
-        return d_drive
+            gates, reset, update, recalled, candidate, before = steps[step]
+            d_state += d_states[step]
+            np.subtract(one, gates, out=closed)
+            d_candidate = np.multiply(d_state, renewal, out=d_candidates[step])
+            d_candidate *= np.subtract(one, np.square(candidate, out=spare), out=spare)
+            np.multiply(d_candidate, recalled, out=d_reset)
+            np.subtract(before, candidate, out=d_update)
+            d_update *= d_state
+            d_gates *= gates
+            d_gates *= closed
+            np.multiply(d_candidate, reset, out=d_recalled)
+            d_thirds[step] = d_step.swapaxes(0, 1)
+            d_state *= update
+            d_state += np.dot(d_joined[step], weight_h, out=spare)
+        _record(gradients, f"{name}.weight_h", f"{name}.bias_h", states[:-1], d_joined)
+        d_thirds[:, :, 2] = d_candidates
+        _record(gradients, f"{name}.weight_x", f"{name}.bias_x", inputs, d_joined)
+        return np.tensordot(d_joined, weight_x, 1)
 
     return states[1:], backward
 
@@ -124,8 +173,7 @@ class Network:
 
         values = through(_tanh(through(_linear(weights, "input.weight", "input.bias", steps))))
         for gru in (f"gru{number + 1}" for number in range(len(self.recurrent_widths))):
-            drive = through(_linear(weights, f"{gru}.weight_x", f"{gru}.bias_x", values))
-            values = through(_gated_recurrence(weights, f"{gru}.weight_h", f"{gru}.bias_h", drive))
+            values = through(_gated_recurrence(weights, gru, values))
         step = np.arange(len(steps))[:, None]
         final, mean = step == lengths - 1, (step < lengths) / lengths
         attention = np.array([final] if self.recurrent_widths else [final, mean], values.dtype)
