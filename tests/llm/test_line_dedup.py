@@ -1,6 +1,7 @@
 """Fuzzy line deduplication, against a comparison of all pairs of lines."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, invented_words, prose
-from wardflow.llm import line_dedup
+from wardflow.llm import corpus, line_dedup
 from wardflow.llm.line_dedup import remove_repeated_lines
 from wardflow.llm.line_shingles import LineMatching, jaccard
 
@@ -80,3 +81,20 @@ def test_similarity_is_exact_and_sketches_never_overstate_a_difference(line, end
 
 def test_no_documents(spark):
     assert rows_of(remove_repeated_lines(documents(spark, {}))) == []
+
+
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch, capsys):
+    materialize = corpus.materialize
+
+    def explained(rows, purpose):
+        rows.explain()
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(corpus, "materialize", explained)
+    line = prose(random.Random(0), 40)
+    texts = {1: line, 2: f"{line} too\n \n\t{line}\nend"}
+    result = remove_repeated_lines(documents(spark, texts))
+    result.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") > 1 and not re.findall("Python|InArrow|InPandas", plans)
+    assert rows_of(result) == deduplicated_by_hand(texts)

@@ -1,4 +1,4 @@
-"""Removing lines that repeat, exactly or nearly.
+"""Removing lines that repeat, exactly or nearly, with DataFrame functions only.
 
 1. Copies of a line are set aside, so that boilerplate is searched for and compared once.
 2. Each distinct line gets a MinHash signature of its character shingles, cut into bands. Lines
@@ -11,28 +11,17 @@
 5. Union-find joins the links, and the first line of each component stays.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from wardflow.llm.batches import arrow_schema, slices
 from wardflow.llm.corpus import document_texts, scratch
-from wardflow.llm.line_buckets import shared_buckets
-from wardflow.llm.line_shingles import SKETCH_WORDS, LineMatching, jaccard
+from wardflow.llm.line_minhash import band_buckets, parity_sketches, shared_members, similar_pairs
+from wardflow.llm.line_shingles import SKETCH_WORDS, LineMatching
 from wardflow.llm.union_find import add_links, component_roots, with_root
 from wardflow.operators.joins import lookup
 from wardflow.sources.workspace import release
 
 _MARGIN = " \t\r\v\f"
-_SIGNATURE_SCHEMA = "doc_id bigint, line_no int, digest binary, buckets binary"
-_SKETCH_SCHEMA = "size bigint, sketch array<bigint>"
-_TEXT_BYTES_PER_SLICE = 1 << 17
 _LINES_PER_TILE = 256
 
 
@@ -45,44 +34,27 @@ def _line() -> Column:
     return F.struct("doc_id", "line_no")
 
 
-def _signatures(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The 128-bit `digest` and the packed `buckets` of every non-blank line."""
-    schema = arrow_schema(_SIGNATURE_SCHEMA)
-
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _TEXT_BYTES_PER_SLICE):
-            lines = pc.split_pattern(batch["text"], "\n")
-            contents = pc.ascii_trim(lines.flatten(), _MARGIN)
-            filled = np.flatnonzero(pc.binary_length(contents))
-            rows = lines.value_parent_indices().to_numpy()[filled]
-            contents = contents.take(filled).to_pylist()
-            buckets = pa.py_buffer(matching.buckets(contents).astype("<i8").tobytes())
-            columns = [
-                batch["doc_id"].take(rows),
-                filled - lines.offsets.to_numpy()[rows],
-                [xxh3_128_digest(content.encode()) for content in contents],
-                pa.Array.from_buffers(pa.binary(8 * matching.bands), len(rows), [None, buckets]),
-            ]
-            yield pa.record_batch(columns, schema)
-
-    return texts.mapInArrow(sign, _SIGNATURE_SCHEMA)
-
-
-def _distinct_lines(texts: DataFrame, matching: LineMatching) -> tuple[DataFrame, DataFrame]:
-    """The first occurrence of each line with its `buckets`, and the places of all later ones."""
-    signatures = scratch(_signatures(texts, matching), "line-signatures")
-    first = F.min(F.struct("doc_id", "line_no", "buckets")).alias("first")
-    distinct = scratch(
-        signatures.groupBy("digest")
-        .agg(first, F.count("*").alias("copies"))
-        .selectExpr("first.*", "if(copies > 1, digest, NULL) AS digest"),
-        "distinct-lines",
+def _content(line: Column) -> Column:
+    """A line without the white space around it. `btrim` walks the whole line, so it is spared."""
+    padded = F.lit(False)
+    for character in _MARGIN:
+        padded |= line.startswith(character) | line.endswith(character)
+    return F.when(padded, F.btrim(line, F.lit(_MARGIN))).otherwise(line)
+
+
+def _distinct_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The `doc_id`, `line_no` and `buckets` of the first occurrence of each non-blank line."""
+    digest = {f"digest_{half}": F.xxhash64(F.lit(half), "content") for half in range(2)}
+    firsts = (
+        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .withColumn("content", _content(F.col("line")))
+        .where("content != ''")
+        .withColumns(digest)
+        .groupBy(*digest)
+        .agg(F.min(F.struct("doc_id", "line_no", "content")).alias("first"))
+        .select(*digest, "first.*")
     )
-    copies = lookup(signatures, distinct.select("digest", _line().alias("first")), "digest")
-    later = copies.where(_line() != F.col("first"))
-    repeats = scratch(later.select("doc_id", "line_no"), "repeated-lines")
-    release(signatures)
-    return distinct, repeats
+    return scratch(band_buckets(firsts, matching).drop(*digest), "distinct-lines")
 
 
 def _suspects(texts: DataFrame, distinct: DataFrame, matching: LineMatching) -> DataFrame:
@@ -90,15 +62,16 @@ def _suspects(texts: DataFrame, distinct: DataFrame, matching: LineMatching) ->
 
     `company` adds up the sizes of those buckets, so it is highest in the middle of a crowd.
     """
-    members = scratch(shared_buckets(distinct, matching.bands), "bucket-members")
+    members = scratch(shared_members(distinct), "bucket-members")
     wanted = (
         lookup(members, members.groupBy("bucket").count(), "bucket")
+        .repartition("doc_id")
         .groupBy("doc_id", "line_no")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("line_no", "buckets", "company")).alias("wanted"))
     )
-    content = F.btrim(F.col("lines")[F.col("line_no")], F.lit(_MARGIN))
+    content = _content(F.col("lines")[F.col("line_no")])
     return (
         _with_lines(texts.join(wanted, "doc_id"))
         .select("doc_id", "lines", F.inline("wanted"))
@@ -108,22 +81,14 @@ def _suspects(texts: DataFrame, distinct: DataFrame, matching: LineMatching) ->
 
 def _verified(pairs: DataFrame, suspects: DataFrame, matching: LineMatching) -> DataFrame:
     """Those pairs of lines whose exact similarity reaches the threshold."""
-
-    @F.arrow_udf("double")
-    def similarity(ones: pa.Array, others: pa.Array) -> pa.Array:
-        shingle_set = lru_cache(matching.shingle_set)
-        sets = (map(shingle_set, side.to_pylist()) for side in (ones, others))
-        return pa.array(map(jaccard, *sets), pa.float64())
-
     contents = suspects.select("line", "content")
-    return (
+    candidates = (
         pairs.toDF("a", "b")
         .distinct()
         .join(contents.toDF("a", "of_a"), "a")
         .join(contents.toDF("b", "of_b"), "b")
-        .where(similarity("of_a", "of_b") >= matching.threshold)
-        .select("a", "b")
     )
+    return similar_pairs(candidates, "of_a", "of_b", matching).select("a", "b")
 
 
 def _followers(suspects: DataFrame) -> DataFrame:
@@ -139,13 +104,8 @@ def _followers(suspects: DataFrame) -> DataFrame:
 
 def _sketches(suspects: DataFrame, matching: LineMatching) -> DataFrame:
     """The `size` and parity `sketch` of each `line`."""
-    sketch_type = pa.struct(arrow_schema(_SKETCH_SCHEMA))
-
-    @F.arrow_udf(_SKETCH_SCHEMA)
-    def sketch(contents: pa.Array) -> pa.Array:
-        return pa.array(map(matching.sketch, contents.to_pylist()), sketch_type)
-
-    return suspects.select("line", sketch("content").alias("sketched")).select("line", "sketched.*")
+    sketches = parity_sketches(suspects.select("line.*", "content"), matching)
+    return sketches.select(_line().alias("line"), "size", "sketch")
 
 
 def _unsettled_pairs(
@@ -199,17 +159,23 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
     loses all its lines is returned with an empty text.
     """
     texts = document_texts(docs)
-    distinct, repeats = _distinct_lines(texts, matching)
+    distinct = _distinct_lines(texts, matching)
     suspects = scratch(_suspects(texts, distinct, matching), "suspect-lines")
+    staying = distinct.join(_near_repeats(suspects, matching), ["doc_id", "line_no"], "left_anti")
+    by_document = staying.repartition("doc_id").groupBy("doc_id")
+    numbers = scratch(by_document.agg(F.collect_list("line_no").alias("firsts")), "first-lines")
     release(distinct)
-    dropped = repeats.unionByName(_near_repeats(suspects, matching))
-    numbers = dropped.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped"))
-    every_line = F.sequence(F.lit(0), F.size("lines") - 1)
-    remaining = F.array_except(every_line, F.coalesce("dropped", F.array()))
-    kept = F.transform(remaining, lambda line_no: F.col("lines")[line_no])
-    return _with_lines(texts.join(numbers, "doc_id", "left")).select(
-        "doc_id",
-        F.array_join(kept, "\n").alias("text"),
-        F.size("lines").alias("n_lines"),
-        F.coalesce(F.array_size("dropped"), F.lit(0)).alias("removed_lines"),
+    lines, every_line = F.col("lines"), F.sequence(F.lit(0), F.size("lines") - 1)
+    others = F.array_except(every_line, F.coalesce("firsts", F.array()))
+    dropped = F.filter(others, lambda line_no: _content(lines[line_no]) != "")
+    kept = F.transform(F.array_except(every_line, "dropped"), lambda line_no: lines[line_no])
+    return (
+        _with_lines(texts.join(numbers, "doc_id", "left"))
+        .withColumn("dropped", dropped)
+        .select(
+            "doc_id",
+            F.array_join(kept, "\n").alias("text"),
+            F.size("lines").alias("n_lines"),
+            F.size("dropped").alias("removed_lines"),
+        )
     )

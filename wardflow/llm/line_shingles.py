@@ -53,6 +53,12 @@ class LineMatching:
         n_cells = self.bands * self.band_hashes
         return np.random.default_rng(0).random((n_cells, n_cells)).argsort().astype(np.uint16) + 1
 
+    @property
+    def lending_orders(self) -> list[list[int]]:
+        """For each cell of a signature, the cell itself and then its lenders, the best first."""
+        orders = self._lenders.argsort()[:, ::-1].tolist()
+        return [list(dict.fromkeys([cell, *order])) for cell, order in enumerate(orders)]
+
     def signatures(self, lines: Sequence[str]) -> np.ndarray:
         """A row of `bands * band_hashes` min-hashes per line, by one-permutation hashing.
 
